@@ -446,3 +446,53 @@ def run_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = wh.saved_bars
     wh.saved("rejects", requests.request_rejects(reqs, bars))
     return requests.run_requests(reqs, bars)
+
+
+# ----------------------------------------------------------------------------- bar files
+
+def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the canonical bars as one headed CSV per symbol, then read all files back.
+
+    The export is written twice into this run's folder, the second time replacing the first,
+    so that the returned rows show what a re-export leaves behind.
+    """
+    from barworks.sources import bar_files
+
+    wh = Warehouse(spark, data_dir, "export_bars_csv")
+    out = f"{wh.run_dir}/bars_csv"
+    bars = wh.saved_bars
+    if not bar_files.write_bars_csv(bars, out):
+        return spark.createDataFrame([], "symbol string, date date, open double, high double, "
+                                         "low double, close double, volume bigint")
+    bar_files.write_bars_csv(bars, out, mode="overwrite")
+    return bar_files.read_bars_csv(spark, out)
+
+
+# ----------------------------------------------------------------------------- incremental runs
+
+def incremental_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the deliveries as merge runs four landing years apart, each taking only what landed
+    since the last committed point, with the last run repeated; the bars table after it."""
+    from barworks.plans import incremental
+
+    wh = Warehouse(spark, data_dir, "incremental_bars_merge")
+    root = f"{wh.run_dir}/store"
+    cuts = incremental.yearly_cuts(wh, every_years=4)
+    for until in cuts:
+        incremental.merge_run(wh, root, until)
+    incremental.merge_run(wh, root, cuts[-1])
+    return incremental.current_bars(spark, root)
+
+
+def incremental_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the deliveries as merge runs, refreshing the in-sample study after each run for the
+    symbols whose bars changed; the study table after the last run."""
+    from barworks.plans import incremental
+
+    wh = Warehouse(spark, data_dir, "incremental_study_refresh")
+    bars_root, study_root = f"{wh.run_dir}/store", f"{wh.run_dir}/study"
+    for until in incremental.yearly_cuts(wh, every_years=6):
+        incremental.merge_run(wh, bars_root, until)
+        incremental.refresh_study(spark, bars_root, study_root, AS_OF)
+    c = incremental.last_commit(spark, study_root)
+    return spark.read.parquet(c["snapshot"]).select(*incremental.STUDY_COLUMNS)
