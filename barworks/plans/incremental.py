@@ -23,7 +23,7 @@ from barworks.operators.merge import BARS_COLUMNS, latest_wins
 from barworks.plans import studies
 from barworks.plans.warehouse import Warehouse
 
-COMMIT_SCHEMA = "version long, snapshot string, point long, changed string"
+COMMIT_SCHEMA = "version long, snapshot string, point long, changed string, derived string"
 STORED_COLUMNS = [*BARS_COLUMNS, "line_no"]
 STUDY_COLUMNS = ["symbol", "strategy", "ann_return", "ann_vol", "sharpe"]
 
@@ -44,9 +44,10 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
     return row.asDict() if row else None
 
 
-def _commit(spark: SparkSession, root: str, version: int, snapshot: str, point, changed: str):
-    spark.createDataFrame([(version, snapshot, point, changed)], COMMIT_SCHEMA).coalesce(1) \
-        .write.mode("append").json(f"{root}/commits")
+def _commit(spark: SparkSession, root: str, version: int, snapshot: str, point, changed: str,
+            derived: str | None = None):
+    spark.createDataFrame([(version, snapshot, point, changed, derived)], COMMIT_SCHEMA) \
+        .coalesce(1).write.mode("append").json(f"{root}/commits")
 
 
 def _landed_after(df: DataFrame, point: int | None, until: int | None) -> DataFrame:
@@ -158,3 +159,58 @@ def yearly_cuts(wh: Warehouse, every_years: int = 1) -> list:
     cuts = [int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
             for y in range(first, last + 1, every_years)]
     return cuts + [None]
+
+
+def upsert_batch(spark: SparkSession, root: str, candidates: DataFrame, version: int,
+                 derived: dict | None = None, quarantine: DataFrame | None = None) -> dict:
+    """Merge one batch of candidate bars into the store as commit ``version``.
+
+    A version that is already committed is skipped, so a replayed batch is applied once.
+    ``derived`` maps a table name to a function of bars; each derived table is recomputed for
+    the symbols this batch changed and kept as it was for all other symbols.
+    """
+    import json
+
+    prev = last_commit(spark, root)
+    if prev and prev["version"] >= version:
+        return prev
+    tag = uuid.uuid4().hex
+    if quarantine is not None:
+        quarantine.write.parquet(f"{root}/quarantine/{tag}")
+    fresh = candidates.select(*STORED_COLUMNS)
+    if prev:
+        old = spark.read.parquet(prev["snapshot"])
+        merged = latest_wins(old.unionByName(fresh), keep_line_no=True)
+    else:
+        old = None
+        merged = latest_wins(fresh, keep_line_no=True)
+    snapshot = f"{root}/snapshots/{tag}"
+    merged.select(*STORED_COLUMNS).write.parquet(snapshot)
+    new = spark.read.parquet(snapshot)
+    key = ["symbol", "date", "loaded_at", "source_id", "line_no"]
+    diff = new.select(*key) if old is None else new.select(*key).join(old.select(*key), key,
+                                                                      "left_anti")
+    changed_path = f"{snapshot}_changed"
+    diff.select("symbol").distinct().write.parquet(changed_path)
+    changed = spark.read.parquet(changed_path)
+    prev_derived = json.loads(prev["derived"]) if prev and prev["derived"] else {}
+    paths = {}
+    for name, fn in (derived or {}).items():
+        part = fn(new.select(*BARS_COLUMNS).join(changed, "symbol", "left_semi"))
+        if name in prev_derived:
+            kept = spark.read.parquet(prev_derived[name]).join(changed, "symbol", "left_anti")
+            part = kept.unionByName(part.select(*kept.columns))
+        paths[name] = f"{root}/derived/{name}/{tag}"
+        part.write.parquet(paths[name])
+    _commit(spark, root, version, snapshot, None, changed_path, json.dumps(paths))
+    return last_commit(spark, root)
+
+
+def derived_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A derived table as of the last commit."""
+    import json
+
+    c = last_commit(spark, root)
+    if c is None:
+        raise FileNotFoundError(f"no committed bars under {root}")
+    return spark.read.parquet(json.loads(c["derived"])[name])

@@ -496,3 +496,40 @@ def incremental_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental.refresh_study(spark, bars_root, study_root, AS_OF)
     c = incremental.last_commit(spark, study_root)
     return spark.read.parquet(c["snapshot"]).select(*incremental.STUDY_COLUMNS)
+
+
+# ----------------------------------------------------------------------------- streams
+
+def _run_landing_stream(spark: SparkSession, data_dir: str, job: str) -> str:
+    from barworks.session import new_run_dir
+    from barworks.streaming import bars as streaming
+
+    run = new_run_dir(spark, job)
+    streaming.stream_landing(spark, data_dir, f"{run}/store", f"{run}/checkpoint",
+                             file_glob="bar_rows.parquet")
+    return f"{run}/store"
+
+
+def bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars kept current from the landing table read as a stream."""
+    from barworks.streaming import bars as streaming
+
+    return streaming.streamed_bars(spark, _run_landing_stream(spark, data_dir, "bars_stream_upsert"))
+
+
+def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, simple RSI, MACD and volatility kept current on the streamed bars."""
+    from barworks.plans import incremental
+
+    root = _run_landing_stream(spark, data_dir, "stream_indicators")
+    return incremental.derived_table(spark, root, "indicators").select(
+        "symbol", "date", "ret", "rsi", "macd", "volatility")
+
+
+def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20/60 crossover positions and returns kept current on the streamed bars."""
+    from barworks.plans import incremental
+
+    root = _run_landing_stream(spark, data_dir, "stream_positions")
+    return incremental.derived_table(spark, root, "positions").select(
+        "symbol", "date", "position", "strat_ret")
