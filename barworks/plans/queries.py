@@ -227,8 +227,14 @@ def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("symbol", "date", "split", "z_ret", "z_rsi", "z_macd", "z_volatility")
 
 
+def _split_saved(wh: Warehouse) -> DataFrame:
+    if "split" not in wh._saved:
+        wh._saved["split"] = wh.saved("split", studies.holdout_split(wh.saved_bars, START))
+    return wh._saved["split"]
+
+
 def _sequences(wh: Warehouse) -> DataFrame:
-    split_rows = wh.saved("split", studies.holdout_split(wh.bars, START))
+    split_rows = _split_saved(wh)
     scaled = dataset.apply_scaler(split_rows, dataset.fit_scaler(split_rows))
     labels = dataset.direction_labels(split_rows)
     return wh.saved("sequences", dataset.sequences(scaled, labels), ["split"])
@@ -401,7 +407,7 @@ def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- holdout study
 
 def _holdout_parts(wh: Warehouse):
-    split_rows = wh.saved("split", studies.holdout_split(wh.saved_bars, START))
+    split_rows = _split_saved(wh)
     scores = wh.saved("grid_scores", search.grid_search_holdout(split_rows))
     best = wh.saved("best_params", search.best_params_holdout(scores))
     return split_rows, best
@@ -533,3 +539,50 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_landing_stream(spark, data_dir, "stream_positions")
     return incremental.derived_table(spark, root, "positions").select(
         "symbol", "date", "position", "strat_ret")
+
+
+# ----------------------------------------------------------------------------- direction model
+
+def _trained_model(wh: Warehouse):
+    from barworks.operators import gru
+
+    samples = _sequences(wh)
+    weights, history = gru.train_gru(samples.where(F.col("split") == "train"))
+    return samples, wh.saved("gru_weights", weights), history
+
+
+def train_gru(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two-layer GRU on all symbols' training windows (50 full-batch Adam steps);
+    the written weights as (name, shape, values) rows, with the final training loss."""
+    wh = Warehouse(spark, data_dir, "train_gru")
+    _, weights, history = _trained_model(wh)
+    loss = float(history[-1]) if history else None
+    return weights.withColumn("final_loss", F.lit(loss).cast("double"))
+
+
+def predict_gru(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction predicted by the trained GRU for every test-slice window (1 = up)."""
+    from barworks.operators import gru
+
+    wh = Warehouse(spark, data_dir, "predict_gru")
+    samples, weights, _ = _trained_model(wh)
+    return gru.predict_gru(samples.where(F.col("split") == "test"), weights)
+
+
+def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole out-of-sample study with the GRU as a fifth strategy ('Ret_AI'): total return and
+    days per symbol and strategy, with each symbol's tuned pair."""
+    from barworks.operators import gru
+
+    wh = Warehouse(spark, data_dir, "holdout_study")
+    split_rows, best = _holdout_parts(wh)
+    samples = _sequences(wh)
+    weights, _ = gru.train_gru(samples.where(F.col("split") == "train"))
+    weights = wh.saved("gru_weights", weights)
+    preds = gru.predict_gru(samples.where(F.col("split") == "test"), weights)
+    ai = model_returns(dataset.evaluation_window(split_rows), preds).select(
+        "symbol", F.lit("Ret_AI").alias("strategy"), "date", F.col("strat_ret").alias("ret"))
+    panel = studies.holdout_panel(split_rows, best).unionByName(ai)
+    totals = metrics.total_return(panel).join(best.select("symbol", "short_w", "long_w"), "symbol")
+    return wh.saved("totals", totals.select("symbol", "strategy", "total_return", "days",
+                                            "short_w", "long_w"))

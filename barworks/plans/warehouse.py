@@ -25,6 +25,7 @@ class Warehouse:
         self.data_dir = data_dir
         self.job = job
         self._tables: dict[str, DataFrame] = {}
+        self._saved: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
