@@ -24,9 +24,13 @@ EXACT_PRICE = "decimal(26,18)"
 EXACT_SUM = "decimal(32,18)"
 
 
+# The white space characters stripped from delivered text (Spark's trim strips spaces only).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space of any kind (Spark's trim only strips spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space: spaces, tabs, line breaks, form and vertical feeds."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_symbol(c: Column) -> Column:
@@ -37,7 +41,8 @@ def normalize_symbol(c: Column) -> Column:
 def parse_day(c: Column) -> Column:
     """The calendar day at the start of a date text, or null unless it is a real yyyy-MM-dd day."""
     day = F.regexp_extract(strip_ws(c), DAY_WITH_OPTIONAL_TIME, 1)
-    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast rejects days that do not exist, such as 02-30.
+    return F.when(day != "", day.try_cast("date"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -21,53 +21,68 @@ CANDIDATE_COLUMNS = ["symbol", "date", *BAR_VALUES, "loaded_at", "source_id", "l
 BARS_COLUMNS = ["symbol", "date", *BAR_VALUES, "loaded_at", "source_id"]
 
 
-def landing_candidates(bar_rows: DataFrame) -> DataFrame:
-    """Valid landing rows as candidates; copies of a line may stay, the merge ignores them."""
-    rows = landing_rows(bar_rows).where(F.col("reason").isNull())
-    return rows.select(*[c if c != "source_id" else F.col("load_id").alias("source_id")
-                         for c in CANDIDATE_COLUMNS])
+def _flag_or_filter(rows: DataFrame, valid, flagged: bool, cols) -> DataFrame:
+    """Candidates of one channel: only valid rows, or (``flagged``) all rows with ``valid``.
+
+    Keeping the flag instead of filtering lets the merge parse and check each row once: a filter
+    on the check would be pushed below the parsing projection and evaluate the check twice.
+    """
+    if flagged:
+        return rows.select(*cols, valid.alias("valid"))
+    return rows.where(valid).select(*cols)
+
+
+def _renamed(source: str):
+    return [c if c != "source_id" else F.col(source).alias("source_id") for c in CANDIDATE_COLUMNS]
+
+
+def landing_candidates(bar_rows: DataFrame, flagged: bool = False) -> DataFrame:
+    """Landing rows as candidates; copies of a line may stay, the merge ignores them."""
+    rows = landing_rows(bar_rows)
+    return _flag_or_filter(rows, F.col("reason").isNull(), flagged, _renamed("load_id"))
 
 
-def csv_candidates(csv_drops: DataFrame, download_requests: DataFrame) -> DataFrame:
-    """Valid CSV lines as candidates."""
-    rows = csv_records(csv_drops, download_requests).where(F.col("reason").isNull())
-    return rows.select(*[c if c != "source_id" else F.col("load_id").alias("source_id")
-                         for c in CANDIDATE_COLUMNS])
+def csv_candidates(csv_drops: DataFrame, download_requests: DataFrame,
+                   flagged: bool = False) -> DataFrame:
+    """CSV data lines as candidates."""
+    rows = csv_records(csv_drops, download_requests)
+    return _flag_or_filter(rows, F.col("reason").isNull(), flagged, _renamed("load_id"))
 
 
-def vendor_candidates(quote_dumps: DataFrame) -> DataFrame:
-    """Vendor bars whose open, high, low, close and volume are all present."""
-    bars = normalize_vendor_quotes(quote_dumps)
+def vendor_candidates(quote_dumps: DataFrame, flagged: bool = False) -> DataFrame:
+    """Vendor bars as candidates; valid when open, high, low, close and volume are present."""
+    bars = normalize_vendor_quotes(quote_dumps).withColumn("line_no", F.lit(0))
     complete = F.lit(True)
     for c in ["open", "high", "low", "close", "volume"]:
         complete = complete & F.col(c).isNotNull()
-    return bars.where(complete).select(
-        *[c for c in CANDIDATE_COLUMNS if c not in ("source_id", "line_no")],
-        F.col("dump_id").alias("source_id"), F.lit(0).alias("line_no"),
-    ).select(*CANDIDATE_COLUMNS)
+    return _flag_or_filter(bars, complete, flagged, _renamed("dump_id"))
 
 
 def bar_candidates(bar_rows: DataFrame, csv_drops: DataFrame, quote_dumps: DataFrame,
-                   download_requests: DataFrame) -> DataFrame:
-    """All candidate bars of the three channels, in one schema."""
-    return (landing_candidates(bar_rows)
-            .unionByName(csv_candidates(csv_drops, download_requests))
-            .unionByName(vendor_candidates(quote_dumps)))
+                   download_requests: DataFrame, flagged: bool = False) -> DataFrame:
+    """Candidate bars of the three channels, in one schema (with ``valid`` when flagged)."""
+    return (landing_candidates(bar_rows, flagged)
+            .unionByName(csv_candidates(csv_drops, download_requests, flagged))
+            .unionByName(vendor_candidates(quote_dumps, flagged)))
 
 
-def _ranked(keep_line_no: bool = False):
+def _ranked():
     """The struct whose maximum is the winning candidate."""
-    fields = ["loaded_at", "source_id", "line_no", *BAR_VALUES]
-    return F.struct(*fields)
+    return F.struct("loaded_at", "source_id", "line_no", *BAR_VALUES)
 
 
 def latest_wins(candidates: DataFrame, keep_line_no: bool = False) -> DataFrame:
     """One bar per (symbol, date): the candidate ranked highest by (loaded_at, source_id, line_no).
 
-    With ``keep_line_no`` the winner's line number is kept, which an incremental merge needs in
-    order to rank a stored bar against later candidates.
+    Candidates flagged with ``valid`` compete only when valid. With ``keep_line_no`` the winner's
+    line number is kept, which an incremental merge needs to rank a stored bar against later
+    candidates.
     """
-    best = candidates.groupBy("symbol", "date").agg(F.max(_ranked()).alias("w"))
+    ranked = _ranked()
+    if "valid" in candidates.columns:
+        ranked = F.when(F.col("valid"), ranked)
+    best = (candidates.groupBy("symbol", "date").agg(F.max(ranked).alias("w"))
+            .where(F.col("w").isNotNull()))
     cols = [F.col("symbol"), F.col("date"), *[F.col(f"w.{c}").alias(c) for c in BAR_VALUES],
             F.col("w.loaded_at").alias("loaded_at"), F.col("w.source_id").alias("source_id")]
     if keep_line_no:

@@ -54,7 +54,8 @@ class Warehouse:
 
     @cached_property
     def bars(self) -> DataFrame:
-        return latest_wins(self.candidates())
+        return latest_wins(bar_candidates(self.bar_rows, self.csv_drops, self.quote_dumps,
+                                          self.download_requests, flagged=True))
 
     @cached_property
     def run_dir(self) -> str:
