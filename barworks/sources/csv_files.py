@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions import DECIMAL_TEXT, WHOLE_TEXT, normalize_symbol, parse_day
-from barworks.sources.landing import PARSED_COLUMNS, incomplete
+from barworks.sources.landing import PARSED_COLUMNS, distinct_lines, incomplete
 
 REQUIRED_FIELDS = ["Date", "Open", "High", "Low", "Close", "Volume"]
 PRICE_FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close",
@@ -96,7 +96,7 @@ def parse_csv_drops(csv_drops: DataFrame, download_requests: DataFrame) -> tuple
 
     Returns ``(valid, quarantine)``. Headers and empty lines appear in neither.
     """
-    rows = csv_records(csv_drops.dropDuplicates(["load_id", "line_no"]), download_requests)
+    rows = distinct_lines(csv_records(csv_drops, download_requests))
     valid = rows.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         F.lit("csv").alias("source"), "load_id", "line_no", "reason")

@@ -49,8 +49,19 @@ def ingest_bar_rows(bar_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(valid, quarantine)``; together they cover every distinct (load_id, line_no).
     """
-    rows = landing_rows(bar_rows.dropDuplicates(["load_id", "line_no"]))
+    rows = distinct_lines(landing_rows(bar_rows))
     valid = rows.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         F.lit("landing").alias("source"), "load_id", "line_no", "reason")
     return valid, quarantine
+
+
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """One row per (load_id, line_no) of parsed rows, copies of a line being identical.
+
+    Parsing comes first and the copies are collapsed by an aggregate, so a later filter on the
+    check stays above the aggregate and each row is parsed and checked once.
+    """
+    others = [c for c in rows.columns if c not in ("load_id", "line_no")]
+    return (rows.groupBy("load_id", "line_no").agg(F.max(F.struct(*others)).alias("_r"))
+            .select("load_id", "line_no", "_r.*"))
