@@ -257,6 +257,52 @@ SELECT request_id, reason FROM (
   LEFT JOIN known k ON k.symbol = upper(regexp_replace(r.symbol, '^\s+|\s+$', '', 'g'))
 ) WHERE reason IS NOT NULL"""
 
+# Feature rows since 2020-01-01 and their 80/20 split. MACD is never null, so a row is a feature
+# row exactly when its return, simple RSI and 20-return volatility are all defined.
+FEATURE_SPLIT_SQL = CANONICAL_BARS_SQL + """
+, f0 AS (
+  SELECT symbol, date, close, CAST(CAST(close AS VARCHAR) AS DECIMAL(26,18)) AS px,
+         row_number() OVER w AS rn, lag(close) OVER w AS prev_close
+  FROM bars WHERE date >= DATE '2020-01-01' WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+f1 AS (
+  SELECT *, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS ret,
+         coalesce(px - lag(px) OVER (PARTITION BY symbol ORDER BY date), 0) AS dx FROM f0
+),
+f2 AS (
+  SELECT *, count(ret) OVER w20 AS nret,
+         sum(greatest(dx, 0)) OVER w14 AS g, sum(greatest(-dx, 0)) OVER w14 AS l
+  FROM f1 WINDOW w20 AS (PARTITION BY symbol ORDER BY date ROWS 19 PRECEDING),
+                 w14 AS (PARTITION BY symbol ORDER BY date ROWS 13 PRECEDING)
+),
+feature_rows AS (
+  SELECT symbol, date, close FROM f2 WHERE ret IS NOT NULL AND nret = 20 AND rn >= 14 AND g + l <> 0
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k,
+         CAST(floor(0.8 * count(*) OVER (PARTITION BY symbol)) AS BIGINT) AS ntrain
+  FROM feature_rows
+),
+split_rows AS (
+  SELECT symbol, date, close, CASE WHEN k <= ntrain THEN 'train' ELSE 'test' END AS split,
+         CAST(CASE WHEN k <= ntrain THEN k ELSE k - ntrain END AS INTEGER) AS rn_in_split
+  FROM numbered
+)
+"""
+
+TIME_SPLIT_SQL = FEATURE_SPLIT_SQL + """
+SELECT symbol, date, split, rn_in_split FROM split_rows"""
+
+EVALUATION_WINDOW_SQL = FEATURE_SPLIT_SQL + """
+, test AS (SELECT *, count(*) OVER (PARTITION BY symbol) AS m FROM split_rows WHERE split = 'test')
+SELECT symbol, date, CAST(rn_in_split - 60 AS INTEGER) AS eval_rn
+FROM test WHERE rn_in_split >= 61 AND rn_in_split <= m - 1"""
+
+DIRECTION_LABELS_SQL = FEATURE_SPLIT_SQL + """
+SELECT symbol, date, split,
+  CASE WHEN lead(close) OVER (PARTITION BY symbol, split ORDER BY date) > close THEN 1 ELSE 0 END AS label
+FROM split_rows"""
+
 ORACLES: dict[str, str] = {
     "ingest_bar_rows": INGEST_BAR_ROWS_SQL,
     "parse_csv_drops": PARSE_CSV_DROPS_SQL,
@@ -274,4 +320,7 @@ ORACLES: dict[str, str] = {
     "crossover_signal": CROSSOVER_SIGNAL_SQL,
     "strategy_returns_default": STRATEGY_RETURNS_DEFAULT_SQL,
     "backtest_request_rejects": BACKTEST_REQUEST_REJECTS_SQL,
+    "time_split": TIME_SPLIT_SQL,
+    "evaluation_window": EVALUATION_WINDOW_SQL,
+    "direction_labels": DIRECTION_LABELS_SQL,
 }
