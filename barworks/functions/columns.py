@@ -17,11 +17,12 @@ DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 WHOLE_TEXT = r"^[+-]?\d+(?:\.0*)?$"
 
 # Prices as exact decimals. A double converts through its shortest decimal form, so equal doubles
-# stay equal and 62.26 is exactly 62.26; sums and comparisons of these are exact. Prices stay
-# below 1e8; a sum of a window or a prefix is narrowed to EXACT_SUM (below 1e14) before it is
-# multiplied by a whole number below 100000, which keeps every product within 38 digits and exact.
-EXACT_PRICE = "decimal(26,18)"
-EXACT_SUM = "decimal(32,18)"
+# stay equal and 62.26 is exactly 62.26; sums and comparisons of these are exact. The unit of a
+# series is the power of a million that puts its highest price between 1 and a million, so prices of
+# any size fit. Sums of a window or a prefix hold 999,999 bars and leave room for a factor of 5 digits
+# within the 38 of a decimal.
+EXACT_PRICE = "decimal(26,20)"
+EXACT_SUM = "decimal(32,20)"
 
 
 # The white space characters stripped from delivered text (Spark's trim strips spaces only).
@@ -55,15 +56,21 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def exact(c: Column) -> Column:
-    """The exact decimal value of a price."""
-    return c.cast(EXACT_PRICE)
+def exact(c: Column, peak: Column) -> Column:
+    """The exact decimal value of a price, in the unit of a series with highest price ``peak``."""
+    text = c.cast("string")
+    exponent = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    unit = F.coalesce(6 * F.floor(F.log10(peak) / 6), F.lit(0))
+    return F.concat(F.substring_index(text, "E", 1), F.lit("E"), exponent - unit).cast(EXACT_PRICE)
 
 
 def times(exact_sum: Column, k) -> Column:
-    """``exact_sum * k`` without losing digits, for a whole ``k`` below 100000 (column or literal)."""
+    """``exact_sum * k`` without losing digits, for a whole ``k`` (column or literal).
+
+    Null for a ``k`` of 100000 or more; no window of so many bars is ever full.
+    """
     factor = k if isinstance(k, Column) else F.lit(k)
-    return exact_sum.cast(EXACT_SUM) * factor.cast("decimal(5,0)")
+    return exact_sum.cast(EXACT_SUM) * factor.try_cast("decimal(5,0)")
 
 
 def rsi_from_sums(gain_sum: Column, loss_sum: Column) -> Column:

@@ -10,7 +10,7 @@ and a daily series is bounded by the length of its trading history.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import numpy as np
 import pandas as pd
@@ -69,9 +69,10 @@ def volatility(df: DataFrame, n: int = 20, keys=KEYS, ret: str = "ret") -> DataF
     return df.withColumn("volatility", value)
 
 
-def exact_prefix(df: DataFrame, keys=KEYS, price: str = "close", name: str = "px_cum") -> DataFrame:
-    """Running exact sum of the price within the series."""
-    return df.withColumn(name, F.sum(exact(F.col(price))).over(cumulative(keys)))
+def with_exact(df: DataFrame, keys=KEYS, price: str = "close", name: str = "_px") -> DataFrame:
+    """Add the price as an exact decimal in the unit of its series."""
+    peak = F.max(price).over(Window.partitionBy(*keys))
+    return df.withColumn("_peak", peak).withColumn(name, exact(F.col(price), F.col("_peak"))).drop("_peak")
 
 
 def rsi_simple(df: DataFrame, n: int = 14, keys=KEYS, price: str = "close") -> DataFrame:
@@ -80,7 +81,7 @@ def rsi_simple(df: DataFrame, n: int = 14, keys=KEYS, price: str = "close") -> D
     Null before row ``n`` and over a flat stretch; exact sums make 0, 75 and 100 exact.
     """
     w = series_window(keys)
-    px = exact(F.col(price))
+    df, px = with_exact(df, keys, price), F.col("_px")
     d = F.coalesce(px - F.lag(px, 1).over(w), F.lit(0).cast("decimal(1,0)"))
     zero = F.lit(0).cast("decimal(1,0)")
     tmp = (df.withColumn("_g", F.greatest(d, zero)).withColumn("_l", F.greatest(-d, zero))
@@ -91,13 +92,14 @@ def rsi_simple(df: DataFrame, n: int = 14, keys=KEYS, price: str = "close") -> D
     g = (F.col("_gc") - F.coalesce(F.lag("_gc", n).over(w), F.lit(0))).cast(EXACT_SUM)
     loss = (F.col("_lc") - F.coalesce(F.lag("_lc", n).over(w), F.lit(0))).cast(EXACT_SUM)
     value = F.when(F.col("_rn") >= n, rsi_from_sums(g, loss))
-    return tmp.withColumn("rsi", value).drop("_g", "_l", "_rn", "_gc", "_lc")
+    return tmp.withColumn("rsi", value).drop("_px", "_g", "_l", "_rn", "_gc", "_lc")
 
 
 # ---------------------------------------------------------------------------------------------
 # Recursive smoothers: one Python pass per series.
 
-_SCALE = Decimal(10) ** 18
+_WIDE = Context(prec=800)  # digits enough for any double
+RSI_LIMIT = 75  # the level that strategies compare with
 
 
 def ema_values(close: np.ndarray, span: int) -> np.ndarray:
@@ -112,31 +114,47 @@ def ema_values(close: np.ndarray, span: int) -> np.ndarray:
 
 
 def wilder_rsi_values(close: np.ndarray, period: int = 14) -> np.ndarray:
-    """Wilder RSI, exact up to the final rounding.
+    """Wilder RSI of a series.
 
     Row ``period + 1`` is seeded with the means of the first ``period`` gains and losses; then
-    ``a = ((period - 1) * a_prev + x) / period``. Averages are kept as exact integers scaled by a
-    growing power of ``period``, so the ratio is exact and ``100 * G / (G + L)`` is rounded once.
+    ``a = ((period - 1) * a_prev + x) / period``. Where rounding could decide whether a value
+    reaches RSI_LIMIT, or averages have all but vanished, the series is computed in exact integers.
     """
-    n = len(close)
-    out = np.full(n, np.nan)
-    if n <= period:
+    out = np.full(len(close), np.nan)
+    if len(close) <= period:
         return out
-    ticks = [int(Decimal(repr(float(x))) * _SCALE) for x in close.tolist()]
-    diffs = [ticks[i] - ticks[i - 1] for i in range(1, n)]
-    gains = [d if d > 0 else 0 for d in diffs]
-    losses = [-d if d < 0 else 0 for d in diffs]
-    g = sum(gains[:period])
-    lo = sum(losses[:period])
-    scale = period
-    for i in range(period, n):
+    change = np.diff(close)
+    gains, losses = np.maximum(change, 0).tolist(), np.maximum(-change, 0).tolist()
+    g, lo = sum(gains[:period]) / period, sum(losses[:period]) / period
+    least = np.inf
+    for i in range(period, len(close)):
         if i > period:
-            g = (period - 1) * g + scale * gains[i - 1]
-            lo = (period - 1) * lo + scale * losses[i - 1]
-            scale *= period
-        total = g + lo
-        if total:
+            g = ((period - 1) * g + gains[i - 1]) / period
+            lo = ((period - 1) * lo + losses[i - 1]) / period
+        if total := g + lo:
             out[i] = 100 * g / total
+            least = min(least, total)
+    if least < 1e-250 or (np.abs(out - RSI_LIMIT) < 1e-9).any():
+        return _exact_wilder_rsi(close, period)
+    return out
+
+
+def _exact_wilder_rsi(close: np.ndarray, period: int) -> np.ndarray:
+    """Averages as integers scaled by a growing power of ``period``; each ratio is rounded once."""
+    prices = [Decimal(repr(x)) for x in close.tolist()]
+    digits = max(0, *(-p.as_tuple().exponent for p in prices))
+    ticks = [int(p.scaleb(digits, _WIDE)) for p in prices]
+    changes = [b - a for a, b in zip(ticks, ticks[1:])]
+    g = sum(c for c in changes[:period] if c > 0)
+    lo = -sum(c for c in changes[:period] if c < 0)
+    out, scale = np.full(len(close), np.nan), period
+    for i in range(period, len(close)):
+        if i > period:
+            g = (period - 1) * g + scale * max(changes[i - 1], 0)
+            lo = (period - 1) * lo + scale * max(-changes[i - 1], 0)
+            scale *= period
+        if g + lo:
+            out[i] = 100 * g / (g + lo)
     return out
 
 
@@ -156,8 +174,8 @@ def recursive_indicators(df: DataFrame, keys=KEYS, spans=(12, 26), wilder_period
                          ema_names=None, rsi_name: str = "rsi_wilder") -> DataFrame:
     """Add EMAs of the close (``ema12``, ``ema26`` by default) and Wilder's RSI per series.
 
-    One Python pass per series; all input columns pass through, so the result keeps the
-    partitioning by ``keys`` for the windows that follow.
+    One Python pass per series; all input columns pass through. Spark does not know the result's
+    partitioning, so windows that follow shuffle again: run them first where the order is free.
     """
     ema_names = list(ema_names or [f"ema{s}" for s in spans])
     names = ema_names + ([rsi_name] if wilder_period else [])
@@ -198,10 +216,8 @@ def features(bars: DataFrame, start: str | Column | None = "2020-01-01", keys=KE
         start if isinstance(start, Column) else F.lit(start).cast("date")))
     bar_cols = [c for c in BAR_FIELDS if c not in keys and c in b.columns]
     b = b.select(*keys, *bar_cols)
-    b = recursive_indicators(b, keys, wilder_period=None)
-    b = returns(b, keys)
-    b = volatility(b, 20, keys)
-    b = rsi_simple(b, 14, keys)
+    b = rsi_simple(volatility(returns(b, keys), 20, keys), 14, keys)
+    b = recursive_indicators(b, keys, wilder_period=None)  # last, so that one shuffle serves all
     b = b.withColumn("macd", F.col("ema12") - F.col("ema26"))
     return b.dropna(subset=["ret", "rsi", "macd", "volatility"]).select(
         *keys, *bar_cols, "ret", "rsi", "macd", "volatility")
@@ -215,9 +231,9 @@ def window_sums(df: DataFrame, lengths, keys=KEYS, price: str = "close",
     running sum serves all lengths: a window sum is the difference of two lagged prefix sums.
     """
     w = series_window(keys)
-    tmp = df.withColumn("_pc", F.sum(exact(F.col(price))).over(cumulative(keys)).cast(EXACT_SUM))
+    tmp = with_exact(df, keys, price).withColumn("_pc", F.sum("_px").over(cumulative(keys)).cast(EXACT_SUM))
     tmp = tmp.withColumn("_rn", F.row_number().over(w))
     parts = [F.when(F.col("_rn") >= n,
                     (F.col("_pc") - F.coalesce(F.lag("_pc", n).over(w), F.lit(0))).cast(EXACT_SUM))
              for n in lengths]
-    return tmp.withColumn(name, F.array(*parts)).drop("_pc", "_rn")
+    return tmp.withColumn(name, F.array(*parts)).drop("_px", "_pc", "_rn")

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions import EXACT_SUM, exact, normalize_symbol, times
+from barworks.functions import EXACT_SUM, normalize_symbol, times
 from barworks.operators.dataset import time_split
 from barworks.operators.indicators import (
-    cumulative, features, recursive_indicators, returns, series_window,
+    cumulative, features, recursive_indicators, returns, series_window, with_exact,
 )
 from barworks.operators.search import arithmetic_sharpe, geometric_sharpe
 from barworks.operators.strategy import five_year_start, rsi_gate
@@ -47,8 +47,8 @@ def _with_column_windows(series: DataFrame, keys=KEY, price: str = "close") -> D
     joining the series to itself on (keys, rn - n).
     """
     w = series_window(keys)
-    x = (series.withColumn("rn", F.row_number().over(w))
-               .withColumn("pc", F.sum(exact(F.col(price))).over(cumulative(keys)).cast(EXACT_SUM)))
+    x = (with_exact(series, keys, price).withColumn("rn", F.row_number().over(w))
+               .withColumn("pc", F.sum("_px").over(cumulative(keys)).cast(EXACT_SUM)))
     ref = x.select(*keys, "rn", "pc")
     back_s = ref.select(*keys, F.col("rn").alias("_rs"), F.col("pc").alias("pc_s"))
     back_l = ref.select(*keys, F.col("rn").alias("_rl"), F.col("pc").alias("pc_l"))
@@ -61,7 +61,7 @@ def _with_column_windows(series: DataFrame, keys=KEY, price: str = "close") -> D
     cond = ((F.col("rn") >= F.col("long_w")) & (F.col("rn") >= F.col("short_w"))
             & (times(s_sum, F.col("long_w")) > times(l_sum, F.col("short_w"))))
     sig = F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0)
-    return x.withColumn("signal", sig).drop("_rs", "_rl", "pc_s", "pc_l", "pc")
+    return x.withColumn("signal", sig).drop("_rs", "_rl", "pc_s", "pc_l", "pc", "_px")
 
 
 def run_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:

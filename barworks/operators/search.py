@@ -30,11 +30,6 @@ def grid_pairs(shorts=GRID_SHORTS, longs=GRID_LONGS) -> list[tuple[int, int]]:
     return [(s, l_) for s in shorts for l_ in longs if s < l_]
 
 
-def parameter_grid(spark: SparkSession, shorts=GRID_SHORTS, longs=GRID_LONGS) -> DataFrame:
-    """The grid as a DataFrame (short_w INT, long_w INT)."""
-    return spark.createDataFrame(grid_pairs(shorts, longs), "short_w int, long_w int")
-
-
 def window_lengths(pairs, extra=(DEFAULT_SHORT, DEFAULT_LONG)) -> list[int]:
     """Distinct window lengths used by ``pairs`` plus ``extra``, ascending."""
     return sorted({n for p in pairs for n in p} | set(extra))

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from barworks.functions import times
 from barworks.operators.indicators import (
-    KEYS, recursive_indicators, returns, series_window, window_sums, with_row_number,
+    KEYS, RSI_LIMIT, recursive_indicators, returns, series_window, window_sums, with_row_number,
 )
 
 DEFAULT_SHORT, DEFAULT_LONG = 20, 60
-RSI_LIMIT = 75
 
 
 def _as_col(v) -> Column:
@@ -64,7 +63,7 @@ def strategy_returns(df: DataFrame, signal: str = "signal", ret: str = "ret", ke
                      name: str = "strat_ret") -> DataFrame:
     """``position * ret``: no fees, shorting or interest, and flat days earn exactly 0."""
     pos = F.lag(signal, 1, 0).over(series_window(keys))
-    return df.withColumn(name, pos * F.coalesce(F.col(ret), F.lit(0.0)))
+    return df.withColumn(name, pos * F.coalesce(F.col(ret), F.lit(0.0)) + F.lit(0.0))
 
 
 def five_year_start(as_of: str | Column, years: int = 5) -> Column:

@@ -23,7 +23,7 @@ from barworks.operators.merge import BARS_COLUMNS, latest_wins
 from barworks.plans import studies
 from barworks.plans.warehouse import Warehouse
 
-COMMIT_SCHEMA = "version long, snapshot string, point long, changed string, derived string"
+COMMIT_SCHEMA = "version long, snapshot string, point long, changed string, derived string, quarantine string"
 STORED_COLUMNS = [*BARS_COLUMNS, "line_no"]
 STUDY_COLUMNS = ["symbol", "strategy", "ann_return", "ann_vol", "sharpe"]
 
@@ -45,8 +45,8 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
 
 
 def _commit(spark: SparkSession, root: str, version: int, snapshot: str, point, changed: str,
-            derived: str | None = None):
-    spark.createDataFrame([(version, snapshot, point, changed, derived)], COMMIT_SCHEMA) \
+            derived: str | None = None, quarantine: str | None = None):
+    spark.createDataFrame([(version, snapshot, point, changed, derived, quarantine)], COMMIT_SCHEMA) \
         .coalesce(1).write.mode("append").json(f"{root}/commits")
 
 
@@ -54,9 +54,9 @@ def _landed_after(df: DataFrame, point: int | None, until: int | None) -> DataFr
     """Rows landed after ``point`` and up to ``until`` (both microseconds since the epoch)."""
     cond = F.lit(True)
     if point is not None:
-        cond = cond & (F.unix_micros("loaded_at") > F.lit(point))
+        cond = cond & (F.col("loaded_at") > F.timestamp_micros(F.lit(point)))
     if until is not None:
-        cond = cond & (F.unix_micros("loaded_at") <= F.lit(until))
+        cond = cond & (F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
     return df.where(cond)
 
 
@@ -84,6 +84,8 @@ def merge_run(wh: Warehouse, root: str, until=None, stop_before_commit: bool = F
     batch = Warehouse(spark, wh.data_dir)
     batch._tables = dict(tables, download_requests=wh.download_requests)
     fresh = batch.candidates()
+    rejected = f"{root}/quarantine/{uuid.uuid4().hex}"
+    batch.quarantine().write.parquet(rejected)
     if prev:
         old = spark.read.parquet(prev["snapshot"])
         merged = latest_wins(old.unionByName(fresh.select(*old.columns)), keep_line_no=True)
@@ -101,7 +103,7 @@ def merge_run(wh: Warehouse, root: str, until=None, stop_before_commit: bool = F
     if stop_before_commit:
         raise StopRun("stopped before commit")
     version = (prev["version"] + 1) if prev else 1
-    _commit(spark, root, version, snapshot, new_point, changed)
+    _commit(spark, root, version, snapshot, new_point, changed, quarantine=rejected)
     return last_commit(spark, root)
 
 
@@ -113,6 +115,12 @@ def current_bars(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(c["snapshot"]).select(*BARS_COLUMNS)
 
 
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows of all committed runs; what a run left that stopped before its commit is not read."""
+    log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits").where("quarantine is not null")
+    return spark.read.parquet(*[row.quarantine for row in log.collect()]).distinct()
+
+
 def refresh_study(spark: SparkSession, bars_root: str, study_root: str,
                   as_of: str = studies.DEFAULT_AS_OF, stop_before_commit: bool = False) -> dict | None:
     """Bring the in-sample study at ``study_root`` up to the last committed bars.
@@ -175,8 +183,9 @@ def upsert_batch(spark: SparkSession, root: str, candidates: DataFrame, version:
     if prev and prev["version"] >= version:
         return prev
     tag = uuid.uuid4().hex
-    if quarantine is not None:
-        quarantine.write.parquet(f"{root}/quarantine/{tag}")
+    rejected = f"{root}/quarantine/{tag}" if quarantine is not None else None
+    if rejected:
+        quarantine.write.parquet(rejected)
     fresh = candidates.select(*STORED_COLUMNS)
     if prev:
         old = spark.read.parquet(prev["snapshot"])
@@ -202,7 +211,7 @@ def upsert_batch(spark: SparkSession, root: str, candidates: DataFrame, version:
             part = kept.unionByName(part.select(*kept.columns))
         paths[name] = f"{root}/derived/{name}/{tag}"
         part.write.parquet(paths[name])
-    _commit(spark, root, version, snapshot, None, changed_path, json.dumps(paths))
+    _commit(spark, root, version, snapshot, None, changed_path, json.dumps(paths), rejected)
     return last_commit(spark, root)
 
 

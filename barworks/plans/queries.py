@@ -14,7 +14,7 @@ from barworks.operators import dataset, indicators, merge, metrics, requests, se
 from barworks.plans import studies
 from barworks.plans.warehouse import Warehouse
 from barworks.sources import csv_files, landing, vendor
-from barworks.sources.tables import read_table
+from barworks.sources.tables import read_table, table_path
 
 AS_OF = studies.DEFAULT_AS_OF
 START = studies.DEFAULT_START
@@ -45,24 +45,17 @@ def normalize_vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.normalize_vendor_quotes(read_table(spark, data_dir, "quote_dumps"))
 
 
-def quarantine(wh: Warehouse) -> DataFrame:
-    """Every distinct rejected landing row or CSV data line with its first failing reason."""
-    _, q_landing = landing.ingest_bar_rows(wh.bar_rows)
-    _, q_csv = csv_files.parse_csv_drops(wh.csv_drops, wh.download_requests)
-    return q_landing.unionByName(q_csv)
-
-
 def merge_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical bars table: one row per (symbol, date), the latest delivery winning."""
     wh = Warehouse(spark, data_dir, "merge_bars_upsert")
-    wh.saved("quarantine", quarantine(wh))
+    wh.saved("quarantine", wh.quarantine())
     return wh.saved_bars
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written quarantine of rejected landing rows and CSV lines."""
     wh = Warehouse(spark, data_dir, "quarantine_bad_rows")
-    return wh.saved("quarantine", quarantine(wh))
+    return wh.saved("quarantine", wh.quarantine())
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +172,7 @@ def strategy_returns_default(spark: SparkSession, data_dir: str) -> DataFrame:
     b = indicators.returns(strategy.crossover_signal(_bars(spark, data_dir, "close")))
     b = strategy.positions(b)
     return b.select("symbol", "date", "position",
-                    (F.col("position") * F.coalesce(F.col("ret"), F.lit(0.0))).alias("strat_ret"))
+                    (F.col("position") * F.coalesce(F.col("ret"), F.lit(0.0)) + F.lit(0.0)).alias("strat_ret"))
 
 
 def ma_backtest_full_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,13 +499,12 @@ def incremental_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- streams
 
-def _run_landing_stream(spark: SparkSession, data_dir: str, job: str) -> str:
+def _run_landing_stream(spark: SparkSession, data_dir: str, job: str, derived: dict) -> str:
     from barworks.session import new_run_dir
     from barworks.streaming import bars as streaming
 
     run = new_run_dir(spark, job)
-    streaming.stream_landing(spark, data_dir, f"{run}/store", f"{run}/checkpoint",
-                             file_glob="bar_rows.parquet")
+    streaming.stream_landing(spark, table_path(data_dir, "bar_rows"), f"{run}/store", f"{run}/checkpoint", derived)
     return f"{run}/store"
 
 
@@ -520,14 +512,16 @@ def bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars kept current from the landing table read as a stream."""
     from barworks.streaming import bars as streaming
 
-    return streaming.streamed_bars(spark, _run_landing_stream(spark, data_dir, "bars_stream_upsert"))
+    return streaming.streamed_bars(spark, _run_landing_stream(spark, data_dir, "bars_stream_upsert", {}))
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, simple RSI, MACD and volatility kept current on the streamed bars."""
     from barworks.plans import incremental
 
-    root = _run_landing_stream(spark, data_dir, "stream_indicators")
+    from barworks.streaming.bars import indicator_rows
+
+    root = _run_landing_stream(spark, data_dir, "stream_indicators", {"indicators": indicator_rows})
     return incremental.derived_table(spark, root, "indicators").select(
         "symbol", "date", "ret", "rsi", "macd", "volatility")
 
@@ -536,7 +530,9 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """20/60 crossover positions and returns kept current on the streamed bars."""
     from barworks.plans import incremental
 
-    root = _run_landing_stream(spark, data_dir, "stream_positions")
+    from barworks.streaming.bars import position_rows
+
+    root = _run_landing_stream(spark, data_dir, "stream_positions", {"positions": position_rows})
     return incremental.derived_table(spark, root, "positions").select(
         "symbol", "date", "position", "strat_ret")
 

@@ -8,25 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barworks.operators.merge import bar_candidates, latest_wins
 from barworks.session import new_run_dir, write_table
+from barworks.sources.csv_files import parse_csv_drops
+from barworks.sources.landing import ingest_bar_rows
 from barworks.sources.tables import read_table
 
 
-# Delivery tables whose rows are parsed one by one before any shuffle.
-SPREAD_TABLES = ("bar_rows", "csv_drops", "quote_dumps")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer tasks than there are cores.
-
-    A table stored as one unsplittable file (a single parquet row group) is otherwise parsed by
-    a single task; a table read in many splits is left as it is, so at scale this costs nothing.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 class Warehouse:
     """Lazily read delivery tables of ``data_dir`` and the plans built on them.
 
@@ -45,10 +31,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = read_table(self.spark, self.data_dir, name)
-            if name in SPREAD_TABLES:
-                df = spread(df)
-            self._tables[name] = df
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
         return self._tables[name]
 
     @property
@@ -71,6 +54,12 @@ class Warehouse:
         return bar_candidates(self.bar_rows, self.csv_drops, self.quote_dumps,
                               self.download_requests)
 
+    def quarantine(self) -> DataFrame:
+        """Every distinct rejected landing row or CSV data line with its first failing reason."""
+        _, rows = ingest_bar_rows(self.bar_rows)
+        _, lines = parse_csv_drops(self.csv_drops, self.download_requests)
+        return rows.unionByName(lines)
+
     @cached_property
     def bars(self) -> DataFrame:
         return latest_wins(bar_candidates(self.bar_rows, self.csv_drops, self.quote_dumps,

@@ -41,7 +41,9 @@ def read_bars_csv(spark: SparkSession, path: str, symbol: str | None = None) ->
     missing = [name for name in CSV_HEADER if name not in raw.columns]
     if missing:
         raise MissingColumnError(f"bar files lack columns {missing}")
-    folder = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1))
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"symbol=([^/]+)/", 1)
+    for _ in ("escapes of the path", "escapes of the folder's name"):
+        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))  # a plus sign is no space here
     sym = F.when(folder != "", folder).otherwise(F.lit(symbol))
     return raw.select(sym.alias("symbol"), *[
         F.col(f"`{name}`").cast(TYPES[c]).alias(c) for name, c in CSV_HEADER.items()])

@@ -35,7 +35,7 @@ def position_rows(bars: DataFrame) -> DataFrame:
     b = indicators.returns(strategy.crossover_signal(bars.select("symbol", "date", "close")))
     b = strategy.positions(b)
     return b.select("symbol", "date", "position",
-                    (F.col("position") * F.coalesce(F.col("ret"), F.lit(0.0))).alias("strat_ret"))
+                    (F.col("position") * F.coalesce(F.col("ret"), F.lit(0.0)) + F.lit(0.0)).alias("strat_ret"))
 
 
 DERIVED = {"indicators": indicator_rows, "positions": position_rows}
@@ -55,13 +55,10 @@ def _batch_writer(root: str, derived: dict):
 
 def stream_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
                    derived: dict | None = None, max_files_per_trigger: int | None = None,
-                   available_now: bool = True, file_glob: str | None = None):
-    """Run the landing stream from the folder ``source`` (parquet files of landing rows, or those
-    matching ``file_glob``) into the store at ``root``; with ``available_now`` it processes what
+                   available_now: bool = True):
+    """Run the landing stream from ``source`` (a parquet file of landing rows or a folder of them) into the store at ``root``; with ``available_now`` it processes what
     has landed and stops."""
     reader = spark.readStream.schema(schema_ddl("bar_rows"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
