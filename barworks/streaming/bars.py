@@ -61,7 +61,9 @@ def stream_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     reader = spark.readStream.schema(schema_ddl("bar_rows"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    # As a pattern, which Spark accepts for a single file and for a folder alike.
+    source = source.rstrip("/")
+    stream = reader.parquet(f"{source[:-1]}[{source[-1]}]")
     writer = (stream.writeStream.foreachBatch(_batch_writer(root, DERIVED if derived is None
                                                               else derived))
               .option("checkpointLocation", checkpoint))
