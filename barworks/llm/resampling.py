@@ -138,7 +138,9 @@ def resample(df: DataFrame, labels: DataFrame, is_good: Column, run_dir: str, id
     ratio = log_ratio(bucket_counts(texts.join(F.broadcast(target), "id", "left")))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + F.lit(0.5)) / 2.0**53
-    drawn = log_weights(df, id_col, text_col, ratio).withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    # Sorting reads its input twice, to find the ranges first: written weights are summed once.
+    weighed = write_table(log_weights(df, id_col, text_col, ratio), f"{run_dir}/weights")
+    drawn = weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
     ranked = running_total(sorted_places(drawn, [F.desc("key")], f"{run_dir}/drawn"), "rank")
     keep = round(share * ranked.count())
     return ranked.select(F.col("id").alias(id_col), "log_weight", (F.col("rank") < keep).alias("kept"))
