@@ -85,26 +85,38 @@ def check_calls(calls: DataFrame, tools: dict[str, dict]) -> DataFrame:
 
 
 def call_steps(calls: DataFrame, run_dir: str) -> DataFrame:
-    """(conv_id, call_id, step): step 0 uses no other call, and each call comes after all that it uses.
+    """(conv_id, call_id, step): step 0 uses no other call, and each call comes right after the last one it uses.
 
     Calls that wait for one another in a circle, or for such calls, get no step. References to calls
-    that do not exist hold nothing up. One join is made per step, over the calls still waiting.
+    that do not exist hold nothing up. In each round, calls whose uses all have steps get theirs, and a
+    reference to a call that waits for one other call moves on to that one. So a chain of calls takes
+    rounds in proportion to the logarithm of its length; only calls that wait for several others at
+    once, one behind the other, take a round each.
     """
-    ids = calls.select("conv_id", "call_id").distinct()
-    needs = (calls.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct()
-             .join(ids.withColumnRenamed("call_id", "used"), ["conv_id", "used"]))
-    waiting = write_table(needs, f"{run_dir}/needs-0")
-    steps = [write_table(ids.join(waiting, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0)), f"{run_dir}/step-0")]
-    while waiting.limit(1).count():
+    key = ["conv_id", "call_id"]
+    ids = calls.select(*key).distinct()
+    links = (calls.select(*key, F.explode("uses").alias("used")).distinct()
+             .join(ids.withColumnRenamed("call_id", "used"), ["conv_id", "used"])
+             .select(*key, "used", F.lit(1).cast("long").alias("gap"), F.lit(None).cast("long").alias("reached")))
+    links = write_table(links, f"{run_dir}/links")
+    steps = [write_table(ids.join(links, key, "left_anti").withColumn("step", F.lit(0).cast("long")), f"{run_dir}/step-0")]
+    while steps[-1].limit(1).count():
         number = len(steps)
-        done = steps[-1].select("conv_id", F.col("call_id").alias("used"))
-        left = write_table(waiting.join(done, ["conv_id", "used"], "left_anti"), f"{run_dir}/needs-{number}")
-        ready = (waiting.select("conv_id", "call_id").distinct()
-                 .join(left, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(number)))
-        steps.append(write_table(ready, f"{run_dir}/step-{number}"))
-        waiting = left
-        if not steps[-1].limit(1).count():
-            break
+        done = steps[-1].withColumnRenamed("call_id", "used")
+        links = links.join(done, ["conv_id", "used"], "left").select(
+            *key, "used", "gap", F.coalesce("reached", F.col("step") + F.col("gap")).alias("reached"))
+        links = write_table(links, f"{run_dir}/links-{number}")
+        waits = write_table(links.groupBy(*key).agg(
+            F.count("*").alias("uses"), F.count("reached").alias("known"), F.max("reached").alias("step"),
+            F.max("used").alias("next"), F.max("gap").alias("next_gap")), f"{run_dir}/waits-{number}")
+        steps.append(waits.where("uses = known").select(*key, "step"))
+        single = waits.where("uses = 1 and known = 0").select("conv_id", F.col("call_id").alias("used"), "next", "next_gap")
+        # Gaps double without end in circles only, so the bound never meets a real one.
+        gap = F.least(F.col("gap") + F.coalesce("next_gap", F.lit(0)), F.lit(1 << 60))
+        links = (links.join(waits.where("uses > known").select(*key), key, "left_semi").join(single, ["conv_id", "used"], "left")
+                 .select(*key, F.when(F.col("reached").isNull(), F.coalesce("next", "used")).otherwise(F.col("used")).alias("used"),
+                         F.when(F.col("reached").isNull(), gap).otherwise(F.col("gap")).alias("gap"), "reached")
+                 .groupBy(*key, "used").agg(F.max("gap").alias("gap"), F.max("reached").alias("reached")))
     merged = steps[0]
     for step in steps[1:]:
         merged = merged.union(step)

@@ -122,6 +122,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark, tmp_path):
     assert line == '{"arguments":{"n":2,"z":1},"id":"a","name":"get","result":"two"}' == tool_calls.canonical(json.loads(line))
 
 
+def test_call_steps_equal_the_longest_way_through_uses(spark, tmp_path):
+    # Made-up calls: a long chain, calls that use several earlier ones, and a circle with a call behind it.
+    chance = Random(4)
+    uses = {("chain", i): [i - 1] if i else [] for i in range(70)}
+    uses |= {("mixed", i): chance.sample(range(i), min(i, chance.choice([0, 1, 1, 1, 2, 3]))) for i in range(60)}
+    uses |= {("circle", 0): [2], ("circle", 1): [0], ("circle", 2): [1], ("circle", 3): [2, 4], ("circle", 4): [9]}
+    expected = {}
+    for (conv, i), used in uses.items():
+        if conv != "circle":
+            expected[conv, str(i)] = max((expected[conv, str(u)] + 1 for u in used), default=0)
+    calls = spark.createDataFrame([(c, str(i), [str(u) for u in used]) for (c, i), used in uses.items()],
+                                  "conv_id string, call_id string, uses array<string>")
+    rows = tool_calls.call_steps(calls, str(tmp_path)).collect()
+    assert len(rows) == len(expected) + 1
+    assert {(r.conv_id, r.call_id): r.step for r in rows} == expected | {("circle", "4"): 0}
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     texts, bad = judged_texts()
     copies = [texts[1] + " end", texts[1]]
