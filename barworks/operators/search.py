@@ -147,12 +147,12 @@ def score_matrix(scores: DataFrame, shorts=GRID_SHORTS, longs=GRID_LONGS) -> Dat
 
     Every symbol gets a row for every short window; a missing pair is a null cell.
     """
-    cells = scores.groupBy("symbol", "short_w").agg(*[
-        F.max(F.when(F.col("long_w") == n, F.col("sharpe"))).alias(f"l{n}") for n in longs])
-    frame = scores.select("symbol").distinct().select(
-        "symbol", F.explode(F.array(*[F.lit(s) for s in shorts])).alias("short_w"))
-    return frame.join(cells, ["symbol", "short_w"], "left").select(
-        "symbol", "short_w", *[F.col(f"l{n}") for n in longs])
+    def cell(short_w: int, long_w: int) -> Column:
+        here = (F.col("short_w") == short_w) & (F.col("long_w") == long_w)
+        return F.max(F.when(here, F.col("sharpe"))).alias(f"l{long_w}")
+
+    rows = F.array(*[F.struct(F.lit(s).alias("short_w"), *[cell(s, n) for n in longs]) for s in shorts])
+    return scores.groupBy("symbol").agg(rows.alias("matrix")).select("symbol", F.inline("matrix"))
 
 
 def melt_scores(matrix: DataFrame) -> DataFrame:
