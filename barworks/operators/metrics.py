@@ -6,9 +6,7 @@ figures use a cumulative window over the same keys. Flat days are returns of 0 t
 
 from __future__ import annotations
 
-
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.operators.indicators import cumulative
@@ -52,11 +50,43 @@ def equity_curve(panel: DataFrame, keys=PANEL_KEYS) -> DataFrame:
     return panel.withColumn("equity", F.product(F.lit(1.0) + F.col("ret")).over(cumulative(keys)))
 
 
+def with_drawdown(panel: DataFrame, keys=PANEL_KEYS) -> DataFrame:
+    """Add ``equity`` and how far it is below its peak so far, which starts at 1."""
+    peak = F.greatest(F.lit(1.0), F.max("equity").over(cumulative(keys)))
+    return equity_curve(panel, keys).withColumn("drawdown", F.col("equity") / peak - F.lit(1.0))
+
+
 def performance_series(panel: DataFrame, keys=PANEL_KEYS) -> DataFrame:
     """Daily return, cumulative return and drawdown, the peak starting at 1."""
-    eq = equity_curve(panel, keys)
-    peak = F.greatest(F.lit(1.0), F.max("equity").over(cumulative(keys)))
-    return eq.select(*keys, "date", "ret", (F.col("equity") - F.lit(1.0)).alias("cum_return"),
-                     (F.col("equity") / peak - F.lit(1.0)).alias("drawdown"))
+    return with_drawdown(panel, keys).select(
+        *keys, "date", "ret", (F.col("equity") - F.lit(1.0)).alias("cum_return"), "drawdown")
+
+
+def risk_table(panel: DataFrame, keys=PANEL_KEYS, *more: Column) -> DataFrame:
+    """``annualized`` with each series' deepest drawdown and any further aggregates of its rows."""
+    g = geometric_sharpe(F.col("ret"))
+    out = with_drawdown(panel, keys).groupBy(*keys).agg(
+        g["ann_return"].alias("ann_return"), g["ann_vol"].alias("ann_vol"), F.min("drawdown").alias("max_drawdown"), *more)
+    sharpe = F.try_divide("ann_return", "ann_vol").alias("sharpe")
+    rest = [c for c in out.columns if c not in (*keys, "ann_return", "ann_vol")]
+    return out.select(*keys, "ann_return", "ann_vol", sharpe, *rest)
 
 
+def drawdown_summary(series: DataFrame, keys=PANEL_KEYS, digits: int = 9) -> DataFrame:
+    """The deepest drawdown of each ``performance_series``: when it began, bottomed and was made good.
+
+    Rows without a drawdown part a series into stretches; each stretch starts with such a row, which
+    is also where the stretch before it recovered. Dates are null for a series that never falls.
+    """
+    down = F.round("drawdown", digits) + F.lit(0.0)
+    rows = series.withColumn("down", down).withColumn(
+        "stretch", F.sum(F.when(F.col("down") == 0, 1).otherwise(0)).over(cumulative(keys)))
+    stretches = rows.groupBy(*keys, "stretch").agg(
+        F.min(F.struct("down", "date")).alias("low"), F.min(F.when(F.col("down") < 0, F.col("date"))).alias("start"),
+        F.min(F.when(F.col("down") == 0, F.col("date"))).alias("level"))
+    stretches = stretches.withColumn("recovery", F.lead("level").over(Window.partitionBy(*keys).orderBy("stretch")))
+    worst = stretches.groupBy(*keys).agg(F.min(F.struct("low", "start", "recovery")).alias("w"))
+    fell = F.col("w.low.down") < 0
+    return worst.select(*keys, F.col("w.low.down").alias("max_drawdown"), F.when(fell, F.col("w.start")).alias("start_date"),
+                        F.when(fell, F.col("w.low.date")).alias("trough_date"),
+                        F.when(fell, F.col("w.recovery")).alias("recovery_date"))

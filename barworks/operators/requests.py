@@ -1,26 +1,25 @@
 """User-submitted backtest requests: validation, then one crossover backtest per request.
 
-Each request names a symbol, a profile, two window lengths and an RSI switch. A request's series
-is keyed by its id, so requests on the same symbol run side by side. Window lengths differ by
-request, and a window frame needs literal bounds, so the window sums come from exact prefix sums
-looked up ``n`` rows back through an equi-join on (request_id, row number).
+Each request names a symbol, a profile, two window lengths and an RSI switch. Requests on the same
+symbol, profile and first date trade the same series, so returns and RSI are computed once for each
+such series. Its days are then gathered into one array, which is bounded by the symbol's trading
+history, and every request reads its window sums from that array: a sum is the difference of two
+running totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions import EXACT_SUM, normalize_symbol, times
 from barworks.operators.dataset import time_split
-from barworks.operators.indicators import (
-    cumulative, features, recursive_indicators, returns, series_window, with_exact,
-)
+from barworks.operators.indicators import cumulative, features, with_exact
 from barworks.operators.search import arithmetic_sharpe, geometric_sharpe
-from barworks.operators.strategy import five_year_start, rsi_gate
+from barworks.operators.strategy import RSI_LIMIT, five_year_start, rule_series
 
 PROFILES = ("holdout", "full_sample")
-KEY = ["request_id"]
+SERIES = ["symbol", "profile", "from_date"]
 
 
 def request_rejects(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -40,78 +39,58 @@ def request_rejects(requests: DataFrame, bars: DataFrame) -> DataFrame:
     return r.select("request_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _with_column_windows(series: DataFrame, keys=KEY, price: str = "close") -> DataFrame:
-    """Add ``signal`` for per-series window lengths held in columns ``short_w`` and ``long_w``.
+def _requested_days(valid: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per series that a request names: ``days``, an array of (date, total, ret, rsi) in date order.
 
-    ``S_n(t) = P(t) - P(t - n)`` with ``P`` the exact running sum; ``P(t - n)`` is fetched by
-    joining the series to itself on (keys, rn - n).
+    ``total`` is the exact running sum of closes. The holdout profile trades the test slice of the
+    feature rows, the other one all rows.
     """
-    w = series_window(keys)
-    x = (with_exact(series, keys, price).withColumn("rn", F.row_number().over(w))
-               .withColumn("pc", F.sum("_px").over(cumulative(keys)).cast(EXACT_SUM)))
-    ref = x.select(*keys, "rn", "pc")
-    back_s = ref.select(*keys, F.col("rn").alias("_rs"), F.col("pc").alias("pc_s"))
-    back_l = ref.select(*keys, F.col("rn").alias("_rl"), F.col("pc").alias("pc_l"))
-    x = x.withColumn("_rs", F.col("rn") - F.col("short_w")).withColumn(
-        "_rl", F.col("rn") - F.col("long_w"))
-    x = x.join(back_s, [*keys, "_rs"], "left").join(back_l, [*keys, "_rl"], "left")
-    zero = F.lit(0).cast(EXACT_SUM)
-    s_sum = (F.col("pc") - F.coalesce(F.col("pc_s"), zero)).cast(EXACT_SUM)
-    l_sum = (F.col("pc") - F.coalesce(F.col("pc_l"), zero)).cast(EXACT_SUM)
-    cond = ((F.col("rn") >= F.col("long_w")) & (F.col("rn") >= F.col("short_w"))
-            & (times(s_sum, F.col("long_w")) > times(l_sum, F.col("short_w"))))
-    sig = F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0)
-    return x.withColumn("signal", sig).drop("_rs", "_rl", "pc_s", "pc_l", "pc", "_px")
-
-
-def run_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    rows = (bars.join(valid.select(*SERIES).distinct(), "symbol").where("date >= from_date")
+            .select(*SERIES, "date", "close"))
+    feats = features(rows.where("profile = 'holdout'"), start=None, keys=SERIES)
+    test = time_split(feats, keys=SERIES).where("split = 'test'")
+    columns = [*SERIES, "date", "close", "ret", "rsi"]
+    series = test.select(*columns).unionByName(
+        rule_series(rows.where("profile = 'full_sample'"), SERIES).select(*columns))
+    total = F.sum("_px").over(cumulative(SERIES)).cast(EXACT_SUM)
+    return with_exact(series, SERIES).withColumn("total", total).groupBy(*SERIES).agg(
+        F.sort_array(F.collect_list(F.struct("date", "total", "ret", "rsi"))).alias("days"))
+
+
+def _return_on(day: Column, i: Column) -> Column:
+    """(date, strat_ret) of day ``i``: its return if the request's signal was on the day before."""
+    def window_sum(n: str) -> Column:
+        def total(at: Column) -> Column:
+            return F.coalesce(F.get("days", at)["total"], F.lit(0).cast(EXACT_SUM))
+        return (total(i - 1) - total(i - 1 - F.col(n))).cast(EXACT_SUM)
+
+    above = (i >= F.col("long_w")) & (
+        times(window_sum("short_w"), F.col("long_w")) > times(window_sum("long_w"), F.col("short_w")))
+    calm = ~F.coalesce("use_rsi", F.lit(False)) | F.coalesce(F.get("days", i - 1)["rsi"] < RSI_LIMIT, F.lit(False))
+    return F.struct(day["date"].alias("date"), F.when(above & calm, day["ret"]).otherwise(0.0).alias("strat_ret"))
+
+
+def request_returns(requests: DataFrame, rejects: DataFrame, bars: DataFrame) -> DataFrame:
+    """(request_id, symbol, profile, date, strat_ret): each valid request's daily strategy returns.
+
+    A request without usable rows has one row without a date. ``rejects`` comes from
+    ``request_rejects``.
+    """
+    first = F.when(F.col("profile") == "holdout", F.col("start_date")).otherwise(five_year_start(F.col("as_of")))
+    valid = requests.join(rejects, "request_id", "left_anti").select(
+        "request_id", normalize_symbol(F.col("symbol")).alias("symbol"), "profile",
+        first.alias("from_date"), "short_w", "long_w", "use_rsi")
+    return valid.join(_requested_days(valid, bars), SERIES, "left").select(
+        "request_id", "symbol", "profile", F.inline_outer(F.transform("days", _return_on)))
+
+
+def run_requests(requests: DataFrame, rejects: DataFrame, bars: DataFrame, digits: int = 4) -> DataFrame:
     """One row per valid request: (request_id, symbol, profile, sharpe, days)."""
-    rejects = request_rejects(requests, bars)
-    valid = (requests.join(rejects, "request_id", "left_anti")
-             .withColumn("symbol", normalize_symbol(F.col("symbol"))))
-    b = bars.select("symbol", "date", "open", "high", "low", "close", "volume")
-    return _holdout_runs(valid, b).unionByName(_full_sample_runs(valid, b))
-
-
-def _holdout_runs(valid: DataFrame, bars: DataFrame) -> DataFrame:
-    reqs = valid.where(F.col("profile") == "holdout").select(
-        "request_id", "symbol", "short_w", "long_w", "use_rsi", "start_date")
-    rows = bars.join(reqs, "symbol", "inner").where(F.col("date") >= F.col("start_date"))
-    feats = features(rows.select("request_id", "date", "open", "high", "low", "close", "volume"),
-                     start=None, keys=KEY)
-    params = reqs.select("request_id", "symbol", "short_w", "long_w", "use_rsi")
-    test = (time_split(feats, keys=KEY).where(F.col("split") == "test")
-            .join(params, "request_id", "inner"))
-    s = _with_column_windows(test)
-    s = s.withColumn("signal", F.when(F.col("use_rsi"), rsi_gate(F.col("signal"), F.col("rsi")))
-                     .otherwise(F.col("signal")))
-    s = s.withColumn("r", F.lag("signal", 1, 0).over(series_window(KEY)) * F.col("ret"))
-    per = s.groupBy("request_id").agg(arithmetic_sharpe(F.col("r")).alias("sharpe"),
-                                      F.count(F.lit(1)).alias("days"))
-    return (reqs.select("request_id", "symbol").join(per, "request_id", "left")
-            .select("request_id", "symbol", F.lit("holdout").alias("profile"), "sharpe",
-                    F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("days")))
-
-
-def _full_sample_runs(valid: DataFrame, bars: DataFrame, digits: int = 4) -> DataFrame:
-    reqs = valid.where(F.col("profile") == "full_sample").select(
-        "request_id", "symbol", "short_w", "long_w", "use_rsi", "as_of")
-    rows = (bars.join(reqs, "symbol", "inner")
-            .where(F.col("date") >= five_year_start(F.col("as_of")))
-            .select("request_id", "date", "close", "short_w", "long_w", "use_rsi"))
-    rows = recursive_indicators(rows, KEY, spans=(), wilder_period=14, rsi_name="rsi")
-    rows = returns(rows, KEY).withColumn("ret", F.coalesce(F.col("ret"), F.lit(0.0)))
-    s = _with_column_windows(rows)
-    s = s.withColumn("signal", F.when(F.col("use_rsi"), rsi_gate(F.col("signal"), F.col("rsi")))
-                     .otherwise(F.col("signal")))
-    s = s.withColumn("r", F.lag("signal", 1, 0).over(series_window(KEY)) * F.col("ret"))
-    g = geometric_sharpe(F.col("r"))
-    per = s.groupBy("request_id").agg(
-        F.bool_or(F.col("r") != 0).alias("traded"), g["ann_return"].alias("ann_return"),
-        g["ann_vol"].alias("ann_vol"), F.count(F.lit(1)).alias("days"))
-    sharpe = F.when(F.col("traded"),
-                    F.round(F.try_divide(F.col("ann_return"), F.col("ann_vol")), digits))
-    return (reqs.select("request_id", "symbol").join(per, "request_id", "left")
-            .select("request_id", "symbol", F.lit("full_sample").alias("profile"),
-                    sharpe.alias("sharpe"),
-                    F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("days")))
+    r = F.col("strat_ret")
+    g = geometric_sharpe(r)
+    per = request_returns(requests, rejects, bars).groupBy("request_id", "symbol", "profile").agg(
+        arithmetic_sharpe(r).alias("arithmetic"), F.bool_or(r != 0).alias("traded"),
+        g["ann_return"].alias("ann_return"), g["ann_vol"].alias("ann_vol"), F.count("date").alias("days"))
+    geometric = F.when(F.col("traded"), F.round(F.try_divide("ann_return", "ann_vol"), digits))
+    sharpe = F.when(F.col("profile") == "holdout", F.col("arithmetic")).otherwise(geometric)
+    return per.select("request_id", "symbol", "profile", sharpe.alias("sharpe"), "days")

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions import times
-from barworks.operators.indicators import series_window, window_sums, with_row_number
-from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, full_sample_frame
+from barworks.operators.indicators import series_window
+from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, look_back_series, with_window_sums
 
 # The studied grid: short windows 5 to 40 by 5, long windows 30 to 100 by 10, short < long.
 GRID_SHORTS = list(range(5, 41, 5))
 GRID_LONGS = list(range(30, 101, 10))
 PERIODS_PER_YEAR = 252
-SCORE_COLUMNS = ["symbol", "short_w", "long_w", "sharpe"]
+SCORES = ["short_w", "long_w", "sharpe"]
+SCORE_COLUMNS = ["symbol", *SCORES]
 
 
 def grid_pairs(shorts=GRID_SHORTS, longs=GRID_LONGS) -> list[tuple[int, int]]:
@@ -76,22 +77,27 @@ def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Co
 
 def grid_search_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
                             pairs=None, years: int = 5, digits: int = 4) -> DataFrame:
-    """Geometric Sharpe of every pair over each symbol's look-back window, RSI filter on.
+    """Geometric Sharpe of every pair over each symbol's look-back window, RSI filter on."""
+    return score_series(look_back_series(bars, as_of, years), pairs, digits)
+
+
+def score_series(series: DataFrame, pairs=None, digits: int = 4, keys=("symbol",)) -> DataFrame:
+    """Geometric Sharpe of every pair over each whole series of ``rule_series``, RSI filter on.
 
     Pairs that never trade, or whose Sharpe is undefined, get no row. Sharpe is rounded to
     ``digits`` places, as the ranking that follows compares rounded values.
     """
     pairs = pairs or grid_pairs()
     lengths = window_lengths(pairs)
-    frame = full_sample_frame(bars, as_of, lengths, years)
-    rows = _explode_positions(frame, pairs, lengths, ["symbol"], rsi="rsi")
+    frame = with_window_sums(series, lengths, keys)
+    rows = _explode_positions(frame, pairs, lengths, keys, rsi="rsi")
     g = geometric_sharpe(F.col("r"))
-    scored = rows.groupBy("symbol", "short_w", "long_w").agg(
+    scored = rows.groupBy(*keys, "short_w", "long_w").agg(
         F.bool_or(F.col("r") != 0).alias("traded"), g["ann_return"].alias("ann_return"),
         g["ann_vol"].alias("ann_vol"))
     sharpe = F.round(F.try_divide(F.col("ann_return"), F.col("ann_vol")), digits)
     return (scored.where(F.col("traded")).withColumn("sharpe", sharpe)
-                  .where(F.col("sharpe").isNotNull()).select(*SCORE_COLUMNS))
+                  .where(F.col("sharpe").isNotNull()).select(*keys, *SCORES))
 
 
 def arithmetic_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> Column:
@@ -111,7 +117,7 @@ def grid_search_holdout(split_rows: DataFrame, pairs=None) -> DataFrame:
     pairs = pairs or grid_pairs()
     lengths = window_lengths(pairs)
     train = split_rows.where(F.col("split") == "train").select("symbol", "date", "close", "ret")
-    frame = with_row_number(window_sums(train, lengths, ["symbol"]), ["symbol"])
+    frame = with_window_sums(train, lengths)
     rows = _explode_positions(frame, pairs, lengths, ["symbol"], rsi=None)
     return rows.groupBy("symbol", "short_w", "long_w").agg(
         arithmetic_sharpe(F.col("r")).alias("sharpe")).select(*SCORE_COLUMNS)
@@ -131,15 +137,15 @@ def best_params_holdout(scores: DataFrame, digits: int = 9) -> DataFrame:
         "sharpe")
 
 
-def best_params_full_sample(scores: DataFrame) -> DataFrame:
-    """Each symbol's best pair by (rounded) Sharpe; ties to the smallest long, then short.
+def best_params_full_sample(scores: DataFrame, keys=("symbol",)) -> DataFrame:
+    """The best pair of each symbol by (rounded) Sharpe; ties to the smallest long, then short.
 
     Symbols without a scored pair are left out.
     """
-    w = Window.partitionBy("symbol").orderBy(
+    w = Window.partitionBy(*keys).orderBy(
         F.desc("sharpe"), F.asc("long_w"), F.asc("short_w"))
     ranked = scores.where(F.col("sharpe").isNotNull()).withColumn("_k", F.row_number().over(w))
-    return ranked.where(F.col("_k") == 1).select(*SCORE_COLUMNS)
+    return ranked.where(F.col("_k") == 1).select(*keys, *SCORES)
 
 
 def score_matrix(scores: DataFrame, shorts=GRID_SHORTS, longs=GRID_LONGS) -> DataFrame:

@@ -71,19 +71,25 @@ def five_year_start(as_of: str | Column, years: int = 5) -> Column:
     return F.date_sub(_as_col(as_of).cast("date"), 365 * years)
 
 
-def full_sample_frame(bars: DataFrame, as_of: str | Column, lengths, years: int = 5,
-                      keys=KEYS) -> DataFrame:
-    """Per row of the look-back window: return (missing as 0), Wilder RSI and exact window sums.
+def rule_series(bars: DataFrame, keys=KEYS) -> DataFrame:
+    """(keys, date, close, ret, rsi): what crossover rules trade on, each series starting afresh.
 
-    Every series restarts at the window's first row. This frame feeds the fixed-pair backtest, the
-    grid search and the best-pair series alike, so the windows are planned once.
+    ``ret`` is 0 where there is none and ``rsi`` is Wilder's. Fixed-pair backtests, grid searches and
+    tuned rules all start from this table, so a job that needs several of them writes it once.
     """
-    w = bars.where(F.col("date") >= five_year_start(as_of, years)).select(*keys, "date", "close")
-    w = recursive_indicators(w, keys, spans=(), wilder_period=14, rsi_name="rsi")
-    w = returns(w, keys)
-    w = w.withColumn("ret", F.coalesce(F.col("ret"), F.lit(0.0)))
-    w = window_sums(w, lengths, keys)
-    return with_row_number(w, keys)
+    series = returns(bars.select(*keys, "date", "close"), keys)
+    series = series.withColumn("ret", F.coalesce(F.col("ret"), F.lit(0.0)))
+    return recursive_indicators(series, keys, spans=(), wilder_period=14, rsi_name="rsi")
+
+
+def look_back_series(bars: DataFrame, as_of: str | Column, years: int = 5, keys=KEYS) -> DataFrame:
+    """``rule_series`` of the bars from ``years`` before ``as_of`` on."""
+    return rule_series(bars.where(F.col("date") >= five_year_start(as_of, years)), keys)
+
+
+def with_window_sums(series: DataFrame, lengths, keys=KEYS) -> DataFrame:
+    """Add ``sums``, the exact window sums of all ``lengths``, and the row number ``rn``."""
+    return with_row_number(window_sums(series, lengths, keys), keys)
 
 
 def ma_backtest_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
@@ -94,7 +100,7 @@ def ma_backtest_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
     Warm-up rows stay in as zero returns. Columns: keys, date, ret, strat_ret, strat_ret_rsi.
     """
     lengths = sorted({short_w, long_w})
-    f = full_sample_frame(bars, as_of, lengths, years, keys)
+    f = with_window_sums(look_back_series(bars, as_of, years, keys), lengths, keys)
     f = f.withColumn("signal", above("sums", lengths, short_w, long_w))
     f = f.withColumn("signal_rsi", rsi_gate(F.col("signal"), F.col("rsi")))
     f = strategy_returns(f, "signal", "ret", keys, "strat_ret")
@@ -111,7 +117,7 @@ def split_backtest(feats: DataFrame, short_w=DEFAULT_SHORT, long_w=DEFAULT_LONG,
     """
     if lengths is None:
         lengths = sorted({short_w, long_w})
-    f = with_row_number(window_sums(feats, lengths, keys), keys)
+    f = with_window_sums(feats, lengths, keys)
     sig = above("sums", lengths, short_w, long_w)
     if use_rsi:
         sig = rsi_gate(sig, F.col("rsi"))

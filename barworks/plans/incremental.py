@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators.merge import BARS_COLUMNS, latest_wins
+from barworks.operators.strategy import look_back_series
 from barworks.plans import studies
 from barworks.plans.warehouse import Warehouse
+from barworks.session import write_table
 
 COMMIT_SCHEMA = "version long, snapshot string, point long, changed string, derived string, quarantine string"
 STORED_COLUMNS = [*BARS_COLUMNS, "line_no"]
@@ -140,7 +142,9 @@ def refresh_study(spark: SparkSession, bars_root: str, study_root: str,
     pending = [r["changed"] for r in log.where(F.col("version") > done).select("changed").collect()]
     changed = spark.read.parquet(*pending).distinct()
     bars = spark.read.parquet(bars_commit["snapshot"]).select(*BARS_COLUMNS)
-    part = studies.full_sample_study(bars.join(changed, "symbol", "left_semi"), as_of)
+    series = write_table(look_back_series(bars.join(changed, "symbol", "left_semi"), as_of),
+                         f"{study_root}/series/{uuid.uuid4().hex}")
+    part = studies.full_sample_study(series)
     if prev:
         kept = spark.read.parquet(prev["snapshot"]).join(changed, "symbol", "left_anti")
         table = kept.select(*STUDY_COLUMNS).unionByName(part.select(*STUDY_COLUMNS))

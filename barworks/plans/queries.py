@@ -308,28 +308,24 @@ def best_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- in-sample study
 
-def _full_sample_parts(wh: Warehouse, write: bool = True):
-    bars = wh.saved_bars
-    scores = search.grid_search_full_sample(bars, AS_OF)
-    if write:
-        scores = wh.saved("grid_scores", scores)
-    best = search.best_params_full_sample(scores)
-    if write:
-        best = wh.saved("best_params", best)
-    return bars, scores, best
+def _full_sample_parts(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written look-back series, grid scores and best pairs."""
+    series = wh.saved("series", strategy.look_back_series(wh.saved_bars, AS_OF))
+    scores = wh.saved("grid_scores", search.score_series(series))
+    return series, scores, wh.saved("best_params", search.best_params_full_sample(scores))
 
 
 def full_sample_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns of the four in-sample strategies on the five-year dates."""
     wh = Warehouse(spark, data_dir, "full_sample_panel")
-    bars, _, best = _full_sample_parts(wh)
-    return studies.full_sample_panel(bars, best, AS_OF)
+    series, _, best = _full_sample_parts(wh)
+    return studies.full_sample_panel(series, best)
 
 
 def _panel_stats(spark, data_dir, job) -> DataFrame:
     wh = Warehouse(spark, data_dir, job)
-    bars, _, best = _full_sample_parts(wh)
-    return metrics.annualized(studies.full_sample_panel(bars, best, AS_OF))
+    series, _, best = _full_sample_parts(wh)
+    return metrics.annualized(studies.full_sample_panel(series, best))
 
 
 def annualized_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,8 +346,8 @@ def sharpe_geometric(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, cumulative return and drawdown of each in-sample strategy."""
     wh = Warehouse(spark, data_dir, "performance_series")
-    bars, _, best = _full_sample_parts(wh)
-    return metrics.performance_series(studies.full_sample_panel(bars, best, AS_OF))
+    series, _, best = _full_sample_parts(wh)
+    return metrics.performance_series(studies.full_sample_panel(series, best))
 
 
 def full_sample_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,9 +357,8 @@ def full_sample_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _full_sample_table(wh: Warehouse) -> DataFrame:
-    bars, scores, best = _full_sample_parts(wh)
-    table = studies.full_sample_study(bars, AS_OF, scores=scores, best=best)
-    return wh.saved("performance", table)
+    series, _, best = _full_sample_parts(wh)
+    return wh.saved("performance", studies.full_sample_study(series, best))
 
 
 def strategy_leaderboard(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -441,10 +436,19 @@ def backtest_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One crossover backtest per valid request, with its Sharpe ratio and days used."""
     wh = Warehouse(spark, data_dir, "run_backtest_requests")
-    reqs = wh.table("backtest_requests")
-    bars = wh.saved_bars
-    wh.saved("rejects", requests.request_rejects(reqs, bars))
-    return requests.run_requests(reqs, bars)
+    return requests.run_requests(*_request_inputs(wh))
+
+
+def request_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily strategy returns of each valid request, to chart what was submitted."""
+    panel = requests.request_returns(*_request_inputs(Warehouse(spark, data_dir, "request_panel")))
+    return panel.where("date is not null").select("request_id", "date", "symbol", "strat_ret")
+
+
+def _request_inputs(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests, their written rejects and the written bars."""
+    reqs, bars = wh.table("backtest_requests"), wh.saved_bars
+    return reqs, wh.saved("rejects", requests.request_rejects(reqs, bars)), bars
 
 
 # ----------------------------------------------------------------------------- bar files

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.operators.dataset import evaluation_window, time_split
-from barworks.operators.indicators import features, series_window, window_sums, with_row_number
+from barworks.operators.indicators import features, series_window
 from barworks.operators.metrics import performance_table, total_return
 from barworks.operators.search import (
-    best_params_full_sample, best_params_holdout, grid_pairs, grid_search_full_sample,
-    grid_search_holdout, window_lengths,
+    best_params_full_sample, best_params_holdout, grid_pairs, grid_search_holdout, score_series,
+    window_lengths,
 )
 from barworks.operators.strategy import (
-    DEFAULT_LONG, DEFAULT_SHORT, above, full_sample_frame, rsi_gate,
+    DEFAULT_LONG, DEFAULT_SHORT, above, rsi_gate, with_window_sums,
 )
 
 FULL_SAMPLE_STRATEGIES = ["Default(20/60)", "Optimized_MA", "Optimized+RSI", "Benchmark"]
@@ -44,32 +44,34 @@ def to_panel(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
     return long.select("symbol", name.alias("strategy"), "date", "ret")
 
 
-def full_sample_panel(bars: DataFrame, best: DataFrame, as_of: str | Column = DEFAULT_AS_OF,
-                      years: int = 5) -> DataFrame:
-    """Daily returns of the four in-sample strategies for each symbol with a best pair."""
+def tuned_signals(series: DataFrame, best: DataFrame, keys=("symbol",)) -> DataFrame:
+    """The signals of three rules on each row of ``rule_series``, for every series with a best pair.
+
+    Adds ``default`` (20/60), ``tuned`` (the series' own ``short_w`` and ``long_w``) and ``gated``, the
+    tuned signal while RSI is below 75. A signal says what to hold over the next trading day.
+    """
     lengths = window_lengths(grid_pairs())
-    f = full_sample_frame(bars, as_of, lengths, years)
-    f = f.join(best.select("symbol", F.col("short_w").alias("bs"), F.col("long_w").alias("bl")),
-               "symbol", "inner")
-    sig_def = above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG)
-    sig_opt = above("sums", lengths, F.col("bs"), F.col("bl"))
-    wide = f.select(
-        "symbol", "date",
-        (_lagged(sig_def) * F.col("ret")).alias("d"),
-        (_lagged(sig_opt) * F.col("ret")).alias("o"),
-        (_lagged(rsi_gate(sig_opt, F.col("rsi"))) * F.col("ret")).alias("r"),
-        F.col("ret").alias("b"))
-    return to_panel(wide, dict(zip(["d", "o", "r", "b"], FULL_SAMPLE_STRATEGIES)))
-
-
-def full_sample_study(bars: DataFrame, as_of: str | Column = DEFAULT_AS_OF, years: int = 5,
-                      scores: DataFrame | None = None, best: DataFrame | None = None) -> DataFrame:
-    """Annualised performance table (rounded to 4 places) of the four in-sample strategies."""
-    if scores is None:
-        scores = grid_search_full_sample(bars, as_of, years=years)
+    f = with_window_sums(series, lengths, keys).join(best.select(*keys, "short_w", "long_w"), list(keys))
+    f = (f.withColumn("default", above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG))
+          .withColumn("tuned", above("sums", lengths, F.col("short_w"), F.col("long_w"))))
+    return f.withColumn("gated", rsi_gate(F.col("tuned"), F.col("rsi"))).drop("sums", "rn")
+
+
+def full_sample_panel(series: DataFrame, best: DataFrame) -> DataFrame:
+    """Daily returns of the four in-sample strategies for each symbol with a best pair."""
+    held = [(_lagged(F.col(c)) * F.col("ret") + F.lit(0.0)).alias(c) for c in ["default", "tuned", "gated"]]
+    wide = tuned_signals(series, best).select("symbol", "date", *held, "ret")
+    return to_panel(wide, dict(zip(["default", "tuned", "gated", "ret"], FULL_SAMPLE_STRATEGIES)))
+
+
+def full_sample_study(series: DataFrame, best: DataFrame | None = None) -> DataFrame:
+    """Annualised performance table (rounded to 4 places) of the four in-sample strategies.
+
+    ``series`` is used by the search and by the strategies: write it first.
+    """
     if best is None:
-        best = best_params_full_sample(scores)
-    return performance_table(full_sample_panel(bars, best, as_of, years))
+        best = best_params_full_sample(score_series(series))
+    return performance_table(full_sample_panel(series, best))
 
 
 def holdout_split(bars: DataFrame, start: str | Column = DEFAULT_START) -> DataFrame:
@@ -87,15 +89,15 @@ def holdout_panel(split_rows: DataFrame, best: DataFrame) -> DataFrame:
     test = split_rows.where(F.col("split") == "test")
     test = test.join(best.select("symbol", F.col("short_w").alias("bs"),
                                  F.col("long_w").alias("bl")), "symbol", "inner")
-    f = with_row_number(window_sums(test, lengths, ["symbol"]), ["symbol"])
+    f = with_window_sums(test, lengths)
     sig_def = above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG)
     sig_opt = above("sums", lengths, F.col("bs"), F.col("bl"))
     wide = f.select(
         "symbol", "date", "split", "rn_in_split",
         F.col("ret").alias("b"),
-        (_lagged(sig_def) * F.col("ret")).alias("d"),
-        (_lagged(sig_opt) * F.col("ret")).alias("o"),
-        (_lagged(rsi_gate(sig_opt, F.col("rsi"))) * F.col("ret")).alias("r"))
+        (_lagged(sig_def) * F.col("ret") + F.lit(0.0)).alias("d"),
+        (_lagged(sig_opt) * F.col("ret") + F.lit(0.0)).alias("o"),
+        (_lagged(rsi_gate(sig_opt, F.col("rsi"))) * F.col("ret") + F.lit(0.0)).alias("r"))
     wide = evaluation_window(wide).select("symbol", "date", "b", "d", "o", "r")
     return to_panel(wide, dict(zip(["b", "d", "o", "r"], HOLDOUT_STRATEGIES)))
 
