@@ -90,3 +90,14 @@ def drawdown_summary(series: DataFrame, keys=PANEL_KEYS, digits: int = 9) -> Dat
     return worst.select(*keys, F.col("w.low.down").alias("max_drawdown"), F.when(fell, F.col("w.start")).alias("start_date"),
                         F.when(fell, F.col("w.low.date")).alias("trough_date"),
                         F.when(fell, F.col("w.recovery")).alias("recovery_date"))
+
+
+def direction_report(predictions: DataFrame) -> DataFrame:
+    """Per symbol: days, up days, right and wrong up calls, and the share of right predictions.
+
+    ``predictions`` has symbol, ``prediction`` and ``label``, both 1 for up and 0 otherwise.
+    """
+    called, up = F.col("prediction") == 1, F.col("label") == 1
+    return predictions.groupBy("symbol").agg(
+        F.count("*").alias("days"), F.count_if(up).alias("up_days"), F.count_if(called & up).alias("true_up"),
+        F.count_if(called & ~up).alias("false_up"), F.avg((called == up).cast("double")).alias("accuracy"))

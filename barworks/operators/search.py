@@ -168,3 +168,33 @@ def melt_scores(matrix: DataFrame) -> DataFrame:
     return long.where(F.col("sharpe").isNotNull()).select(
         "symbol", F.col("short_w").cast("int"),
         F.substring("col", 2, 10).cast("int").alias("long_w"), "sharpe")
+
+
+def parameter_plateau(scores: DataFrame, best: DataFrame, short_reach: int = 5, long_reach: int = 10) -> DataFrame:
+    """Each symbol's pair with the highest mean score over the scored pairs near it, itself included.
+
+    ``best`` is the symbol's single best pair; ``has_best`` says whether it lies in that region. Ties
+    go to the smallest long, then short window. A symbol's scores are one array as long as the grid.
+    """
+    def region(cell: Column) -> Column:
+        near = F.filter("grid", lambda c: (F.abs(c["short_w"] - cell["short_w"]) <= short_reach)
+                        & (F.abs(c["long_w"] - cell["long_w"]) <= long_reach))
+        total = F.aggregate(near, F.lit(0.0), lambda a, c: a + c["sharpe"])
+        has_best = F.exists(near, lambda c: (c["short_w"] == F.col("best_short")) & (c["long_w"] == F.col("best_long")))
+        return F.struct(F.round(total / F.size(near), 9).alias("plateau_sharpe"), (-cell["long_w"]).alias("l"), (-cell["short_w"]).alias("s"),
+                        F.size(near).alias("cells"), cell["sharpe"].alias("sharpe"), has_best.alias("has_best"))
+
+    grids = scores.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("short_w", "long_w", "sharpe"))).alias("grid"))
+    pairs = best.select("symbol", F.col("short_w").alias("best_short"), F.col("long_w").alias("best_long"))
+    top = grids.join(pairs, "symbol").select("symbol", F.array_max(F.transform("grid", region)).alias("top"))
+    return top.select("symbol", (-F.col("top.s")).alias("short_w"), (-F.col("top.l")).alias("long_w"), "top.plateau_sharpe",
+                      "top.cells", "top.sharpe", "top.has_best")
+
+
+def compare_searches(scores: DataFrame, earlier_scores: DataFrame) -> DataFrame:
+    """Each symbol's best pair, the best pair of an earlier search, and the earlier score of the first."""
+    best, before = best_params_full_sample(scores), best_params_full_sample(earlier_scores)
+    same = earlier_scores.withColumnRenamed("sharpe", "same_pair_earlier_sharpe")
+    before = before.select("symbol", *[F.col(c).alias(f"earlier_{c}") for c in SCORES])
+    return best.join(before, "symbol", "left").join(same, ["symbol", "short_w", "long_w"], "left").select(
+        *SCORE_COLUMNS, *[f"earlier_{c}" for c in SCORES], "same_pair_earlier_sharpe")

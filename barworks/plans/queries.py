@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barworks.operators import dataset, indicators, merge, metrics, requests, search, strategy
-from barworks.plans import studies
+from barworks.operators import dataset, gaps, indicators, merge, metrics, requests, search, strategy, trades
+from barworks.plans import studies, walk_forward
 from barworks.plans.warehouse import Warehouse
 from barworks.sources import csv_files, landing, vendor
 from barworks.sources.tables import read_table, table_path
@@ -392,6 +392,65 @@ def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.coalesce(beats, F.lit(False)), 1)).alias("beats_benchmark"))
 
 
+def drawdown_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest drawdown of each in-sample strategy: when it began, bottomed and was made good."""
+    return metrics.drawdown_summary(performance_series(spark, data_dir))
+
+
+def grid_search_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best pairs of the five years to 2025 beside those of the five years that end a year earlier."""
+    wh = Warehouse(spark, data_dir, "grid_search_stability")
+    earlier_end = F.add_months(F.lit(AS_OF).cast("date"), -12)
+    earlier = wh.saved_bars.where(F.col("date") <= earlier_end)
+    found = [wh.saved(name, search.grid_search_full_sample(bars, as_of))
+             for name, bars, as_of in [("scores", wh.saved_bars, AS_OF), ("earlier_scores", earlier, earlier_end)]]
+    return search.compare_searches(*found)
+
+
+def parameter_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's best region of the score matrix, since its best single cell may be noise."""
+    _, scores, best = _full_sample_parts(Warehouse(spark, data_dir, "parameter_plateau"))
+    return search.parameter_plateau(scores, best)
+
+
+# ----------------------------------------------------------------------------- tuned rules at work
+
+def _tuned_signals(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    series, _, best = _full_sample_parts(Warehouse(spark, data_dir, job))
+    return studies.tuned_signals(series, best)
+
+
+def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each symbol's tuned rule says for the next trading day, and since when."""
+    return trades.latest_signals(_tuned_signals(spark, data_dir, "latest_signals"))
+
+
+def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round trip of the three in-sample crossover strategies, with its return."""
+    names = dict(zip(["default", "tuned", "gated"], studies.FULL_SAMPLE_STRATEGIES))
+    return trades.trade_log(_tuned_signals(spark, data_dir, "trade_log"), names)
+
+
+def stop_loss_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stop-losses of 5, 10 or 20 percent improve each symbol's tuned, filtered rule."""
+    return trades.stop_loss_study(_tuned_signals(spark, data_dir, "stop_loss_study"))
+
+
+def _walk_forward_days(wh: Warehouse) -> DataFrame:
+    series = wh.saved("series", walk_forward.yearly_series(wh.saved_bars))
+    return walk_forward.traded_days(series, wh.saved("pairs", walk_forward.yearly_pairs(series)))
+
+
+def walk_forward_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year's trades earned with the pair chosen on the five years before it."""
+    return walk_forward.yearly_results(_walk_forward_days(Warehouse(spark, data_dir, "walk_forward_study")))
+
+
+def walk_forward_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All symbols in equal parts under yearly re-tuned rules, the default rule and buy-and-hold."""
+    return walk_forward.portfolio(_walk_forward_days(Warehouse(spark, data_dir, "walk_forward_portfolio")))
+
+
 # ----------------------------------------------------------------------------- holdout study
 
 def _holdout_parts(wh: Warehouse):
@@ -453,6 +512,11 @@ def _request_inputs(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 # ----------------------------------------------------------------------------- bar files
 
+def redownload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges in which a symbol has no bars although the market traded."""
+    return gaps.missing_ranges(Warehouse(spark, data_dir, "redownload_plan").saved_bars)
+
+
 def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the canonical bars as one headed CSV per symbol, then read all files back.
 
@@ -569,6 +633,15 @@ def predict_gru(spark: SparkSession, data_dir: str) -> DataFrame:
     return gru.predict_gru(samples.where(F.col("split") == "test"), weights)
 
 
+def gru_direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the trained GRU's direction is right on unseen days, per symbol."""
+    from barworks.operators import gru
+
+    samples, weights, _ = _trained_model(Warehouse(spark, data_dir, "gru_direction_report"))
+    unseen = samples.where(F.col("split") == "test")
+    return metrics.direction_report(gru.predict_gru(unseen, weights).join(unseen.select("symbol", "date", "label"), ["symbol", "date"]))
+
+
 def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole out-of-sample study with the GRU as a fifth strategy ('Ret_AI'): total return and
     days per symbol and strategy, with each symbol's tuned pair."""

@@ -47,11 +47,11 @@ def to_panel(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
 def tuned_signals(series: DataFrame, best: DataFrame, keys=("symbol",)) -> DataFrame:
     """The signals of three rules on each row of ``rule_series``, for every series with a best pair.
 
-    Adds ``default`` (20/60), ``tuned`` (the series' own ``short_w`` and ``long_w``) and ``gated``, the
+    Adds ``default`` (20/60), ``tuned`` (the series' own pair in ``best``) and ``gated``, the
     tuned signal while RSI is below 75. A signal says what to hold over the next trading day.
     """
     lengths = window_lengths(grid_pairs())
-    f = with_window_sums(series, lengths, keys).join(best.select(*keys, "short_w", "long_w"), list(keys))
+    f = with_window_sums(series, lengths, keys).join(best, list(keys))
     f = (f.withColumn("default", above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG))
           .withColumn("tuned", above("sums", lengths, F.col("short_w"), F.col("long_w"))))
     return f.withColumn("gated", rsi_gate(F.col("tuned"), F.col("rsi"))).drop("sums", "rn")
