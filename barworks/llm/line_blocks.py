@@ -1,9 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Without its markup a page is a list of lines, and its article shows as a stretch of lines with text.
-The lengths of neighbouring lines are summed in sliding windows; the article lies around the highest
-sum, from the point where the sums surge from nothing to the point where they dive back. Parts that
-their markup names as menus, adverts and the like leave blank lines, which makes those points clear.
+The lengths of neighbouring lines are summed in sliding windows, and the highest sum lies in the
+article. If that is marked as <article> or <main>, all text of such elements is kept, with what adjoins it
+up to the points where the sums are nothing; else all text is kept from the first surge of the sums to
+their last dive. Parts that their markup names as menus, adverts and the like are left out. Their blank
+lines make those points clear outside an article, and never end it.
 """
 
 from __future__ import annotations
@@ -51,9 +53,12 @@ def _blank_lines(name: str, attributes: str, in_article: bool) -> int:
     return 1 if name in INSERTS or named else 0
 
 
-def page_lines(page: str) -> tuple[list[str], list[int]]:
-    """The lines of a page and the length that each counts with: link text counts in articles only."""
-    lines, lengths, line = [], [], []
+def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
+    """The lines of a page, the length that each counts with, and whether it is marked as article.
+
+    Link text counts in articles only.
+    """
+    lines, lengths, marked, line = [], [], [], []
     length = at = articles = links = 0
     skipped, depth = "", 0  # the dropped element that is open, and how many of its name
 
@@ -69,6 +74,7 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         if text:
             lines.append(text)
             lengths.append(length)
+            marked.append(articles > 0)
         line.clear()
         length = 0
 
@@ -92,24 +98,27 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         elif step > 0 and (blank := _blank_lines(name, mark["attributes"], articles > 0)):
             lines += [""] * blank
             lengths += [0] * blank
+            marked += [False] * blank
             skipped, depth = name, 1
     add(page[at:])
     end_line()
-    return lines, lengths
+    return lines, lengths, marked
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its lines in order, joined by single spaces; empty if there is no text."""
-    lines, lengths = page_lines(page or "")
+    lines, lengths, marked = page_lines(page or "")
     if not lines:
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))  # sums[i] ends with line i
     if not sums.any():
         return " ".join(line for line in lines if line)
+    end = int(sums.argmax()) + 1
+    longest = max(range(max(0, end - WINDOW), min(end, len(lines))), key=lengths.__getitem__)
+    article = np.flatnonzero(marked if marked[longest] else lengths)
     still = np.flatnonzero(sums == 0)
-    peak = int(sums.argmax())
-    surge = int(still[still < peak].max(initial=-1)) + 1
-    dive = int(still[still > peak].min(initial=len(sums)))
+    surge = int(still[still < article[0]].max(initial=-1)) + 1
+    dive = int(still[still > article[-1]].min(initial=len(sums)))
     return " ".join(line for line in lines[surge:dive] if line)
 
 

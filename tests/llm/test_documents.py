@@ -98,6 +98,17 @@ def test_articles_are_cut_out_whole(article, text):
     assert line_blocks.main_text(PAGE % article) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div><p>Part one.</p><aside>Box</aside><p>Part two, longer.</p></div>", "Part one. Part two, longer."),
+    ("<article><p>One.</p><div class='ad'>Buy</div><div class='newsletter'>Join</div><form>Mail</form><p>Two, longer.</p></article>", "One. Two, longer."),
+    ("<p>One.</p><p><a>x</a></p><p><a>y</a></p><p><a>z</a></p><p>Two, longer.</p>", "One. x y z Two, longer."),
+    ("<article>One.</article><nav>Menu</nav><article>Two, longer.</article><nav>Menu</nav><p>Imprint</p>", "One. Two, longer."),
+    ("<article>Teaser</article><nav>Menu</nav><p>The text itself.</p><aside>Box</aside><p>Its end.</p>", "Teaser The text itself. Its end."),
+])
+def test_text_on_both_sides_of_dropped_parts_is_kept(page, text):
+    assert line_blocks.main_text(page) == text
+
+
 def test_pages_without_a_layout(spark):
     df = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "just text", "old"), (4, "<p>" + "a b " * 50_000, "old")], "page_id long, html string, text string")
     rows = {r.page_id: (r.text, r.n_chars) for r in line_blocks.extract_articles(df).collect()}
