@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,16 @@ FRAME = {"nav", "header", "footer", "aside", "menu"}
 # Parts that may stand in the middle of an article; each leaves one blank line.
 INSERTS = {"form", "dialog"}
 # Words in the class, id or role of an element that name such parts.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+NAMED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+            "footer login menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
+            "sponsored subscribe toolbar widget".split())
+# Words that make a name tell what an element has or lacks, such as no-sidebar or comments-open, not what it is.
+STATES_BEFORE = set("no not non without with has have hide show".split())
+STATES_AFTER = set("open closed enabled disabled visible hidden free layout".split())
+# Words that go with the ones above in ids. Ids are often made from headings: related-work is a chapter, related-posts is not.
+COMPANIONS = set("area articles banners bar block bottom box button buttons container content form header icons inner "
+                 "items left links list main message middle page panel popular posts primary right secondary "
+                 "section signup site slot stories text top unit widgets wrap wrapper".split())
 NAMEABLE = {"div", "section", "ul", "ol", "table", "details"}
 # Elements that do not break a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -42,15 +49,72 @@ ARTICLE = {"article", "main"}
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(UNSEEN) + r")\b.*?(?:</(?P=unseen)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_COMMENT = re.compile(r"\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?comment(?:-body)?(?![\w-])", re.I)  # a reader's comment as an article
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+def _is_named(attributes: str) -> bool:
+    """Whether the class, id or role of an element names it as a part that is not the article."""
+    for kind, *values in _NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = [word for word in re.split(r"[_-]+", name) if word]
+            at = [i for i, word in enumerate(words) if word in NAMED]
+            if not at or STATES_BEFORE.intersection(words[:at[-1]]) or STATES_AFTER.intersection(words[at[0]:]):
+                continue
+            if kind.lower() != "id" or all(w in NAMED or w in COMPANIONS or w.isdigit() for w in words):
+                return True
+    return False
 
 
 def _blank_lines(name: str, attributes: str, in_article: bool) -> int:
     """Blank lines that an element leaves if it is no part of the article; 0 if it may be."""
     if name in FRAME:
         return 0 if in_article and name == "header" else 1 if in_article else WINDOW
-    named = name in NAMEABLE and any(NAMED.search("".join(found)) for found in _NAMES.findall(attributes))
-    return 1 if name in INSERTS or named else 0
+    return 1 if name in INSERTS or name in NAMEABLE and _is_named(attributes) else 0
+
+
+class _Outline:
+    """Where the elements of a page end, and how much of its text and which articles they hold."""
+
+    def __init__(self, page: str, marks: list[re.Match]):
+        self.ends = [len(marks)] * len(marks)  # of each start tag, the mark that ends the element
+        self.text = []                         # characters before each mark, and in all
+        self.begun = [0]                       # articles with text that begin before each mark, and in all
+        opened, at, total = {}, 0, 0
+        for i, mark in enumerate(marks):
+            total += len(page[at:mark.start()].strip())
+            self.text.append(total)
+            at = mark.end()
+            name = (mark["name"] or "").lower()
+            if name and not mark["end"]:
+                opened.setdefault(name, []).append(i)
+            elif opened.get(name):
+                self.ends[opened[name].pop()] = i
+        self.text.append(total + len(page[at:].strip()))
+        change = [0] * (len(marks) + 1)
+        for i, mark in enumerate(marks):
+            article = (mark["name"] or "").lower() in ARTICLE and not mark["end"] and not _COMMENT.search(mark["attributes"])
+            article = article and self.held(i) > 0
+            self.begun.append(self.begun[-1] + article)
+            if article:
+                change[i] += 1
+                change[self.ends[i]] -= 1
+        self.around = list(accumulate(change))  # articles with text that are open at each mark
+
+    def held(self, i: int) -> int:
+        """Characters of text in the element that begins at mark i."""
+        return self.text[self.ends[i]] - self.text[i]
+
+    def is_needed(self, i: int, name: str) -> bool:
+        """Whether the element that begins at mark i holds an article, or most of the text of a page without other articles.
+
+        Readers' comments are no articles here, and navigation or asides only count if nothing else holds one.
+        """
+        inside = self.begun[self.ends[i]] - self.begun[i]
+        elsewhere = self.begun[-1] - self.around[i] - inside
+        if name in FRAME:
+            return inside > 0 and not elsewhere
+        return inside > 0 or not elsewhere and 2 * self.held(i) > self.text[-1]
 
 
 def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
@@ -60,11 +124,13 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
     """
     lines, lengths, marked, line = [], [], [], []
     length = at = articles = links = 0
-    skipped, depth = "", 0  # the dropped element that is open, and how many of its name
+    skipped = -1  # the mark that ends the dropped element
+    marks = list(_MARKUP.finditer(page))
+    outline = _Outline(page, marks)
 
     def add(text: str) -> None:
         nonlocal length
-        if text and not skipped:
+        if text:
             line.append(text)
             length += 0 if links and not articles else len(text)
 
@@ -78,29 +144,29 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
         line.clear()
         length = 0
 
-    for mark in _MARKUP.finditer(page):
-        add(page[at:mark.start()])
+    for i, mark in enumerate(marks):
+        if i > skipped:
+            add(page[at:mark.start()])
         at = mark.end()
+        if i <= skipped:
+            continue
         name = (mark["name"] or "").lower()
         if not name:
             continue
         step = -1 if mark["end"] else 1
-        if skipped:
-            depth += step * (name == skipped)
-            skipped = skipped if depth else ""
-            continue
         if name == "a":
             links = max(0, links + step)
         if name not in INLINE:
             end_line()
         if name in ARTICLE:
             articles = max(0, articles + step)
-        elif step > 0 and (blank := _blank_lines(name, mark["attributes"], articles > 0)):
+        elif step > 0 and (blank := _blank_lines(name, mark["attributes"], articles > 0)) and not outline.is_needed(i, name):
             lines += [""] * blank
             lengths += [0] * blank
             marked += [False] * blank
-            skipped, depth = name, 1
-    add(page[at:])
+            skipped = outline.ends[i]
+    if skipped < len(marks):
+        add(page[at:])
     end_line()
     return lines, lengths, marked
 

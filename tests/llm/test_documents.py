@@ -109,6 +109,23 @@ def test_text_on_both_sides_of_dropped_parts_is_kept(page, text):
     assert line_blocks.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout no-sidebar'><article>The text.</article></div>", "The text."),
+    ("<div class='content with-sidebar'><p>The text.</p></div><p>And more text than before.</p>", "The text. And more text than before."),
+    ("<div class='post has-comments'><p>The text.</p></div><p>And more text than before.</p>", "The text. And more text than before."),
+    ("<article><p>A text of some length.</p><section id='related-work'>Others.</section></article>", "A text of some length. Others."),
+    ("<article><p>A text of some length.</p><section id='related-posts'>Others.</section></article>", "A text of some length."),
+    ("<div class='sidebar-wrap'><article>The text.</article><div class='sidebar'>Box</div></div><p>Much longer text that stands outside.</p>",
+     "The text. Much longer text that stands outside."),
+    ("<form><div class='widget'><p>All text of the page.</p></div></form><p>End.</p>", "All text of the page. End."),
+    ("<article>Text.</article><div class='cookie-notice'>A notice that is longer than the text.</div>", "Text."),
+    ("<main><p>The text.</p><div id='comments'><article class='comment-body'>A comment longer than the text.</article></div></main>"
+     "<aside><article>Teaser</article></aside>", "The text."),
+])
+def test_only_boilerplate_is_dropped_by_name(page, text):
+    assert line_blocks.main_text(page) == text
+
+
 def test_pages_without_a_layout(spark):
     df = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "just text", "old"), (4, "<p>" + "a b " * 50_000, "old")], "page_id long, html string, text string")
     rows = {r.page_id: (r.text, r.n_chars) for r in line_blocks.extract_articles(df).collect()}
