@@ -8,13 +8,14 @@ against the tool's schema, and every linked call becomes one line of canonical J
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.llm.numbering import running_total, sorted_places
+from barworks.llm.numbering import PLACE, running_total, sorted_places, with_place
 from barworks.session import write_table
 
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
@@ -127,8 +128,8 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict], run
     """One row per call with its result, and one per result without a call.
 
     ``calls`` has conv_id, call_id, turn, name and arguments (JSON); ``results`` has conv_id,
-    call_id, turn and content. Rows without an identifier are left out, since nothing can name them.
-    When an identifier repeats in a conversation, its first call takes its first result, and so on.
+    call_id, turn and content. Rows without a conv_id or call_id are kept but linked with nothing, since
+    nothing can name them. When an identifier repeats in a conversation, its first call takes its first result, and so on.
 
     Columns: conv_id, call_id, ``step`` (see ``call_steps``), ``call_turn``, ``result_turn``,
     ``status`` (linked, no_result or no_call), ``errors`` of the arguments, and ``line``, the call and
@@ -141,11 +142,21 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict], run
         placed = sorted_places(df.where(named), [F.col(c) for c in (*keys, "turn")], f"{run_dir}/{name}")
         return running_total(placed, "nth", keys).drop("__place")
 
-    checked = numbered(check_calls(calls.select(*keys, "turn", "name", "arguments"), tools), "calls")
-    answers = numbered(results.select(*keys, "turn", "content"), "results")
-    linked = (checked.withColumnRenamed("turn", "call_turn")
-              .join(answers.withColumnRenamed("turn", "result_turn"), [*keys, "nth"], "full")
-              .join(call_steps(checked, run_dir), keys, "left"))
+    calls, results = calls.select(*keys, "turn", "name", "arguments"), results.select(*keys, "turn", "content")
+    checked = numbered(check_calls(calls.where(named), tools), "calls")
+    answers = numbered(results, "results").withColumnRenamed("turn", "result_turn")
+    # Nameless calls may use others, so they take part in the ordering under names that no call can use.
+    nameless = with_place(check_calls(calls.where(~named), tools), f"{run_dir}/nameless").withColumn(
+        "node", F.concat(F.lit(f"{uuid.uuid4().hex}-"), PLACE)).drop(PLACE)
+    checked = checked.withColumn("node", F.col("call_id").cast("string"))
+    nodes = checked.unionByName(nameless, allowMissingColumns=True).select("conv_id", F.col("node").alias("call_id"), "uses")
+    steps = call_steps(nodes, run_dir).withColumnRenamed("call_id", "node")
+    linked = (checked.withColumnRenamed("turn", "call_turn").join(answers, [*keys, "nth"], "full")
+              .withColumn("node", F.coalesce("node", F.col("call_id").cast("string")))
+              .unionByName(nameless.withColumnRenamed("turn", "call_turn"), allowMissingColumns=True)
+              .join(steps.where("conv_id is not null"), ["conv_id", "node"], "left")
+              .withColumn("step", F.when(F.col("conv_id").isNull(), 0).otherwise(F.col("step")))
+              .unionByName(results.where(~named).withColumnRenamed("turn", "result_turn"), allowMissingColumns=True))
     status = (F.when(F.col("errors").isNull(), "no_call").when(F.col("result_turn").isNull() & F.col("content").isNull(), "no_result")
               .otherwise("linked"))
     rows = linked.select(*keys, "step", "call_turn", "result_turn", status.alias("status"), "errors", "name", "arguments", "content")

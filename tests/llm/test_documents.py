@@ -133,19 +133,23 @@ def test_pages_without_a_layout(spark):
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark, tmp_path):
-    # A made-up chat log: b uses a, c and d use each other, e repeats, f has no result.
+    # A made-up chat log: b uses a, c and d use each other, e repeats, f has no result,
+    # and three calls and two results lack an identifier.
     tools = {"get": {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer", "minimum": 0}}}}
     calls = [(1, "b", 1, "get", '{"n": {"$result": "a"}}'), (1, "a", 3, "get", '{"z": 1, "n": 2}'), (1, "c", 4, "get", '{"n": {"$result": "d"}}'),
-             (1, "d", 5, "get", '{"n": {"$result": "c"}}'), (1, "e", 6, "get", '{"n": -1}'), (1, "e", 7, "get", "{"), (2, "f", 1, "put", "{}"), (None, "g", 1, "get", "{}")]
-    results = [(1, "a", 4, "two"), (1, "e", 8, "x"), (1, "e", 9, "y"), (2, "h", 2, None), (1, None, 1, "lost")]
+             (1, "d", 5, "get", '{"n": {"$result": "c"}}'), (1, "e", 6, "get", '{"n": -1}'), (1, "e", 7, "get", "{"), (2, "f", 1, "put", "{}"), (None, "g", 1, "get", "{}"),
+             (1, None, 10, "get", '{"n": {"$result": "b"}}'), (1, None, 11, "get", '{"n": {"$result": "c"}}')]
+    results = [(1, "a", 4, "two"), (1, "e", 8, "x"), (1, "e", 9, "y"), (2, "h", 2, None), (1, None, 1, "lost"), (None, "g", 2, "lost")]
     linked = tool_calls.link_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), tools, str(tmp_path)).collect()
     found = {(r.call_id, r.call_turn): (r.step, r.result_turn, r.status, r.errors) for r in linked}
-    assert found == {
+    assert len(linked) == len(found) and found == {
         ("a", 3): (0, 4, "linked", []), ("b", 1): (1, None, "no_result", []), ("c", 4): (None, None, "no_result", []), ("d", 5): (None, None, "no_result", []),
         ("e", 6): (0, 8, "linked", ["$.n is below 0"]), ("e", 7): (0, 9, "linked", ["$ is not JSON"]),
-        ("f", 1): (0, None, "no_result", ["the tool is not known"]), ("h", None): (None, 2, "no_call", None)}
+        ("f", 1): (0, None, "no_result", ["the tool is not known"]), ("h", None): (None, 2, "no_call", None),
+        ("g", 1): (0, None, "no_result", ["$.n is missing"]), (None, 10): (2, None, "no_result", []), (None, 11): (None, None, "no_result", []),
+        (None, None): (None, 1, "no_call", None), ("g", None): (None, 2, "no_call", None)}
     line = next(r.line for r in linked if r.call_id == "a")
     assert line == '{"arguments":{"n":2,"z":1},"id":"a","name":"get","result":"two"}' == tool_calls.canonical(json.loads(line))
 
