@@ -95,8 +95,8 @@ def bucket_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
 
 
-def log_weights(df: DataFrame, id_col: str, text_col: str, ratio: np.ndarray) -> DataFrame:
-    """(id, log_weight): the sum of the log ratios of a text's n-grams; 0 for a text without any."""
+def log_weights(df: DataFrame, id_col: str, text_col: str, ratio: np.ndarray, also: tuple[str, ...] = ()) -> DataFrame:
+    """(id, ``also``, log_weight): the sum of the log ratios of a text's n-grams; 0 for a text without any."""
     ratio = ratio.astype(np.float32)
 
     def word_weights(words: list[str]) -> Runs:
@@ -110,15 +110,15 @@ def log_weights(df: DataFrame, id_col: str, text_col: str, ratio: np.ndarray) ->
             weights = np.zeros(len(batch))
             for row, found in table.of_texts(_texts(batch), _words, _SPACE):
                 weights[row] += found.sum()
-            yield pa.record_batch({"id": batch["id"], "log_weight": weights})
+            yield pa.record_batch({"id": batch["id"], **{name: batch[name] for name in also}, "log_weight": weights})
 
-    columns = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return columns.mapInArrow(run, f"id {columns.schema['id'].dataType.simpleString()}, log_weight double")
+    columns = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *also)
+    return columns.mapInArrow(run, columns.drop("text").withColumn("log_weight", F.lit(0.0)).schema)
 
 
 def resample(df: DataFrame, labels: DataFrame, is_good: Column, run_dir: str, id_col: str = "doc_id",
-             text_col: str = "text", share: float | None = None, seed: int = 7) -> DataFrame:
-    """One row per row of ``df``: its id, ``log_weight``, and whether the draw ``kept`` it.
+             text_col: str = "text", share: float | None = None, seed: int = 7, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``df``: its id, its columns ``also``, ``log_weight``, and whether the draw ``kept`` it.
 
     ``labels`` holds the ids of judged documents; ``is_good`` is a condition on its columns, and a
     null counts as not good. The raw model counts every document, the target model up to
@@ -139,8 +139,8 @@ def resample(df: DataFrame, labels: DataFrame, is_good: Column, run_dir: str, id
 
     uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + F.lit(0.5)) / 2.0**53
     # Sorting reads its input twice, to find the ranges first: written weights are summed once.
-    weighed = write_table(log_weights(df, id_col, text_col, ratio), f"{run_dir}/weights")
+    weighed = write_table(log_weights(df, id_col, text_col, ratio, also), f"{run_dir}/weights")
     drawn = weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
     ranked = running_total(sorted_places(drawn, [F.desc("key")], f"{run_dir}/drawn"), "rank")
     keep = round(share * ranked.count())
-    return ranked.select(F.col("id").alias(id_col), "log_weight", (F.col("rank") < keep).alias("kept"))
+    return ranked.select(F.col("id").alias(id_col), *also, "log_weight", (F.col("rank") < keep).alias("kept"))

@@ -52,8 +52,8 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(pairs, covered)).otherwise(0)
 
 
-def text_counts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and COUNTS of every row; a null text has no words.
+def text_counts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """The id, the columns ``also`` and COUNTS of every row; a null text has no words.
 
     Words are runs without ASCII white space and ``word_chars`` their characters. ``n_symbols``
     counts #*$%&|<>, ``n_dup_lines`` the lines with a word that equal an earlier line, and
@@ -65,14 +65,14 @@ def text_counts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     windows = F.when(F.size("words") >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW),
         lambda i: F.xxhash64(*[F.get("words", i + step) for step in range(WINDOW)])))
-    split = df.select(F.col(id_col), words.alias("words"), lines.alias("lines"),
+    split = df.select(F.col(id_col), *also, words.alias("words"), lines.alias("lines"),
                       F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
                       F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"))
-    counted = split.select(id_col, "n_symbols", "n_capitals", F.size("words").alias("n_words"),
+    counted = split.select(id_col, *also, "n_symbols", "n_capitals", F.size("words").alias("n_words"),
                            F.length(F.array_join("words", "")).alias("word_chars"), F.size("lines").alias("n_lines"),
                            (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), windows.alias("windows"))
     repeated = F.coalesce(_repeated_words(F.col("windows")), F.lit(0)).alias("n_repeat_words")
-    return counted.withColumn("n_repeat_words", repeated).select(id_col, *[F.col(c).cast("long") for c in COUNTS])
+    return counted.withColumn("n_repeat_words", repeated).select(id_col, *also, *[F.col(c).cast("long") for c in COUNTS])
 
 
 def share(name: str) -> Column:
@@ -149,8 +149,8 @@ def rejected_by(rules: list[Rule]) -> Column:
 
 
 def judge(df: DataFrame, labels: DataFrame, is_bad: Column, run_dir: str, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
-    """One row per row of ``df``: the id, COUNTS, ``base_failed``, ``rule`` and ``kept``.
+          text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``df``: the id, the columns ``also``, COUNTS, ``base_failed``, ``rule`` and ``kept``.
 
     A text fails at once with fewer than 10 words or with more than a fifth of them in repeated
     windows. The others are judged by a decision list learned from up to MAX_EXAMPLES labelled
@@ -159,7 +159,7 @@ def judge(df: DataFrame, labels: DataFrame, is_bad: Column, run_dir: str, id_col
     labels nothing more is rejected.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = write_table(text_counts(df, id_col, text_col).withColumn("base_failed", failed), f"{run_dir}/counts")
+    rows = write_table(text_counts(df, id_col, text_col, also).withColumn("base_failed", failed), f"{run_dir}/counts")
     judged = labels.select(id_col, is_bad.alias("bad")).where("bad is not null")
     examples = (rows.where("not base_failed").join(judged, id_col)
                 .select("bad", *[share(name).alias(name) for name in SHARES], F.xxhash64(id_col, F.lit(7)).alias("draw"))

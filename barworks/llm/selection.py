@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+TEXT_HASH = "text_hash"  # tells texts apart that share an id
 
-def drop_rejected(df: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``df`` without the documents that ``verdicts`` (id, kept) rejects.
 
-    All rows of a rejected id go. Rows without an id stay, since no verdict can name them.
+def with_text_hash(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """``df`` with a hash of each text, for verdicts to carry along."""
+    return df.withColumn(TEXT_HASH, F.xxhash64(text_col))
+
+
+def drop_rejected(df: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``df`` without the documents that ``verdicts`` (id, text_hash, kept) rejects.
+
+    A rejected text goes with all its repeats under the same id; other texts under that id stay. Rows without an id stay, since no verdict can name them.
     """
-    rejected = verdicts.where("not kept").select(id_col).distinct()
-    return df.join(rejected, id_col, "left_anti").select(df.columns)
+    rejected = verdicts.where("not kept").select(id_col, TEXT_HASH).distinct()
+    return with_text_hash(df, text_col).join(rejected, [id_col, TEXT_HASH], "left_anti").select(df.columns)

@@ -213,11 +213,13 @@ def keep_first(df: DataFrame, id_col: str, text_col: str, run_dir: str,
                shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """``df`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat an id are reduced to one per text. Rows without an id are all kept, since no
-    group can name them.
+    Rows are told apart by id and text, so an id that repeats with another text decides nothing for that
+    text. Rows without an id are all kept, since no group can name them.
     """
-    groups = write_table(near_duplicates(df, id_col, text_col, run_dir, shingle_words, radius), f"{run_dir}/groups")
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    repeated = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count().where("count > 1").select(id_col)
-    once = df.join(dropped.union(repeated), id_col, "left_anti")
-    return once.union(df.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])).select(df.columns)
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    keyed = df.withColumn("__key", key)
+    groups = write_table(near_duplicates(keyed, "__key", text_col, run_dir, shingle_words, radius), f"{run_dir}/groups")
+    dropped = groups.where("__key != component_id").select("__key")
+    repeated = groups.where("__key = component_id").groupBy("__key").count().where("count > 1").select("__key")
+    once = keyed.join(dropped.union(repeated), "__key", "left_anti").select(df.columns)
+    return once.union(keyed.join(repeated, "__key", "left_semi").select(df.columns).dropDuplicates([id_col, text_col]))

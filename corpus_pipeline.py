@@ -16,20 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.llm import packing, resampling, rules, simhash
-from barworks.llm.selection import drop_rejected
+from barworks.llm.selection import TEXT_HASH, drop_rejected, with_text_hash
 from barworks.session import new_run_dir, write_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or a rule learned from the labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return drop_rejected(docs, rules.judge(docs, labels, F.expr("quality = 0"), new_run_dir(spark, "rules")))
+    judged = rules.judge(with_text_hash(docs), labels, F.expr("quality = 0"), new_run_dir(spark, "rules"), also=(TEXT_HASH,))
+    return drop_rejected(docs, judged)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a draw in proportion to their likeness to good text leaves out."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    drawn = resampling.resample(docs, labels, F.expr("quality = 1 and toxic = 0"), new_run_dir(spark, "resampling"))
+    drawn = resampling.resample(with_text_hash(docs), labels, F.expr("quality = 1 and toxic = 0"),
+                                new_run_dir(spark, "resampling"), also=(TEXT_HASH,))
     return drop_rejected(docs, drawn)
 
 

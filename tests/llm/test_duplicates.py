@@ -3,8 +3,9 @@ from random import Random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from barworks.llm import cover_tree, simhash
+from barworks.llm import cover_tree, selection, simhash
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -72,6 +73,20 @@ def test_repeated_and_missing_ids(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.component_id) for r in kept) == [(0, "c"), (0, "d"), (1, "a")]
 
 
+def test_an_id_with_two_texts_costs_no_group_its_document(spark, tmp_path):
+    first, second = "one text that stands in two rows of the table", "quite other words that only share their id with something"
+    df = spark.createDataFrame([(1, second), (2, second), (2, first), (3, first)], "doc_id long, text string")
+    kept = simhash.keep_first(df, "doc_id", "text", str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept) == [(1, second), (2, first)]
+
+
+def test_rejecting_a_text_spares_others_with_its_id(spark):
+    df = spark.createDataFrame([(1, "good"), (1, "bad"), (1, "bad"), (None, "bad"), (2, None)], "doc_id long, text string")
+    verdicts = selection.with_text_hash(df).withColumn("kept", F.expr("coalesce(text, '') = 'good'"))
+    kept = selection.drop_rejected(df, verdicts).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "bad"), (1, "good")]
+
+
 def test_embedding_groups_equal_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cover_tree, "PART_ROWS", 40)
     chance = np.random.default_rng(4)
