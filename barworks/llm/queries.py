@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import byte_bpe, cover_tree, line_blocks, orc_tokens, packing, resampling, rules, sharding, simhash
+from barworks.llm import (
+    byte_bpe, cover_tree, line_blocks, notices, orc_tokens, packing, ranked_search, resampling, rules, sharding, simhash, whitening,
+)
 from barworks.session import new_run_dir
 
 SHARDS = 24
@@ -76,3 +78,18 @@ def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return line_blocks.extract_articles(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), new_run_dir(spark, "whitening"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), new_run_dir(spark, "search"))
+
+
+def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document, misspelt ones included."""
+    return notices.find_notices(_table(spark, data_dir, "documents"))
