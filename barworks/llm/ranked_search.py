@@ -30,7 +30,7 @@ from barworks.llm.words import spaced, utf8
 from barworks.session import write_table
 
 BLOCK_TERMS = 1 << 19     # (question, term) pairs answered together; a longer question is a block of its own
-PART_POSTINGS = 1 << 20   # a stratum with more is searched in several parts
+PART_POSTINGS = 1 << 16   # a stratum with more is searched in several parts
 SECTION_POSTINGS = 1 << 23  # what a task holds at a time
 NO_ID = np.iinfo(np.int64).min  # stands for a null id, which sorts first
 
