@@ -1,11 +1,10 @@
 """Main text of web pages by line-block distribution.
 
-Without its markup a page is a list of lines, and its article shows as a stretch of lines with text.
-The lengths of neighbouring lines are summed in sliding windows, and the highest sum lies in the
-article. If that is marked as <article> or <main>, all text of such elements is kept, with what adjoins it
-up to the points where the sums are nothing; else all text is kept from the first surge of the sums to
-their last dive. Parts that their markup names as menus, adverts and the like are left out. Their blank
-lines make those points clear outside an article, and never end it.
+Without its markup a page is a list of lines, and its text shows as a stretch of long lines between short ones.
+Containers part the lines into stretches. Within each, the lengths of neighbouring lines are summed in sliding windows;
+a stretch surges if a sum reaches SURGE. The text begins with the first stretch that surges and ends after the last;
+all between them is kept. If <article> or <main> hold most of a page's text, they mark the text instead. Parts
+that their markup names as menus, adverts and the like are left out beforehand.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines whose lengths are summed
+SURGE = 60  # characters in a window that tell text from the short lines around it
 
 # Elements that are dropped with all they hold.
-UNSEEN = ("script", "style", "head", "noscript", "template", "textarea", "select", "button", "iframe", "object", "svg", "title")
-# Parts of a page around its article; each leaves a gap as wide as a window.
+UNSEEN = ("script", "style", "noscript", "template", "textarea", "select", "button", "iframe", "object", "svg", "title")
+CODE = {"script", "style"}  # without an end tag, these go on to the next tag; of the others only the tag is dropped
+# Parts of a page around its article, which may hold it nevertheless, and parts that may stand in its middle.
 FRAME = {"nav", "header", "footer", "aside", "menu"}
-# Parts that may stand in the middle of an article; each leaves one blank line.
 INSERTS = {"form", "dialog"}
 # Words in the class, id or role of an element that name such parts.
-NAMED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+NAMED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus "
             "footer login menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
             "sponsored subscribe toolbar widget".split())
 # Words that make a name tell what an element has or lacks, such as no-sidebar or comments-open, not what it is.
@@ -44,11 +45,14 @@ NAMEABLE = {"div", "section", "ul", "ol", "table", "details"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
+# Elements that break a line within a stretch of text; all others are containers, which end the stretch.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+FLOW = HEADINGS | {"p", "br", "hr", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "figure", "figcaption"}
 ARTICLE = {"article", "main"}
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<unseen>" + "|".join(UNSEEN) + r")\b.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.I)
+_NAME = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in UNSEEN}
 _COMMENT = re.compile(r"\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?comment(?:-body)?(?![\w-])", re.I)  # a reader's comment as an article
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -66,34 +70,82 @@ def _is_named(attributes: str) -> bool:
     return False
 
 
-def _blank_lines(name: str, attributes: str, in_article: bool) -> int:
-    """Blank lines that an element leaves if it is no part of the article; 0 if it may be."""
+def _may_be_dropped(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name or attributes tell that it is no part of the article."""
     if name in FRAME:
-        return 0 if in_article and name == "header" else 1 if in_article else WINDOW
-    return 1 if name in INSERTS or name in NAMEABLE and _is_named(attributes) else 0
+        return not (in_article and name == "header")
+    return name in INSERTS or name in NAMEABLE and _is_named(attributes)
+
+
+class Mark(NamedTuple):
+    """Markup between two places of a page; a comment or dropped element has no name."""
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def page_marks(page: str) -> list[Mark]:
+    """All markup of a page in order, in one pass that never goes back.
+
+    Where a quote within a tag has no end, the tag ends at the next ">". A "<" that no ">" follows is text.
+    """
+    marks, at, endless = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(page)
+            marks.append(Mark(start, at))
+            continue
+        tag = _TAG.match(page, start)
+        if tag:
+            (slash, name, attributes), at = tag.groups(), tag.end()
+        else:
+            named = _NAME.match(page, start)
+            if not named and page[start + 1:start + 2] not in ("!", "?"):
+                at = start + 1
+                continue
+            at = page.find(">", start) + 1
+            if not at:
+                break
+            slash, name, attributes = (*named.groups(), "") if named else ("", "", "")
+        name = name.lower()
+        if name in _ENDS and not slash:
+            if not (name == "svg" and attributes.endswith("/")):
+                end = None if name in endless else _ENDS[name].search(page, at)
+                if end:
+                    at = end.end()
+                else:
+                    endless.add(name)
+                    if name in CODE:
+                        following = _NAME.search(page, at)
+                        at = following.start() if following else len(page)
+            name = ""
+        marks.append(Mark(start, at, name, bool(slash), attributes))
+    return marks
 
 
 class _Outline:
     """Where the elements of a page end, and how much of its text and which articles they hold."""
 
-    def __init__(self, page: str, marks: list[re.Match]):
+    def __init__(self, page: str, marks: list[Mark]):
         self.ends = [len(marks)] * len(marks)  # of each start tag, the mark that ends the element
         self.text = []                         # characters before each mark, and in all
         self.begun = [0]                       # articles with text that begin before each mark, and in all
         opened, at, total = {}, 0, 0
         for i, mark in enumerate(marks):
-            total += len(page[at:mark.start()].strip())
+            total += len(page[at:mark.start].strip())
             self.text.append(total)
-            at = mark.end()
-            name = (mark["name"] or "").lower()
-            if name and not mark["end"]:
-                opened.setdefault(name, []).append(i)
-            elif opened.get(name):
-                self.ends[opened[name].pop()] = i
+            at = mark.end
+            if mark.name and not mark.closes:
+                opened.setdefault(mark.name, []).append(i)
+            elif opened.get(mark.name):
+                self.ends[opened[mark.name].pop()] = i
         self.text.append(total + len(page[at:].strip()))
         change = [0] * (len(marks) + 1)
         for i, mark in enumerate(marks):
-            article = (mark["name"] or "").lower() in ARTICLE and not mark["end"] and not _COMMENT.search(mark["attributes"])
+            article = mark.name in ARTICLE and not mark.closes and not _COMMENT.search(mark.attributes)
             article = article and self.held(i) > 0
             self.begun.append(self.begun[-1] + article)
             if article:
@@ -117,15 +169,22 @@ class _Outline:
         return inside > 0 or not elsewhere and 2 * self.held(i) > self.text[-1]
 
 
-def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """The lines of a page, the length that each counts with, and whether it is marked as article.
+class Line(NamedTuple):
+    """A line of a page: its text, the length it counts with, its stretch, and whether it is marked as article or a heading."""
+    text: str
+    length: int
+    stretch: int
+    marked: bool
+    heading: bool
 
-    Link text counts in articles only.
-    """
-    lines, lengths, marked, line = [], [], [], []
-    length = at = articles = links = 0
+
+def page_lines(page: str) -> list[Line]:
+    """The lines of a page that may be its text. Link text counts in articles only."""
+    lines, line = [], []
+    length = at = articles = links = stretch = 0
+    heading = False
     skipped = -1  # the mark that ends the dropped element
-    marks = list(_MARKUP.finditer(page))
+    marks = page_marks(page)
     outline = _Outline(page, marks)
 
     def add(text: str) -> None:
@@ -138,54 +197,62 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool]]:
         nonlocal length
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            lines.append(text)
-            lengths.append(length)
-            marked.append(articles > 0)
+            lines.append(Line(text, length, stretch, articles > 0, heading))
         line.clear()
         length = 0
 
     for i, mark in enumerate(marks):
         if i > skipped:
-            add(page[at:mark.start()])
-        at = mark.end()
-        if i <= skipped:
+            add(page[at:mark.start])
+        at = mark.end
+        if i <= skipped or not mark.name:
             continue
-        name = (mark["name"] or "").lower()
-        if not name:
-            continue
-        step = -1 if mark["end"] else 1
-        if name == "a":
+        step = -1 if mark.closes else 1
+        if mark.name == "a":
             links = max(0, links + step)
-        if name not in INLINE:
+        if mark.name not in INLINE:
             end_line()
-        if name in ARTICLE:
+            heading = mark.name in HEADINGS and not mark.closes
+            stretch += mark.name not in FLOW
+        if mark.name in ARTICLE:
             articles = max(0, articles + step)
-        elif step > 0 and (blank := _blank_lines(name, mark["attributes"], articles > 0)) and not outline.is_needed(i, name):
-            lines += [""] * blank
-            lengths += [0] * blank
-            marked += [False] * blank
+        elif step > 0 and _may_be_dropped(mark.name, mark.attributes, articles > 0) and not outline.is_needed(i, mark.name):
             skipped = outline.ends[i]
     if skipped < len(marks):
         add(page[at:])
     end_line()
-    return lines, lengths, marked
+    return lines
+
+
+def text_span(lines: list[Line]) -> tuple[int, int]:
+    """The first line of the text, and the one after its last.
+
+    Headings right before the first surge belong to it. If nothing surges, there is too little text to tell, and all lines are kept.
+    """
+    _, lengths, stretches, marked, _ = (np.array(column) for column in zip(*lines))
+    if 2 * lengths[marked].sum() >= max(1, lengths.sum()):
+        text = np.flatnonzero(marked)
+        return text[0], text[-1] + 1
+    number = np.arange(len(lines))
+    begins = np.maximum.accumulate(np.where(np.diff(stretches, prepend=-1) != 0, number, 0))
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    sums = total[1:] - total[np.maximum(number - WINDOW + 1, begins)]
+    text = np.flatnonzero(np.isin(stretches, stretches[sums >= SURGE]))
+    if not len(text):
+        return 0, len(lines)
+    surge = text[0]
+    while surge and lines[surge - 1].heading:
+        surge -= 1
+    return surge, text[-1] + 1
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its lines in order, joined by single spaces; empty if there is no text."""
-    lines, lengths, marked = page_lines(page or "")
+    lines = page_lines(page or "")
     if not lines:
         return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))  # sums[i] ends with line i
-    if not sums.any():
-        return " ".join(line for line in lines if line)
-    end = int(sums.argmax()) + 1
-    longest = max(range(max(0, end - WINDOW), min(end, len(lines))), key=lengths.__getitem__)
-    article = np.flatnonzero(marked if marked[longest] else lengths)
-    still = np.flatnonzero(sums == 0)
-    surge = int(still[still < article[0]].max(initial=-1)) + 1
-    dive = int(still[still > article[-1]].min(initial=len(sums)))
-    return " ".join(line for line in lines[surge:dive] if line)
+    surge, dive = text_span(lines)
+    return " ".join(line.text for line in lines[surge:dive])
 
 
 def extract_articles(df: DataFrame, html_col: str = "html") -> DataFrame:

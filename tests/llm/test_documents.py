@@ -1,4 +1,5 @@
 import json
+import time
 from collections import Counter
 from random import Random
 
@@ -126,6 +127,39 @@ def test_only_boilerplate_is_dropped_by_name(page, text):
     assert line_blocks.main_text(page) == text
 
 
+LONG = "A paragraph of the text that is long enough to be told from the short lines of a page around it."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>No</title><meta charset=utf-8><body><p>{LONG}</p>", LONG),
+    ("<p>One.</p><svg class='i'/><p>Two <svg><text>no</text></svg>three.</p>", "One. Two three."),
+    ("<p>One.</p><iframe src='x'><p>Two.</p><object><p>Three.</p>", "One. Two. Three."),
+    ("<p>One.</p><script>var a = 1;<p>Two.</p>", "One. Two."),
+    ("<article><p>The text of the page.</p></article><p>Imprint</p><p>Copyright</p>", "The text of the page."),
+    (f"<p>{LONG}</p><ol class='commentlist'><li>{LONG}</li></ol>", LONG),
+    ("<p>a <b and c", "a <b and c"),
+    ("<p title=\"x>One.</p><p title='y>Two.</p>", "One. Two."),
+])
+def test_text_survives_broken_markup(page, text):
+    assert line_blocks.main_text(page) == text
+
+
+def test_line_blocks_find_the_text_of_pages_without_article_marks(monkeypatch):
+    page = ("<div class='top'><h1>Site</h1><p>News every day</p><a href='/'>Home</a></div><div><h1>Title</h1></div>"
+            f"<div class='a'><p>{LONG}</p><p>Short.</p></div><div>Between</div><div><p>Then</p><p>{LONG}</p><p>The end.</p></div><div class='bottom'>Copyright</div>")
+    text = f"Title {LONG} Short. Between Then {LONG} The end."
+    assert line_blocks.main_text(page) == text
+    monkeypatch.setattr(line_blocks, "SURGE", 0)
+    assert line_blocks.main_text(page) == f"Site News every day Home {text} Copyright"
+
+
+@pytest.mark.parametrize("part", ["<b ", "<b '", "<b \"' ", "<iframe>", "<!-", "<b <i>", "</", "<svg/><object>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.perf_counter()
+    line_blocks.main_text(f"<p>{LONG}</p>" + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 20
+
+
 def test_pages_without_a_layout(spark):
     df = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "just text", "old"), (4, "<p>" + "a b " * 50_000, "old")], "page_id long, html string, text string")
     rows = {r.page_id: (r.text, r.n_chars) for r in line_blocks.extract_articles(df).collect()}
