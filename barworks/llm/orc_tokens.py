@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,8 @@ from barworks.llm.pieces import PieceTable, Runs, runs
 
 ROW_INDEX_STRIDE = 2000
 STRIPE_BYTES = 32 << 20
+KNOWN_BYTES = 64 << 20   # words that a worker remembers with their ids, and as much again for the pieces of words
+PORTION_BYTES = 4 << 20  # text encoded and handed on at a time; a longer document is a portion of its own
 
 # A word that the tokenizer takes apart into its letters and the punctuation after them.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -48,8 +51,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.characters = _byte_characters()
-        self.pieces = PieceTable(self._encode_pieces)
-        self.words = PieceTable(self._encode_words)
+        self.pieces = PieceTable(self._encode_pieces, max_bytes=KNOWN_BYTES)
+        self.words = PieceTable(self._encode_words, max_bytes=KNOWN_BYTES)
 
     def _encode_pieces(self, pieces: list[str]) -> Runs:
         model, lists = self.tokenizer.model, []
@@ -58,7 +61,7 @@ class WordEncoder:
             if piece[0] == " ":
                 lists.append(next(other).ids)
             else:
-                written = piece.encode().decode("latin-1").translate(self.characters)
+                written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
                 lists.append([token.id for token in model.tokenize(written)])
         return runs(lists)
 
@@ -76,6 +79,16 @@ class WordEncoder:
         return self.words.of_texts(texts, lambda part, first: part.replace("\n", " ").split(" "), _BREAK)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, PORTION_BYTES of text at a time."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+        portion = np.cumsum(lengths, dtype=np.int64) // PORTION_BYTES
+        cuts = np.flatnonzero(np.diff(portion)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 @cache
 def load_encoder(path: str) -> WordEncoder:
     """The vocabulary in ``path``, once per worker."""
@@ -91,7 +104,7 @@ def write_tokens(df: DataFrame, tokenizer_path: str, path: str, id_col: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer_path)
         end = np.array([end_id], np.int32)
-        for batch in batches:
+        for batch in _portions(batches):
             sizes, found = np.ones(len(batch), np.int64), [[] for _ in range(len(batch))]
             for row, ids in encoder.encode([text.as_py() or "" for text in batch["text"]]):
                 found[row].append(ids)
@@ -110,9 +123,13 @@ def write_tokens(df: DataFrame, tokenizer_path: str, path: str, id_col: str = "d
      .option("orc.stripe.size", STRIPE_BYTES).option("compression", "lz4").orc(path))
 
 
-def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", only: list | None = None) -> DataFrame:
-    """(id, ids) of the documents in ``path``; with ``only``, row indexes and Bloom filters skip other ids."""
-    table = spark.read.schema(f"{id_col} bigint, {PLACE} bigint, ids array<int>").orc(path)
+def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id", only: list | None = None,
+                id_type: str = "bigint") -> DataFrame:
+    """(id, ids) of the documents in ``path``; with ``only``, row indexes and Bloom filters skip other ids.
+
+    ``id_type`` is the SQL type that the ids had when they were written.
+    """
+    table = spark.read.schema(f"{id_col} {id_type}, {PLACE} bigint, ids array<int>").orc(path)
     return table if only is None else table.where(F.col(id_col).isin(only))
 
 
@@ -131,7 +148,8 @@ def token_spans(tokens: DataFrame, run_dir: str, id_col: str = "doc_id") -> Data
                                    "ids_crc32": pa.array(sums, pa.int64())})
 
     rows = tokens.select(F.col(id_col).alias("id"), F.col(PLACE).alias("row"), "ids")
-    sums = rows.mapInArrow(run, "id long, row long, n_tokens long, ids_crc32 long")
+    id_type = rows.schema["id"].dataType.simpleString()
+    sums = rows.mapInArrow(run, f"id {id_type}, row long, n_tokens long, ids_crc32 long")
     placed = with_place(sums, f"{run_dir}/spans").withColumn(PLACE, F.col("row"))
     return running_total(placed, "start", amount=F.col("n_tokens")).select(
         F.col("id").alias(id_col), "start", "n_tokens", "ids_crc32")

@@ -9,6 +9,8 @@ from itertools import chain
 import numpy as np
 
 GROUP = 1 << 21  # characters looked up together
+STEP = 1 << 15   # pieces that a table with a byte limit looks up before it checks its size again
+PIECE_BYTES = 150  # what a table holds for each piece beside its characters and numbers
 Runs = tuple[np.ndarray, np.ndarray]  # numbers of several pieces, and how many each piece has
 
 
@@ -42,15 +44,16 @@ class PieceTable:
     """Numbers of each piece of text, as ``encode`` gives them for a list of new pieces.
 
     A worker keeps one table for all of its tasks. When more than ``limit`` pieces are known, the
-    table starts afresh, which costs time but changes no result.
+    table starts afresh, which costs time but changes no result. So it does when it holds more than
+    ``max_bytes``, if given: it then never holds more than that and what STEP pieces add.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Runs], limit: int = 600_000, dtype=np.int32):
-        self.encode, self.limit, self.dtype = encode, limit, dtype
+    def __init__(self, encode: Callable[[list[str]], Runs], limit: int = 600_000, dtype=np.int32, max_bytes: int | None = None):
+        self.encode, self.limit, self.dtype, self.max_bytes = encode, limit, dtype, max_bytes
         self._reset()
 
     def _reset(self) -> None:
-        self.slots = _Slots()
+        self.slots, self.held = _Slots(), 0
         self.values, self.used = np.zeros(1 << 16, self.dtype), 0
         self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
@@ -67,10 +70,17 @@ class PieceTable:
         self.starts[first:first + len(new)] = self.used + np.cumsum(sizes) - sizes
         self.sizes[first:first + len(new)] = sizes
         self.used = last
+        self.held += sum(map(len, new)) + PIECE_BYTES * len(new) + values.nbytes
 
     def __call__(self, pieces: list[str]) -> Runs:
         """The numbers of all pieces in order, and how many each piece has."""
-        if len(self.slots) > self.limit:
+        if self.max_bytes is None or len(pieces) <= STEP:
+            return self._look_up(pieces)
+        found = [self._look_up(pieces[at:at + STEP]) for at in range(0, len(pieces), STEP)]
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _look_up(self, pieces: list[str]) -> Runs:
+        if len(self.slots) > self.limit or self.max_bytes is not None and self.held > self.max_bytes:
             self._reset()
         slots = np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
         if self.slots.new:

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from barworks.llm import byte_bpe, orc_tokens, packing
+from barworks.llm.pieces import PIECE_BYTES, STEP, PieceTable, runs
 from tests.llm.rows import documents, odd_texts, prose
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -99,3 +100,21 @@ def test_empty_tables(spark, tmp_path):
     assert packing.pack(empty, RANKS, f"{tmp_path}/a").count() == 0
     orc_tokens.write_tokens(empty, WORDS, f"{tmp_path}/b")
     assert orc_tokens.token_spans(orc_tokens.read_tokens(spark, f"{tmp_path}/b"), f"{tmp_path}/c").count() == 0
+
+
+def test_a_table_of_pieces_stays_within_its_bytes():
+    learned = []
+    table = PieceTable(lambda new: learned.extend(new) or runs([[len(p)] * (len(p) % 3) for p in new]), max_bytes=2_000_000)
+    words = [f"{i % 70_000:x}" * (1 + i % 4) for i in range(200_000)]
+    numbers, sizes = table(words)
+    assert sizes.tolist() == [len(w) % 3 for w in words] and numbers.tolist() == [len(w) for w in words for _ in range(len(w) % 3)]
+    most = 2_000_000 + STEP * (PIECE_BYTES + 20 + 8)
+    assert table.held < most and len(learned) > len(set(words))
+
+
+def test_ids_keep_their_type(spark, tmp_path):
+    df = spark.createDataFrame([("b", "one two"), ("a", "three"), (None, "")], "name string, text string")
+    orc_tokens.write_tokens(df, WORDS, f"{tmp_path}/orc", id_col="name")
+    tokens = orc_tokens.read_tokens(spark, f"{tmp_path}/orc", id_col="name", id_type="string")
+    spans = {r.name: (r.start, r.n_tokens) for r in orc_tokens.token_spans(tokens, f"{tmp_path}/run", id_col="name").collect()}
+    assert spans == {None: (0, 1), "a": (1, 2), "b": (3, 3)}
