@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barworks.llm.numbering import PLACE, running_total, with_place
-from barworks.llm.pieces import PieceTable, Runs, runs
+from barworks.llm.pieces import PieceTable, Runs
 
 ROW_INDEX_STRIDE = 2000
 STRIPE_BYTES = 32 << 20
-KNOWN_BYTES = 64 << 20   # words that a worker remembers with their ids, and as much again for the pieces of words
+KNOWN_BYTES = 112 << 20   # words that a worker remembers with their ids, and as much again for the pieces of words
 PORTION_BYTES = 4 << 20  # text encoded and handed on at a time; a longer document is a portion of its own
 
 # A word that the tokenizer takes apart into its letters and the punctuation after them.
@@ -55,24 +55,31 @@ class WordEncoder:
         self.words = PieceTable(self._encode_words, max_bytes=KNOWN_BYTES)
 
     def _encode_pieces(self, pieces: list[str]) -> Runs:
-        model, lists = self.tokenizer.model, []
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], []
         other = iter(self.tokenizer.encode_batch_fast([p[1:] for p in pieces if p[0] == " "], add_special_tokens=False))
         for piece in pieces:
             if piece[0] == " ":
-                lists.append(next(other).ids)
+                ids += next(other).ids
             else:
                 written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
-                lists.append([token.id for token in model.tokenize(written)])
-        return runs(lists)
+                ids += [token.id for token in tokenize(written)]
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends, prepend=0)
 
     def _encode_words(self, words: list[str]) -> Runs:
-        split = []
+        pieces, ends = [], []
         for word in words:
-            plain = _PLAIN.fullmatch(word)
-            split.append([p for p in (plain[1].lower(), plain[2]) if p] if plain else [" " + word] if word else [])
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        ids, sizes = self.pieces(list(chain.from_iterable(split)))
-        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)], prepend=0)
+            if word.isascii() and word.isalpha():
+                pieces.append(word.lower())
+            elif plain := _PLAIN.fullmatch(word):
+                pieces.append(plain[1].lower())
+                if plain[2]:
+                    pieces.append(plain[2])
+            elif word:
+                pieces.append(" " + word)
+            ends.append(len(pieces))
+        ids, sizes = self.pieces(pieces)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends], prepend=0)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
         """(text's number, ids) in order; a long text comes in several parts."""
