@@ -49,15 +49,50 @@ def csv_candidates(csv_drops: DataFrame, download_requests: DataFrame,
     return _flag_or_filter(rows, F.col("reason").isNull(), flagged, _renamed("load_id"))
 
 
-def vendor_candidates(quote_dumps: DataFrame, flagged: bool = False) -> DataFrame:
-    """Vendor bars as candidates; valid when open, high, low, close and volume are present."""
-    bars = normalize_vendor_quotes(quote_dumps).withColumn("line_no", F.lit(0))
+def _vendor_rows(quote_dumps: DataFrame):
+    """Vendor bars, and whether each is complete: open, high, low, close and volume are present."""
     complete = F.lit(True)
     for c in ["open", "high", "low", "close", "volume"]:
         complete = complete & F.col(c).isNotNull()
+    return normalize_vendor_quotes(quote_dumps).withColumn("line_no", F.lit(0)), complete
+
+
+def vendor_candidates(quote_dumps: DataFrame, flagged: bool = False) -> DataFrame:
+    """Vendor bars as candidates; valid when complete."""
+    bars, complete = _vendor_rows(quote_dumps)
     return _flag_or_filter(bars, complete, flagged, _renamed("dump_id"))
 
 
+def _checked(rows: DataFrame, source: str, source_id: str) -> DataFrame:
+    return rows.select(*_renamed(source_id), F.lit(source).alias("source"), "reason")
+
+
+def checked_landing(bar_rows: DataFrame) -> DataFrame:
+    """Landing rows as candidates with their ``source`` and ``reason`` (null for a valid one)."""
+    return _checked(landing_rows(bar_rows), "landing", "load_id")
+
+
+def checked_deliveries(bar_rows: DataFrame, csv_drops: DataFrame, quote_dumps: DataFrame,
+                       download_requests: DataFrame) -> DataFrame:
+    """Every row of the three channels, checked like the landing's.
+
+    Written once by verdict, they give both the candidates of a merge and the rows it rejects.
+    """
+    vendor, complete = _vendor_rows(quote_dumps)
+    return (checked_landing(bar_rows)
+            .unionByName(_checked(csv_records(csv_drops, download_requests), "csv", "load_id"))
+            .unionByName(_checked(vendor.withColumn("reason", F.when(~complete, F.lit("incomplete"))), "vendor", "dump_id")))
+
+
+def rejected_lines(deliveries: DataFrame) -> DataFrame:
+    """The distinct rejected lines of checked deliveries, for repair and renewed download.
+
+    A vendor cell without a value only says that a ticker did not trade, so vendor rows are none of them.
+    """
+    return (deliveries.where("not valid and source <> 'vendor'")
+            .select("source", F.col("source_id").alias("load_id"), "line_no", "reason").distinct())
+
+
 def bar_candidates(bar_rows: DataFrame, csv_drops: DataFrame, quote_dumps: DataFrame,
                    download_requests: DataFrame, flagged: bool = False) -> DataFrame:
     """Candidate bars of the three channels, in one schema (with ``valid`` when flagged)."""

@@ -1,32 +1,30 @@
 """Keeping the canonical bars and the in-sample study current, one run at a time.
 
-A bar store is a folder with immutable snapshots of the bars table and a commit log. A run reads
-the last commit (its snapshot and its progress point: the latest ``loaded_at`` processed), takes
-only deliveries landed after that point, merges their winners into the snapshot, writes a new
-snapshot and then appends the commit. Until the commit is written the run has no effect, so a run
-that stops part-way is simply repeated; because the merge keeps the highest-ranked candidate per
-symbol-day, processing a delivery twice changes nothing either.
-
-The study refresh follows the same pattern: it recomputes the study only for symbols whose bars
-changed in the merge run and keeps the other symbols' rows.
+Bars live in a store of symbol buckets (``symbol_store``). A run takes only deliveries landed after the last
+committed point, checks them once, merges the winners into the buckets of their symbols and commits. Until
+the commit is written the run has no effect, so a run that stops part-way is simply repeated; because the merge keeps the
+highest-ranked candidate per symbol-day, processing a delivery twice changes nothing either.
+
+Each stored bar says whether the run that wrote its bucket brought it. The study refresh recomputes only
+symbols with such bars and keeps the other symbols' rows.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators.merge import BARS_COLUMNS, latest_wins
+from barworks.operators.merge import BAR_VALUES, BARS_COLUMNS, CANDIDATE_COLUMNS, latest_wins, rejected_lines
 from barworks.operators.strategy import look_back_series
 from barworks.plans import studies
+from barworks.plans.symbol_store import BUCKET, SymbolStore
 from barworks.plans.warehouse import Warehouse
-from barworks.session import write_table
+from barworks.session import write_by_verdict, write_table
 
-COMMIT_SCHEMA = "version long, snapshot string, point long, changed string, derived string, quarantine string"
-STORED_COLUMNS = [*BARS_COLUMNS, "line_no"]
 STUDY_COLUMNS = ["symbol", "strategy", "ann_return", "ann_vol", "sharpe"]
 
 
@@ -36,20 +34,7 @@ class StopRun(RuntimeError):
 
 def last_commit(spark: SparkSession, root: str) -> dict | None:
     """The newest commit of the store at ``root``, or None before the first run."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = log.orderBy(F.desc("version")).first()
-    return row.asDict() if row else None
-
-
-def _commit(spark: SparkSession, root: str, version: int, snapshot: str, point, changed: str,
-            derived: str | None = None, quarantine: str | None = None):
-    spark.createDataFrame([(version, snapshot, point, changed, derived, quarantine)], COMMIT_SCHEMA) \
-        .coalesce(1).write.mode("append").json(f"{root}/commits")
+    return SymbolStore(spark, root).last
 
 
 def _landed_after(df: DataFrame, point: int | None, until: int | None) -> DataFrame:
@@ -62,6 +47,29 @@ def _landed_after(df: DataFrame, point: int | None, until: int | None) -> DataFr
     return df.where(cond)
 
 
+def _merge_bars(store: SymbolStore, candidates: DataFrame, tag: str) -> tuple[dict, str, str]:
+    """Rewrite the buckets of the candidates' symbols; ``fresh`` marks bars that differ from before.
+
+    Candidates collapse to one per symbol-day first. What is stored already wins a tie, so a repeated delivery
+    is not fresh. Grouping by bucket as well lets the rewrite reuse the merge's shuffle.
+    """
+    touched = store.touched(candidates)
+    rows = latest_wins(candidates, keep_line_no=True).select(*CANDIDATE_COLUMNS, F.lit(False).alias("stored"))
+    old = store.read("bars", touched)
+    if old is not None:
+        rows = rows.unionByName(old.select(*CANDIDATE_COLUMNS, F.lit(True).alias("stored")))
+    ranked = F.struct("loaded_at", "source_id", "line_no", "stored", *BAR_VALUES)
+    merged = (store.with_bucket(rows).repartition(BUCKET).groupBy(BUCKET, "symbol", "date").agg(F.max(ranked).alias("w"))
+              .select("symbol", "date", *[F.col(f"w.{c}").alias(c) for c in CANDIDATE_COLUMNS[2:]], (~F.col("w.stored")).alias("fresh")))
+    return store.rewrite("bars", merged, touched, tag)
+
+
+def _changed_symbols(spark: SparkSession, written: list[str]) -> DataFrame:
+    """Symbols whose bars differ since before the runs that wrote these folders."""
+    parts = [spark.read.parquet(path).where("fresh").select("symbol") for path in written]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def merge_run(wh: Warehouse, root: str, until=None, stop_before_commit: bool = False) -> dict:
     """One incremental merge run into the bar store at ``root``.
 
@@ -70,93 +78,74 @@ def merge_run(wh: Warehouse, root: str, until=None, stop_before_commit: bool = F
     the commit it wrote, or the previous one when nothing new had landed.
     """
     spark = wh.spark
-    prev = last_commit(spark, root)
-    point = prev["point"] if prev else None
-    tables = {
-        "bar_rows": _landed_after(wh.bar_rows, point, until),
-        "csv_drops": _landed_after(wh.csv_drops, point, until),
-        "quote_dumps": _landed_after(wh.quote_dumps, point, until),
-    }
-    new_point = (tables["bar_rows"].select("loaded_at")
-                 .unionByName(tables["csv_drops"].select("loaded_at"))
-                 .unionByName(tables["quote_dumps"].select("loaded_at"))
-                 .agg(F.max(F.unix_micros("loaded_at"))).first()[0])
+    store = SymbolStore(spark, root)
+    point = store.last["point"] if store.last else None
+    tables = {name: _landed_after(wh.table(name), point, until) for name in ("bar_rows", "csv_drops", "quote_dumps")}
+    landed = reduce(DataFrame.unionByName, [table.select("loaded_at") for table in tables.values()])
+    new_point = landed.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     if new_point is None:
-        return prev
+        return store.last
     batch = Warehouse(spark, wh.data_dir)
     batch._tables = dict(tables, download_requests=wh.download_requests)
-    fresh = batch.candidates()
-    rejected = f"{root}/quarantine/{uuid.uuid4().hex}"
-    batch.quarantine().write.parquet(rejected)
-    if prev:
-        old = spark.read.parquet(prev["snapshot"])
-        merged = latest_wins(old.unionByName(fresh.select(*old.columns)), keep_line_no=True)
-    else:
-        old = None
-        merged = latest_wins(fresh, keep_line_no=True)
-    snapshot = f"{root}/snapshots/{uuid.uuid4().hex}"
-    merged.select(*STORED_COLUMNS).write.parquet(snapshot)
-    new = spark.read.parquet(snapshot)
-    changed = f"{snapshot}_changed"
-    key = ["symbol", "date", "loaded_at", "source_id", "line_no"]
-    diff = new.select(*key) if old is None else new.select(*key).join(
-        old.select(*key), key, "left_anti")
-    diff.select("symbol").distinct().write.parquet(changed)
+    tag = uuid.uuid4().hex
+    deliveries = batch.write_deliveries(f"{root}/deliveries/{tag}")
+    rejected = f"{root}/quarantine/{tag}"
+    rejected_lines(deliveries).write.parquet(rejected)
+    bars = _merge_bars(store, deliveries.where("valid").drop("valid"), tag)
     if stop_before_commit:
         raise StopRun("stopped before commit")
-    version = (prev["version"] + 1) if prev else 1
-    _commit(spark, root, version, snapshot, new_point, changed, quarantine=rejected)
-    return last_commit(spark, root)
+    return store.commit(store.version + 1, {"bars": bars}, new_point, bars[2], rejected)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:
     """The bars table of the last commit."""
-    c = last_commit(spark, root)
-    if c is None:
+    bars = SymbolStore(spark, root).read("bars")
+    if bars is None:
         raise FileNotFoundError(f"no committed bars under {root}")
-    return spark.read.parquet(c["snapshot"]).select(*BARS_COLUMNS)
+    return bars.select(*BARS_COLUMNS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows of all committed runs; what a run left that stopped before its commit is not read."""
-    log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits").where("quarantine is not null")
+    log = SymbolStore(spark, root).log().where("quarantine is not null")
     return spark.read.parquet(*[row.quarantine for row in log.collect()]).distinct()
 
 
+def _replace_symbols(store: SymbolStore, table: str, part: DataFrame, changed: DataFrame, tag: str) -> tuple[dict, str, str]:
+    """Rewrite the buckets of ``changed`` symbols, whose rows are now those of ``part``."""
+    touched = store.touched(changed)
+    old = store.read(table, touched)
+    if old is not None:
+        part = old.join(changed, "symbol", "left_anti").unionByName(part.select(*old.columns))
+    return store.rewrite(table, part, touched, tag)
+
+
 def refresh_study(spark: SparkSession, bars_root: str, study_root: str,
                   as_of: str = studies.DEFAULT_AS_OF, stop_before_commit: bool = False) -> dict | None:
     """Bring the in-sample study at ``study_root`` up to the last committed bars.
 
     Symbols changed by bar commits the study has not seen are recomputed and their rows replaced
-    (dropped when they no longer qualify); other symbols keep their rows.
+    (dropped when they no longer qualify); other symbols keep their rows. The study's point is the version
+    of the bars it has seen.
     """
-    bars_commit = last_commit(spark, bars_root)
-    if bars_commit is None:
-        return None
-    prev = last_commit(spark, study_root)
-    seen = prev["point"] if prev else None
-    if prev and int(prev["changed"]) >= bars_commit["version"]:
-        return prev
-    log = spark.read.schema(COMMIT_SCHEMA).json(f"{bars_root}/commits")
-    done = int(prev["changed"]) if prev else 0
-    pending = [r["changed"] for r in log.where(F.col("version") > done).select("changed").collect()]
-    changed = spark.read.parquet(*pending).distinct()
-    bars = spark.read.parquet(bars_commit["snapshot"]).select(*BARS_COLUMNS)
-    series = write_table(look_back_series(bars.join(changed, "symbol", "left_semi"), as_of),
-                         f"{study_root}/series/{uuid.uuid4().hex}")
-    part = studies.full_sample_study(series)
-    if prev:
-        kept = spark.read.parquet(prev["snapshot"]).join(changed, "symbol", "left_anti")
-        table = kept.select(*STUDY_COLUMNS).unionByName(part.select(*STUDY_COLUMNS))
-    else:
-        table = part.select(*STUDY_COLUMNS)
-    snapshot = f"{study_root}/snapshots/{uuid.uuid4().hex}"
-    table.write.parquet(snapshot)
+    bars, store = SymbolStore(spark, bars_root), SymbolStore(spark, study_root)
+    done = store.last["point"] if store.last else 0
+    if done >= bars.version:
+        return store.last
+    pending = [row.written for row in bars.log().where(F.col("version") > done).select("written").collect()]
+    tag = uuid.uuid4().hex
+    changed = write_table(_changed_symbols(spark, pending), f"{study_root}/changed/{tag}")
+    rows = bars.read("bars", bars.touched(changed)).select(*BARS_COLUMNS).join(changed, "symbol", "left_semi")
+    series = write_table(look_back_series(rows, as_of), f"{study_root}/series/{tag}")
+    study = _replace_symbols(store, "study", studies.full_sample_study(series).select(*STUDY_COLUMNS), changed, tag)
     if stop_before_commit:
         raise StopRun("stopped before commit")
-    version = (prev["version"] + 1) if prev else 1
-    _commit(spark, study_root, version, snapshot, seen, str(bars_commit["version"]))
-    return last_commit(spark, study_root)
+    return store.commit(store.version + 1, {"study": study}, bars.version)
+
+
+def current_study(spark: SparkSession, root: str) -> DataFrame:
+    """The study table of the last commit."""
+    return SymbolStore(spark, root).read("study").select(*STUDY_COLUMNS)
 
 
 def yearly_cuts(wh: Warehouse, every_years: int = 1) -> list:
@@ -173,57 +162,33 @@ def yearly_cuts(wh: Warehouse, every_years: int = 1) -> list:
     return cuts + [None]
 
 
-def upsert_batch(spark: SparkSession, root: str, candidates: DataFrame, version: int,
-                 derived: dict | None = None, quarantine: DataFrame | None = None) -> dict:
-    """Merge one batch of candidate bars into the store as commit ``version``.
+def upsert_batch(spark: SparkSession, root: str, deliveries: DataFrame, version: int,
+                 derived: dict | None = None) -> dict:
+    """Merge one batch of checked deliveries (candidates with ``source`` and ``reason``) into the store as commit ``version``.
 
     A version that is already committed is skipped, so a replayed batch is applied once.
     ``derived`` maps a table name to a function of bars; each derived table is recomputed for
     the symbols this batch changed and kept as it was for all other symbols.
     """
-    import json
-
-    prev = last_commit(spark, root)
-    if prev and prev["version"] >= version:
-        return prev
+    store = SymbolStore(spark, root)
+    if store.version >= version:
+        return store.last
     tag = uuid.uuid4().hex
-    rejected = f"{root}/quarantine/{tag}" if quarantine is not None else None
-    if rejected:
-        quarantine.write.parquet(rejected)
-    fresh = candidates.select(*STORED_COLUMNS)
-    if prev:
-        old = spark.read.parquet(prev["snapshot"])
-        merged = latest_wins(old.unionByName(fresh), keep_line_no=True)
-    else:
-        old = None
-        merged = latest_wins(fresh, keep_line_no=True)
-    snapshot = f"{root}/snapshots/{tag}"
-    merged.select(*STORED_COLUMNS).write.parquet(snapshot)
-    new = spark.read.parquet(snapshot)
-    key = ["symbol", "date", "loaded_at", "source_id", "line_no"]
-    diff = new.select(*key) if old is None else new.select(*key).join(old.select(*key), key,
-                                                                      "left_anti")
-    changed_path = f"{snapshot}_changed"
-    diff.select("symbol").distinct().write.parquet(changed_path)
-    changed = spark.read.parquet(changed_path)
-    prev_derived = json.loads(prev["derived"]) if prev and prev["derived"] else {}
-    paths = {}
-    for name, fn in (derived or {}).items():
-        part = fn(new.select(*BARS_COLUMNS).join(changed, "symbol", "left_semi"))
-        if name in prev_derived:
-            kept = spark.read.parquet(prev_derived[name]).join(changed, "symbol", "left_anti")
-            part = kept.unionByName(part.select(*kept.columns))
-        paths[name] = f"{root}/derived/{name}/{tag}"
-        part.write.parquet(paths[name])
-    _commit(spark, root, version, snapshot, None, changed_path, json.dumps(paths), rejected)
-    return last_commit(spark, root)
+    checked = write_by_verdict(deliveries, f"{root}/deliveries/{tag}")
+    rejected = f"{root}/quarantine/{tag}"
+    rejected_lines(checked).write.parquet(rejected)
+    bars = _merge_bars(store, checked.where("valid").drop("valid"), tag)
+    tables = {"bars": bars}
+    if derived:
+        changed = write_table(_changed_symbols(spark, [bars[2]]), f"{root}/changed/{tag}")
+        fresh = spark.read.parquet(bars[2]).select(*BARS_COLUMNS).join(changed, "symbol", "left_semi")
+        tables |= {name: _replace_symbols(store, name, fn(fresh), changed, tag) for name, fn in derived.items()}
+    return store.commit(version, tables, written=bars[2], quarantine=rejected)
 
 
 def derived_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A derived table as of the last commit."""
-    import json
-
-    c = last_commit(spark, root)
-    if c is None:
-        raise FileNotFoundError(f"no committed bars under {root}")
-    return spark.read.parquet(json.loads(c["derived"])[name])
+    table = SymbolStore(spark, root).read(name)
+    if table is None:
+        raise FileNotFoundError(f"no committed {name} under {root}")
+    return table

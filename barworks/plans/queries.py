@@ -46,10 +46,14 @@ def normalize_vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical bars table: one row per (symbol, date), the latest delivery winning."""
+    """The canonical bars table: one row per (symbol, date), the latest delivery winning.
+
+    Deliveries are parsed and checked once; the bars and the written quarantine both come from that.
+    """
     wh = Warehouse(spark, data_dir, "merge_bars_upsert")
-    wh.saved("quarantine", wh.quarantine())
-    return wh.saved_bars
+    deliveries = wh.write_deliveries(f"{wh.run_dir}/deliveries")
+    wh.saved("quarantine", merge.rejected_lines(deliveries))
+    return wh.saved("bars", merge.latest_wins(deliveries.where("valid").drop("valid")))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -561,8 +565,7 @@ def incremental_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for until in incremental.yearly_cuts(wh, every_years=6):
         incremental.merge_run(wh, bars_root, until)
         incremental.refresh_study(spark, bars_root, study_root, AS_OF)
-    c = incremental.last_commit(spark, study_root)
-    return spark.read.parquet(c["snapshot"]).select(*incremental.STUDY_COLUMNS)
+    return incremental.current_study(spark, study_root)
 
 
 # ----------------------------------------------------------------------------- streams

@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barworks.operators.merge import bar_candidates, latest_wins
-from barworks.session import new_run_dir, write_table
+from barworks.operators.merge import bar_candidates, checked_deliveries, latest_wins
+from barworks.session import new_run_dir, write_by_verdict, write_table
 from barworks.sources.csv_files import parse_csv_drops
 from barworks.sources.landing import ingest_bar_rows
 from barworks.sources.tables import read_table
@@ -60,6 +60,10 @@ class Warehouse:
         _, lines = parse_csv_drops(self.csv_drops, self.download_requests)
         return rows.unionByName(lines)
 
+    def write_deliveries(self, path: str) -> DataFrame:
+        """Parse and check every delivery once, and write valid and rejected rows apart."""
+        return write_by_verdict(checked_deliveries(self.bar_rows, self.csv_drops, self.quote_dumps, self.download_requests), path)
+
     @cached_property
     def bars(self) -> DataFrame:
         return latest_wins(bar_candidates(self.bar_rows, self.csv_drops, self.quote_dumps,

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small sides, skew splits,
 # partition coalescing) and UTC for anything that renders a timestamp.
@@ -70,3 +71,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_by_verdict(deliveries: DataFrame, path: str) -> DataFrame:
+    """Write checked rows in two parts, ``valid`` or not, and return them; reading one part skips the other."""
+    judged = deliveries.withColumn("valid", F.col("reason").isNull())
+    judged.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    return deliveries.sparkSession.read.schema(judged.schema).parquet(path)

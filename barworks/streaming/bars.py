@@ -11,13 +11,14 @@ a daily series is bounded by its trading history, so that recomputation stays sm
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators import indicators, strategy
-from barworks.operators.merge import CANDIDATE_COLUMNS
+from barworks.operators.merge import checked_landing
 from barworks.plans import incremental
-from barworks.sources.landing import landing_rows
 from barworks.sources.tables import conform, schema_ddl
 
 
@@ -43,16 +44,16 @@ DERIVED = {"indicators": indicator_rows, "positions": position_rows}
 
 def _batch_writer(root: str, derived: dict):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = landing_rows(conform(batch, "bar_rows"))
-        valid = rows.where(F.col("reason").isNull()).select(
-            *[c if c != "source_id" else F.col("load_id").alias("source_id")
-              for c in CANDIDATE_COLUMNS])
-        bad = rows.where(F.col("reason").isNotNull()).select("load_id", "line_no", "reason")
-        incremental.upsert_batch(spark, root, valid, batch_id + 1, derived, bad)
+        incremental.upsert_batch(batch.sparkSession, root, checked_landing(conform(batch, "bar_rows")), batch_id + 1, derived)
     return write
 
 
+def _as_pattern(path: str) -> str:
+    """A pattern that only ``path`` matches: Spark streams from a pattern for a single file and a folder alike."""
+    body, last = (re.sub(r"([\\*?\[\]{}])", r"\\\1", part) for part in (path[:-1], path[-1]))
+    return body + (f"[{last}]" if last == path[-1] else last)
+
+
 def stream_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
                    derived: dict | None = None, max_files_per_trigger: int | None = None,
                    available_now: bool = True):
@@ -61,9 +62,7 @@ def stream_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     reader = spark.readStream.schema(schema_ddl("bar_rows"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # As a pattern, which Spark accepts for a single file and for a folder alike.
-    source = source.rstrip("/")
-    stream = reader.parquet(f"{source[:-1]}[{source[-1]}]")
+    stream = reader.parquet(_as_pattern(source.rstrip("/")))
     writer = (stream.writeStream.foreachBatch(_batch_writer(root, DERIVED if derived is None
                                                               else derived))
               .option("checkpointLocation", checkpoint))

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.operators.merge import landing_candidates, latest_wins
+from barworks.operators.merge import checked_landing, landing_candidates, latest_wins
 from barworks.plans import incremental
 from barworks.plans.warehouse import Warehouse
 from barworks.streaming import bars as streaming
@@ -93,5 +94,46 @@ def test_stream_restart_gives_batch_result(spark):
     assert spark_rows(ind) == spark_rows(streaming.indicator_rows(want).select(*ind.columns))
     # Replaying an applied batch is a no-op.
     before = incremental.last_commit(spark, root)
-    incremental.upsert_batch(spark, root, landing_candidates(df), 1, streaming.DERIVED)
+    incremental.upsert_batch(spark, root, checked_landing(df), 1, streaming.DERIVED)
     assert incremental.last_commit(spark, root) == before
+
+
+def files_of(folder: str) -> set[str]:
+    return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+def test_a_run_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    symbols = [f"S{i:03}" for i in range(40)]
+    wh = Warehouse(spark, "unused")
+    empty_channels(wh, spark)
+    wh._tables["bar_rows"] = landing(spark, {i: (s, 0, [10.0 + i, 11.0], 0) for i, s in enumerate(symbols)})
+    root = str(tmp_path)
+    first = incremental.merge_run(wh, root)
+    before = files_of(f"{root}/bars")
+    wh._tables["bar_rows"] = wh.bar_rows.unionByName(landing(spark, {100: ("S007", 1, [50.0, 51.0], 3)}))
+    second = incremental.merge_run(wh, root)
+    assert len(files_of(f"{root}/bars") - before) == 1
+    moved = {b for b, folder in second["tables"]["bars"].items() if folder != first["tables"]["bars"].get(b)}
+    assert len(moved) == 1 and len(second["tables"]["bars"]) > 20
+    bars = incremental.current_bars(spark, root)
+    assert spark_rows(bars) == spark_rows(expected(wh.bar_rows).select(*bars.columns))
+    changed = incremental._changed_symbols(spark, [second["written"]])
+    assert [r.symbol for r in changed.collect()] == ["S007"]
+    lines = {(r.source, r.load_id, r.line_no, r.reason) for r in incremental.quarantined(spark, root).collect()}
+    assert lines == {("landing", 99, 1, "bad_date"), ("landing", 99, 2, "incomplete")}
+
+
+def test_a_repeated_delivery_changes_no_symbol(spark, tmp_path):
+    df = landing(spark, LOADS)
+    incremental.upsert_batch(spark, str(tmp_path), checked_landing(df), 1)
+    again = incremental.upsert_batch(spark, str(tmp_path), checked_landing(df), 2)
+    assert again["version"] == 2 and incremental._changed_symbols(spark, [again["written"]]).isEmpty()
+
+
+def test_streams_read_folders_with_pattern_letters_in_their_names(spark, tmp_path):
+    df = landing(spark, LOADS)
+    source = f"{tmp_path}/landing [a]{{b}}"
+    df.write.parquet(source)
+    streaming.stream_landing(spark, source, f"{tmp_path}/store", f"{tmp_path}/ckpt", derived={})
+    got = streaming.streamed_bars(spark, f"{tmp_path}/store")
+    assert spark_rows(got) == spark_rows(expected(df).withColumnRenamed("source_id", "load_id").select(*got.columns))
