@@ -54,13 +54,14 @@ def _merge_bars(store: SymbolStore, candidates: DataFrame, tag: str) -> tuple[di
     is not fresh. Grouping by bucket as well lets the rewrite reuse the merge's shuffle.
     """
     touched = store.touched(candidates)
-    rows = latest_wins(candidates, keep_line_no=True).select(*CANDIDATE_COLUMNS, F.lit(False).alias("stored"))
+    rows = latest_wins(candidates, keep_line_no=True).select(*CANDIDATE_COLUMNS)
     old = store.read("bars", touched)
-    if old is not None:
-        rows = rows.unionByName(old.select(*CANDIDATE_COLUMNS, F.lit(True).alias("stored")))
+    if old is None:
+        return store.rewrite("bars", rows.withColumn("fresh", F.lit(True)), touched, tag)
+    both = rows.withColumn("stored", F.lit(False)).unionByName(old.select(*CANDIDATE_COLUMNS, F.lit(True).alias("stored")))
     ranked = F.struct("loaded_at", "source_id", "line_no", "stored", *BAR_VALUES)
-    merged = (store.with_bucket(rows).repartition(BUCKET).groupBy(BUCKET, "symbol", "date").agg(F.max(ranked).alias("w"))
-              .select("symbol", "date", *[F.col(f"w.{c}").alias(c) for c in CANDIDATE_COLUMNS[2:]], (~F.col("w.stored")).alias("fresh")))
+    merged = (store.with_bucket(both).repartition(max(1, len(touched)), BUCKET).groupBy(BUCKET, "symbol", "date").agg(F.max(ranked).alias("w"))
+              .select(BUCKET, "symbol", "date", *[F.col(f"w.{c}").alias(c) for c in CANDIDATE_COLUMNS[2:]], (~F.col("w.stored")).alias("fresh")))
     return store.rewrite("bars", merged, touched, tag)
 
 

@@ -64,16 +64,17 @@ class SymbolStore:
     def rewrite(self, table: str, rows: DataFrame, touched: list[int], tag: str) -> tuple[dict, str, str]:
         """Write ``rows``, all that the ``touched`` buckets hold from now on.
 
-        Returns the table's new folders, its schema and the folder of this run, for the commit.
+        Rows that already carry their bucket must lie together by it. Returns the table's new folders, its schema
+        and the folder of this run, for the commit.
         """
         path = f"{self.root}/{table}/{tag}"
-        keyed = self.with_bucket(rows)
-        keyed.repartition(BUCKET).sortWithinPartitions(BUCKET, "symbol").write.partitionBy(BUCKET).parquet(path)
+        keyed = rows if BUCKET in rows.columns else self.with_bucket(rows).repartition(max(1, len(touched)), BUCKET)
+        keyed.write.partitionBy(BUCKET).parquet(path)
         found = self.spark.read.schema(keyed.schema).parquet(path).select(BUCKET).distinct().collect()
         before = self.last["tables"].get(table, {}) if self.last else {}
         folders = {number: folder for number, folder in before.items() if int(number) not in touched}
         folders |= {str(row[0]): f"{path}/{BUCKET}={row[0]}" for row in found}
-        return folders, rows.schema.json(), path
+        return folders, rows.drop(BUCKET).schema.json(), path
 
     def commit(self, version: int, tables: dict[str, tuple[dict, str, str]], point: int | None = None,
                written: str | None = None, quarantine: str | None = None) -> dict:
