@@ -99,3 +99,27 @@ def sequences(scaled: DataFrame, labels: DataFrame | None = None,
              .withColumn("x", F.collect_list(step).over(w.rowsBetween(-length, -1))))
     keep = (F.col("_t") >= length + 1) & (F.col("_t") <= F.col("_m") - 1)
     return out.where(keep).select("symbol", "split", "date", "x", F.col("label").cast("int"))
+
+
+def sample_blocks(labelled: DataFrame, length: int = SEQUENCE_LENGTH, cols=MODEL_FEATURES, rows: int = 256) -> DataFrame:
+    """The samples of ``sequences`` without storing each row ``length`` times.
+
+    Each slice is cut into blocks of ``rows`` rows, and a block starts with the last ``length`` rows of the one before it, so every
+    sample's window lies in its own block. ``labelled`` holds scaled, numbered rows with their ``label``. One row per block:
+    symbol, split, ``length``, ``steps`` (the features row by row) and, for each row, ``dates``, ``keys`` (stable
+    numbers), ``labels`` and ``sampled`` (whether the row has a sample here).
+    """
+    if rows < length:
+        raise ValueError("a block must be at least as long as a window")
+    t, block = F.col("rn_in_split"), "_block"
+    m = F.count(F.lit(1)).over(Window.partitionBy("symbol", "split"))
+    own = F.floor((t - 1) / rows)
+    spread = F.explode(F.when(t > (own + 1) * rows - length, F.array(own, own + 1)).otherwise(F.array(own)))
+    sampled = (F.col(block) == own) & (t > length) & (t < F.col("_m"))
+    row = F.struct(t.alias("t"), "date", F.xxhash64("symbol", "date").alias("key"), F.col("label").cast("int").alias("label"),
+                   sampled.alias("sampled"), F.array(*[F.col(f"z_{c}").cast("float") for c in cols]).alias("step"))
+    blocks = (labelled.withColumn("_m", m).withColumn(block, spread)
+              .groupBy("symbol", "split", block).agg(F.array_sort(F.collect_list(row)).alias("r")))
+    return blocks.where(F.exists("r", lambda r: r["sampled"])).select(
+        "symbol", "split", F.lit(length).alias("length"), F.flatten("r.step").alias("steps"), F.col("r.date").alias("dates"),
+        F.col("r.key").alias("keys"), F.col("r.label").alias("labels"), F.col("r.sampled").alias("sampled"))

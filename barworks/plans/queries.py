@@ -237,6 +237,13 @@ def _sequences(wh: Warehouse) -> DataFrame:
     return wh.saved("sequences", dataset.sequences(scaled, labels), ["split"])
 
 
+def _samples(wh: Warehouse) -> DataFrame:
+    """The samples of ``sequences`` in blocks, as the model reads them."""
+    split_rows = _split_saved(wh)
+    scaled = dataset.apply_scaler(dataset.direction_labels(split_rows), dataset.fit_scaler(split_rows))
+    return wh.saved("samples", dataset.sample_blocks(scaled), ["split"])
+
+
 def sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """60-row model inputs with next-day labels, written for training and scoring."""
     return _sequences(Warehouse(spark, data_dir, "sequences")).select(
@@ -613,7 +620,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trained_model(wh: Warehouse):
     from barworks.operators import gru
 
-    samples = _sequences(wh)
+    samples = _samples(wh)
     weights, history = gru.train_gru(samples.where(F.col("split") == "train"))
     return samples, wh.saved("gru_weights", weights), history
 
@@ -640,9 +647,11 @@ def gru_direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the trained GRU's direction is right on unseen days, per symbol."""
     from barworks.operators import gru
 
-    samples, weights, _ = _trained_model(Warehouse(spark, data_dir, "gru_direction_report"))
-    unseen = samples.where(F.col("split") == "test")
-    return metrics.direction_report(gru.predict_gru(unseen, weights).join(unseen.select("symbol", "date", "label"), ["symbol", "date"]))
+    wh = Warehouse(spark, data_dir, "gru_direction_report")
+    samples, weights, _ = _trained_model(wh)
+    found = gru.predict_gru(samples.where(F.col("split") == "test"), weights)
+    labels = dataset.direction_labels(_split_saved(wh)).where(F.col("split") == "test").select("symbol", "date", "label")
+    return metrics.direction_report(found.join(labels, ["symbol", "date"]))
 
 
 def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -652,7 +661,7 @@ def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = Warehouse(spark, data_dir, "holdout_study")
     split_rows, best = _holdout_parts(wh)
-    samples = _sequences(wh)
+    samples = _samples(wh)
     weights, _ = gru.train_gru(samples.where(F.col("split") == "train"))
     weights = wh.saved("gru_weights", weights)
     preds = gru.predict_gru(samples.where(F.col("split") == "test"), weights)

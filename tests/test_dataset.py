@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from barworks.operators import dataset
+from barworks.operators import dataset, gru
 
 FIRST_DAY = dt.date(2024, 1, 1)
 
@@ -39,3 +39,18 @@ def test_sequences_hold_the_rows_before_and_never_cross_the_split(split_rows):
         assert [step[0] for step in r.x] == pytest.approx([(day - 2 - mean) / sd, (day - 1 - mean) / sd], rel=1e-5)
         assert [step[3] for step in r.x] == [0.0, 0.0]
         assert r.label == int((day + 1) % 3 > day % 3)
+
+
+def test_blocks_give_the_same_samples_as_sequences(split_rows):
+    labelled = dataset.apply_scaler(dataset.direction_labels(split_rows), dataset.fit_scaler(split_rows))
+    stored = {(r.symbol, r.date): (r.x, r.label) for r in dataset.sequences(labelled, length=2).collect()}
+    blocks = dataset.sample_blocks(labelled, length=2, rows=5)
+    steps = sum(len(r.steps) for r in blocks.collect()) / 4
+    assert blocks.count() == 4 and steps <= 20 + 2 * 3
+    cut = {}
+    for batch in blocks.toArrow().to_batches():
+        for part in gru.chunks(batch):
+            for x, label, symbol, date in zip(part.x, part.label, part.symbol.to_pylist(), part.date.to_pylist()):
+                assert (symbol, date) not in cut
+                cut[symbol, date] = (x.tolist(), label)
+    assert cut == stored

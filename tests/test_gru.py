@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from barworks.functions.array_sums import FAN_IN_BYTES, partial_sums, sum_arrays
 from barworks.operators import gru
 
 
@@ -58,3 +59,14 @@ def test_loss_falls_and_predictions_are_binary(spark):
     acc = (preds.join(s.select("symbol", "date", "label"), ["symbol", "date"])
            .select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
     assert acc > 0.7
+
+
+def test_partial_sums_follow_the_tasks_not_the_rows(spark):
+    def ones(batch):
+        return np.array([len(batch), 1.0])
+
+    for rows in (1_000, 8_000):
+        df = spark.range(rows).repartition(12)
+        assert partial_sums(df, ones, "double", 3).count() == 3
+        assert sum_arrays(df, ones, 2, tasks=3)[0] == sum_arrays(df, ones, FAN_IN_BYTES, tasks=9)[0] == rows
+    assert sum_arrays(spark.range(0), ones, 2) is None
