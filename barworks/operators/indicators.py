@@ -71,7 +71,7 @@ def volatility(df: DataFrame, n: int = 20, keys=KEYS, ret: str = "ret") -> DataF
 
 def with_exact(df: DataFrame, keys=KEYS, price: str = "close", name: str = "_px") -> DataFrame:
     """Add the price as an exact decimal in the unit of its series."""
-    peak = F.max(price).over(Window.partitionBy(*keys))
+    peak = F.max(F.abs(price)).over(Window.partitionBy(*keys))
     return df.withColumn("_peak", peak).withColumn(name, exact(F.col(price), F.col("_peak"))).drop("_peak")
 
 
@@ -102,17 +102,33 @@ _WIDE = Context(prec=800)  # digits enough for any double
 RSI_LIMIT = 75  # the level that strategies compare with
 
 
-def ema_values(close: np.ndarray, span: int) -> np.ndarray:
-    """``e = e_prev + alpha * (x - e_prev)``, ``alpha = 2 / (span + 1)``, seeded with the first x."""
-    alpha = 2.0 / (span + 1)
-    out = np.empty(len(close))
-    prev = None
-    for i, x in enumerate(close.tolist()):
-        prev = x if prev is None else prev + alpha * (x - prev)
-        out[i] = prev
+BLOCK = 64  # rows smoothed at once
+
+
+def smoothed(x: np.ndarray, alpha: float, start: float) -> np.ndarray:
+    """``e = e_prev + alpha * (x - e_prev)`` from ``start`` on, block by block.
+
+    A block is smoothed from zero by one matrix product, and the faded value carried into it is added.
+    """
+    lag = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
+    weights = np.where(lag >= 0, alpha * (1 - alpha) ** np.maximum(lag, 0), 0.0)
+    fading = (1 - alpha) ** np.arange(1, BLOCK + 1)
+    out = np.empty(len(x))
+    for at in range(0, len(x), BLOCK):
+        part = x[at:at + BLOCK]
+        block = weights[:len(part), :len(part)] @ part + fading[:len(part)] * start
+        out[at:at + BLOCK], start = block, block[-1]
     return out
 
 
+def ema_values(close: np.ndarray, span: int) -> np.ndarray:
+    """Exponential moving average with ``alpha = 2 / (span + 1)``, seeded with the first close.
+
+    Distances from the first close are smoothed, so a series that never moves keeps its exact price.
+    """
+    return close[0] + smoothed(close - close[0], 2.0 / (span + 1), 0.0) if len(close) else np.empty(0)
+
+
 def wilder_rsi_values(close: np.ndarray, period: int = 14) -> np.ndarray:
     """Wilder RSI of a series.
 
@@ -124,16 +140,14 @@ def wilder_rsi_values(close: np.ndarray, period: int = 14) -> np.ndarray:
     if len(close) <= period:
         return out
     change = np.diff(close)
-    gains, losses = np.maximum(change, 0).tolist(), np.maximum(-change, 0).tolist()
-    g, lo = sum(gains[:period]) / period, sum(losses[:period]) / period
-    least = np.inf
-    for i in range(period, len(close)):
-        if i > period:
-            g = ((period - 1) * g + gains[i - 1]) / period
-            lo = ((period - 1) * lo + losses[i - 1]) / period
-        if total := g + lo:
-            out[i] = 100 * g / total
-            least = min(least, total)
+    means = []
+    for moves in (np.maximum(change, 0), np.maximum(-change, 0)):
+        seed = moves[:period].mean()
+        means.append(np.concatenate([[seed], smoothed(moves[period:], 1 / period, seed)]))
+    total = means[0] + means[1]
+    known = total > 0
+    out[period:][known] = 100 * means[0][known] / total[known]
+    least = total[known].min(initial=np.inf)
     if least < 1e-250 or (np.abs(out - RSI_LIMIT) < 1e-9).any():
         return _exact_wilder_rsi(close, period)
     return out

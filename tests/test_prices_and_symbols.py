@@ -54,3 +54,21 @@ def test_flat_days_return_plain_zero(spark):
     df = indicators.returns(strategy.crossover_signal(series(spark, [3.0, 2.0, 1.0]), 1, 2))
     found = [r.strat_ret for r in strategy.strategy_returns(df).collect()]
     assert [str(x) for x in found] == ["0.0"] * 3
+
+
+def test_smoothing_in_blocks_equals_row_by_row():
+    chance = np.random.default_rng(2)
+    for size in (1, 15, 64, 65, 700):
+        close = np.round(50 + chance.normal(0, 1, size).cumsum(), 2)
+        average, expected = close[0], []
+        for price in close:
+            average += 2 / 13 * (price - average)
+            expected.append(average)
+        assert indicators.ema_values(close, 12) == pytest.approx(expected, rel=1e-12)
+    assert set(indicators.ema_values(np.full(200, 12.34), 26)) == {12.34}
+
+
+def test_prices_far_below_zero_are_no_error(spark):
+    df = spark.createDataFrame([("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), -3e6 - i % 4) for i in range(20)], "symbol string, date date, close double")
+    found = [r.rsi for r in indicators.rsi_simple(df).orderBy("date").collect()]
+    assert found[:13] == [None] * 13 and all(0 < rsi < 100 for rsi in found[13:])
