@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barworks.operators.merge import bar_candidates, checked_deliveries, latest_wins
 from barworks.session import new_run_dir, write_by_verdict, write_table
+from barworks.sources.bar_table import write_bar_table
 from barworks.sources.csv_files import parse_csv_drops
 from barworks.sources.landing import ingest_bar_rows
 from barworks.sources.tables import read_table
@@ -78,5 +79,5 @@ class Warehouse:
 
     @cached_property
     def saved_bars(self) -> DataFrame:
-        """The canonical bars, written once for this run."""
-        return self.saved("bars", self.bars)
+        """The canonical bars, written once for this run in buckets of symbols."""
+        return write_bar_table(self.bars, f"{self.run_dir}/bars")
