@@ -43,28 +43,27 @@ def _pair_rows(pairs, lengths) -> Column:
                               F.lit(lengths.index(l_) + 1).alias("li")) for s, l_ in pairs])
 
 
-def _explode_positions(frame: DataFrame, pairs, lengths, keys, rsi: str | None) -> DataFrame:
+def explode_positions(frame: DataFrame, pairs, lengths, keys, rsi: str | None, trades: bool = False) -> DataFrame:
     """One row per input row and pair with ``r``: the pair's strategy return on that row.
 
     The position on row t is the signal of row t - 1, so sums, row number and RSI are lagged
-    before the explosion; no window ever runs over the exploded rows.
+    before the explosion; no window ever runs over the exploded rows. With ``trades``, ``traded`` says
+    whether the position differs from that of the row before.
     """
     w = series_window(keys)
-    f = frame.select(*keys, "date", "ret",
-                     F.lag("sums", 1).over(w).alias("psums"),
-                     (F.col("rn") - 1).alias("prn"),
-                     *([F.lag(rsi, 1).over(w).alias("prsi")] if rsi else []))
-    f = f.select(*keys, "date", "ret", "psums", "prn", *(["prsi"] if rsi else []),
-                 F.inline(_pair_rows(pairs, lengths)))
-    s_sum = F.element_at("psums", F.col("si"))
-    l_sum = F.element_at("psums", F.col("li"))
-    held = ((F.col("prn") >= F.col("long_w"))
-            & (times(s_sum, F.col("long_w")) > times(l_sum, F.col("short_w"))))
-    if rsi:
-        held = held & (F.col("prsi") < RSI_LIMIT)
-    held = F.coalesce(held, F.lit(False))
-    return f.select(*keys, "short_w", "long_w", "date",
-                    F.when(held, F.col("ret")).otherwise(F.lit(0.0)).alias("r"))
+    behind = (1, 2) if trades else (1,)
+    lagged = [F.lag(c, n).over(w).alias(f"{c}_{n}") for n in behind for c in ("sums", *([rsi] if rsi else []))]
+    f = frame.select(*keys, "date", "ret", "rn", *lagged)
+    f = f.select(*f.columns, F.inline(_pair_rows(pairs, lengths)))
+
+    def held(n: int) -> Column:
+        sums = F.col(f"sums_{n}")
+        above = ((F.col("rn") - n >= F.col("long_w"))
+                 & (times(F.element_at(sums, F.col("si")), F.col("long_w")) > times(F.element_at(sums, F.col("li")), F.col("short_w"))))
+        return F.coalesce(above & (F.col(f"{rsi}_{n}") < RSI_LIMIT) if rsi else above, F.lit(False))
+
+    return f.select(*keys, "short_w", "long_w", "date", F.when(held(1), F.col("ret")).otherwise(F.lit(0.0)).alias("r"),
+                    *([(held(1) != held(2)).alias("traded")] if trades else []))
 
 
 def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
@@ -90,7 +89,7 @@ def score_series(series: DataFrame, pairs=None, digits: int = 4, keys=("symbol",
     pairs = pairs or grid_pairs()
     lengths = window_lengths(pairs)
     frame = with_window_sums(series, lengths, keys)
-    rows = _explode_positions(frame, pairs, lengths, keys, rsi="rsi")
+    rows = explode_positions(frame, pairs, lengths, keys, rsi="rsi")
     g = geometric_sharpe(F.col("r"))
     scored = rows.groupBy(*keys, "short_w", "long_w").agg(
         F.bool_or(F.col("r") != 0).alias("traded"), g["ann_return"].alias("ann_return"),
@@ -118,7 +117,7 @@ def grid_search_holdout(split_rows: DataFrame, pairs=None) -> DataFrame:
     lengths = window_lengths(pairs)
     train = split_rows.where(F.col("split") == "train").select("symbol", "date", "close", "ret")
     frame = with_window_sums(train, lengths)
-    rows = _explode_positions(frame, pairs, lengths, ["symbol"], rsi=None)
+    rows = explode_positions(frame, pairs, lengths, ["symbol"], rsi=None)
     return rows.groupBy("symbol", "short_w", "long_w").agg(
         arithmetic_sharpe(F.col("r")).alias("sharpe")).select(*SCORE_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators import dataset, gaps, indicators, merge, metrics, requests, search, strategy, trades
-from barworks.plans import studies, walk_forward
+from barworks.plans import costs, studies, walk_forward
 from barworks.plans.warehouse import Warehouse
 from barworks.sources import csv_files, landing, vendor
 from barworks.sources.tables import read_table, table_path
@@ -546,6 +546,14 @@ def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_files.read_bars_csv(spark, out)
 
 
+# ----------------------------------------------------------------------------- trading costs
+
+def trading_costs_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-sample strategies, and the pair that is best after fees, at four fees per trade."""
+    series, scores, best = _full_sample_parts(Warehouse(spark, data_dir, "trading_costs_study"))
+    return costs.cost_study(series, scores, best)
+
+
 # ----------------------------------------------------------------------------- incremental runs
 
 def incremental_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
