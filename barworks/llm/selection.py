@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TEXT_HASH = "text_hash"  # tells texts apart that share an id
+TEXT_HASH = "__text_hash"  # tells texts apart that share an id; documents have no column of this name
 
 
 def with_text_hash(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -14,7 +14,7 @@ def with_text_hash(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def drop_rejected(df: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` without the documents that ``verdicts`` (id, text_hash, kept) rejects.
+    """``df`` without the documents that ``verdicts`` (id, TEXT_HASH, kept) rejects.
 
     A rejected text goes with all its repeats under the same id; other texts under that id stay. Rows without an id stay, since no verdict can name them.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barworks.llm import line_blocks, resampling, rules, sharding, tool_calls
+from barworks.llm.selection import drop_rejected, with_text_hash
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -214,3 +215,9 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     good = {i for i, b in enumerate(bad) if not b}
     assert len(packed - good) <= 2 and len(good - packed) < 0.05 * len(good)
     assert len(texts) + 1 not in packed
+
+
+def test_documents_keep_their_columns_when_others_are_rejected(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (2, "a", "z")], "doc_id long, text string, text_hash string")
+    verdicts = with_text_hash(df).withColumn("kept", F.expr("doc_id = 2 or text = 'b'"))
+    assert sorted(map(tuple, drop_rejected(df, verdicts).collect())) == [(1, "b", "y"), (2, "a", "z")]
