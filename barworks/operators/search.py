@@ -67,9 +67,12 @@ def explode_positions(frame: DataFrame, pairs, lengths, keys, rsi: str | None, t
 
 
 def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
-    """Aggregates for annualised return, volatility and their ratio (risk-free rate 0)."""
+    """Aggregates for annualised return and volatility, whose ratio is the Sharpe (risk-free rate 0).
+
+    The return is null where prices below zero leave no real root.
+    """
     n = F.count(r)
-    ann_return = F.pow(F.product(F.lit(1.0) + r), F.lit(float(periods)) / n) - F.lit(1.0)
+    ann_return = F.nanvl(F.pow(F.product(F.lit(1.0) + r), F.lit(float(periods)) / n), F.lit(None).cast("double")) - F.lit(1.0)
     ann_vol = F.stddev_samp(r) * F.lit(math.sqrt(periods))
     return {"ann_return": ann_return, "ann_vol": ann_vol}
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators import dataset, gaps, indicators, merge, metrics, requests, search, strategy, trades
-from barworks.plans import costs, studies, walk_forward
+from barworks.plans import costs, market, price_quality, studies, walk_forward
 from barworks.plans.warehouse import Warehouse
 from barworks.sources import csv_files, landing, vendor
 from barworks.sources.tables import read_table, table_path
@@ -462,6 +462,42 @@ def walk_forward_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward.portfolio(_walk_forward_days(Warehouse(spark, data_dir, "walk_forward_portfolio")))
 
 
+def leaders_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the symbols whose tuned rule scored best on past data also do best in the year after."""
+    wh = Warehouse(spark, data_dir, "leaders_next_year")
+    return walk_forward.leaders_next_year(walk_forward.yearly_results(_walk_forward_days(wh)), f"{wh.run_dir}/leaders")
+
+
+def market_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether tuned, filtered rules improve if they only hold while enough of the market trends upward."""
+    wh = Warehouse(spark, data_dir, "market_sentiment_study")
+    series, _, best = _full_sample_parts(wh)
+    mood = wh.saved("mood", market.market_mood(wh.saved_bars))
+    return market.sentiment_study(studies.tuned_signals(series, best), mood)
+
+
+# ----------------------------------------------------------------------------- prices that mislead
+
+def bad_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far impossible closes distort each symbol's in-sample results; all such bars are written for repair.
+
+    The study runs again without them, for the symbols that have any in its window.
+    """
+    wh = Warehouse(spark, data_dir, "bad_price_study")
+    series, _, best = _full_sample_parts(wh)
+    bad = wh.saved("bad_bars", wh.saved_bars.where(price_quality.BAD)).where(F.col("date") >= strategy.five_year_start(AS_OF))
+    clean = wh.saved("clean_series", strategy.look_back_series(price_quality.without_bad_bars(wh.saved_bars, bad), AS_OF))
+    clean_best = wh.saved("clean_best_params", search.best_params_full_sample(search.score_series(clean)))
+    return price_quality.price_distortion(studies.full_sample_panel(series, best), studies.full_sample_panel(clean, clean_best), bad)
+
+
+def dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-sample strategies against buy-and-hold once dividends count."""
+    wh = Warehouse(spark, data_dir, "dividend_study")
+    series, _, best = _full_sample_parts(wh)
+    return price_quality.dividend_study(series, best, wh.saved_bars)
+
+
 # ----------------------------------------------------------------------------- holdout study
 
 def _holdout_parts(wh: Warehouse):
@@ -662,20 +698,28 @@ def gru_direction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.direction_report(found.join(labels, ["symbol", "date"]))
 
 
-def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole out-of-sample study with the GRU as a fifth strategy ('Ret_AI'): total return and
-    days per symbol and strategy, with each symbol's tuned pair."""
+def _panel_with_model(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The out-of-sample panel with the trained GRU as a fifth strategy ('Ret_AI'), and the tuned pairs."""
     from barworks.operators import gru
 
-    wh = Warehouse(spark, data_dir, "holdout_study")
     split_rows, best = _holdout_parts(wh)
-    samples = _samples(wh)
-    weights, _ = gru.train_gru(samples.where(F.col("split") == "train"))
-    weights = wh.saved("gru_weights", weights)
+    samples, weights, _ = _trained_model(wh)
     preds = gru.predict_gru(samples.where(F.col("split") == "test"), weights)
     ai = model_returns(dataset.evaluation_window(split_rows), preds).select(
         "symbol", F.lit("Ret_AI").alias("strategy"), "date", F.col("strat_ret").alias("ret"))
-    panel = studies.holdout_panel(split_rows, best).unionByName(ai)
+    return studies.holdout_panel(split_rows, best).unionByName(ai), best
+
+
+def holdout_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole out-of-sample study with the GRU as a fifth strategy: total return and days per symbol
+    and strategy, with each symbol's tuned pair."""
+    wh = Warehouse(spark, data_dir, "holdout_study")
+    panel, best = _panel_with_model(wh)
     totals = metrics.total_return(panel).join(best.select("symbol", "short_w", "long_w"), "symbol")
     return wh.saved("totals", totals.select("symbol", "strategy", "total_return", "days",
                                             "short_w", "long_w"))
+
+
+def market_regime_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which strategies, the GRU among them, do well in rising, falling and sideways months on unseen days."""
+    return market.regime_study(_panel_with_model(Warehouse(spark, data_dir, "market_regime_study"))[0])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barworks.operators.indicators import series_window
 from barworks.operators.metrics import risk_table
+from barworks.operators.ranking import ranked
 from barworks.operators.search import best_params_full_sample, score_series
 from barworks.operators.strategy import five_year_start, rule_series
 from barworks.plans.studies import tuned_signals
@@ -58,3 +59,17 @@ def portfolio(days: DataFrame) -> DataFrame:
     panel = means.unpivot(["date"], ["tuned", "default", "ret"], "column", "ret").select(name.alias("strategy"), "date", "ret")
     table = risk_table(panel, ["strategy"], F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"))
     return table.select("strategy", "first_date", "last_date", "days", "ann_return", "ann_vol", "sharpe", "max_drawdown")
+
+
+def leaders_next_year(results: DataFrame, path: str) -> DataFrame:
+    """What each tenth of a year's symbols earned, the tenths formed by the score that chose their pairs on earlier bars.
+
+    ``results`` are ``yearly_results``; they are written to ``path`` in order of their scores. Tenth 1 had the best. Equal scores
+    go by symbol.
+    """
+    rows = ranked(results, ["year"], [F.desc("train_sharpe"), F.asc("symbol")], path)
+    sizes = rows.groupBy("year").agg(F.count("*").alias("size"))
+    beats = F.round("total_return", 9) > F.round("benchmark_return", 9)
+    return rows.join(sizes, "year").groupBy("year", F.expr("int((rank - 1) * 10 div size + 1)").alias("tenth")).agg(
+        F.count("*").alias("symbols"), F.avg("train_sharpe").alias("mean_train_sharpe"), F.avg("total_return").alias("mean_return"),
+        F.avg("benchmark_return").alias("mean_benchmark_return"), F.count_if(beats).alias("beats_benchmark"))
