@@ -25,6 +25,8 @@ SEED = 42
 SLICE = 1 << 16      # shingles whose bits are counted at once
 BLOCKS = 6           # bit blocks of a fingerprint
 CELL_ROWS = 4096     # fingerprints compared with one another in one cell
+HELD_ROWS = 1 << 16  # fingerprints after which a task compares the cells it has read in full
+HOT_SHARE = 1000     # a fingerprint with more than one in so many rows is joined without a shuffle
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -175,19 +177,31 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         keyed.join(shared, "key")
         .select("print", "key", mine.alias("mine"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
         .select("print", F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("cell"))
-        .repartition("cell")
+        .repartition("cell").sortWithinPartitions("cell")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = list(batches)
-        if read:
-            table = pa.Table.from_batches(read)
-            u, v = spanning_links(table["cell"].to_numpy(), table["print"].to_numpy(), radius)
+        for cell, found in whole_cells(batches):
+            u, v = spanning_links(cell, found, radius)
             yield pa.record_batch({"u": u, "v": v})
 
     return cells.mapInArrow(run, "u long, v long")
 
 
+def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = HELD_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells and fingerprints of rows sorted by cell, in portions of at least ``rows`` that part no cell."""
+    cells, prints = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        cells = np.concatenate([cells, batch["cell"].to_numpy()])
+        prints = np.concatenate([prints, batch["print"].to_numpy()])
+        complete = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
+        if complete >= rows:
+            yield cells[:complete], prints[:complete]
+            cells, prints = cells[complete:], prints[complete:]
+    if len(cells):
+        yield cells, prints
+
+
 def near_duplicates(df: DataFrame, id_col: str, text_col: str, run_dir: str,
                     shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """One row per row of ``df``: its id, ``fingerprint`` in hexadecimal digits, and ``component_id``.
@@ -198,14 +212,17 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, run_dir: str,
     null is never a component's name unless all of its ids are null.
     """
     rows = write_table(fingerprints(df, id_col, text_col, shingle_words), f"{run_dir}/prints")
-    distinct = write_table(rows.groupBy("print").agg(F.min("id").alias("first")), f"{run_dir}/distinct")
+    distinct = write_table(rows.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("copies")), f"{run_dir}/distinct")
     links = connected_components(near_links(distinct, radius), run_dir)
     linked = distinct.join(links.withColumnRenamed("node", "print"), "print")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     named = linked.join(lowest, "component").select("print", "lowest")
     names = distinct.join(named, "print", "left").select(
-        "print", F.coalesce("lowest", "first").alias("component_id"))
-    return rows.join(names, "print").select(
+        "print", F.coalesce("lowest", "first").alias("component_id"), (F.col("copies") * HOT_SHARE > rows.count()).alias("hot"))
+    # Fewer than HOT_SHARE fingerprints can be hot, so their names are broadcast and their rows stay where they are.
+    marked = rows.join(F.broadcast(names.where("hot")), "print", "left")
+    spread = marked.where("hot is null").select("id", "print").join(names.where("not hot"), "print")
+    return marked.where("hot").unionByName(spread).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -2,6 +2,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -65,6 +66,25 @@ def test_bit_sliced_links_equal_brute_force_in_large_cells():
         assert components(ids, list(zip(u.tolist(), v.tolist()))) == components(ids, value)
 
 
+def test_portions_hold_whole_cells():
+    cells = np.sort(np.random.default_rng(5).integers(-9, 9, 500))
+    batches = [pa.record_batch({"cell": cells[i:i + 7], "print": np.arange(500)[i:i + 7]}) for i in range(0, 500, 7)]
+    portions = list(simhash.whole_cells(iter(batches), 60))
+    assert np.concatenate([c for c, _ in portions]).tolist() == cells.tolist()
+    assert np.concatenate([p for _, p in portions]).tolist() == list(range(500))
+    assert len(portions) > 4 and all(a[-1] < b[0] for (a, _), (b, _) in zip(portions, portions[1:]))
+    assert list(simhash.whole_cells(iter([]))) == []
+
+
+def test_hot_fingerprints_are_named_like_others(spark, tmp_path, monkeypatch):
+    chance = Random(6)
+    texts = [prose(chance, 40) for _ in range(30)] + [prose(chance, 30)] * 25 + [None] * 9 + ["twice"] * 2
+    monkeypatch.setattr(simhash, "HOT_SHARE", 5)
+    found = simhash.near_duplicates(documents(spark, texts), "doc_id", "text", str(tmp_path)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: texts.index(t) for i, t in enumerate(texts)}
+    assert len(found) == len(texts)
+
+
 def test_repeated_and_missing_ids(spark, tmp_path):
     text = "one text that repeats in several rows of the table"
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, "no id", "c"), (None, "other words without any id here", "d")]
