@@ -10,15 +10,14 @@ and a daily series is bounded by the length of its trading history.
 
 from __future__ import annotations
 
-from decimal import Context, Decimal
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barworks.functions import EXACT_SUM, exact, rsi_from_sums
+from barworks.operators.crossovers import decimal_ticks
 
 KEYS = ("symbol",)
 
@@ -98,7 +97,6 @@ def rsi_simple(df: DataFrame, n: int = 14, keys=KEYS, price: str = "close") -> D
 # ---------------------------------------------------------------------------------------------
 # Recursive smoothers: one Python pass per series.
 
-_WIDE = Context(prec=800)  # digits enough for any double
 RSI_LIMIT = 75  # the level that strategies compare with
 
 
@@ -155,9 +153,7 @@ def wilder_rsi_values(close: np.ndarray, period: int = 14) -> np.ndarray:
 
 def _exact_wilder_rsi(close: np.ndarray, period: int) -> np.ndarray:
     """Averages as integers scaled by a growing power of ``period``; each ratio is rounded once."""
-    prices = [Decimal(repr(x)) for x in close.tolist()]
-    digits = max(0, *(-p.as_tuple().exponent for p in prices))
-    ticks = [int(p.scaleb(digits, _WIDE)) for p in prices]
+    ticks = decimal_ticks(close)
     changes = [b - a for a, b in zip(ticks, ticks[1:])]
     g = sum(c for c in changes[:period] if c > 0)
     lo = -sum(c for c in changes[:period] if c < 0)
@@ -173,14 +169,14 @@ def _exact_wilder_rsi(close: np.ndarray, period: int) -> np.ndarray:
 
 
 def _recursive_kernel(spans, period, names):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        close = pdf["close"].to_numpy(dtype="float64")
+    def kernel(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        close = series["close"].to_numpy().astype("float64")
         for span, name in zip(spans, names[: len(spans)]):
-            pdf[name] = ema_values(close, span)
+            series = series.append_column(name, pa.array(ema_values(close, span)))
         if period:
-            pdf[names[-1]] = wilder_rsi_values(close, period)
-        return pdf
+            series = series.append_column(names[-1], pa.array(wilder_rsi_values(close, period)))
+        return series
     return kernel
 
 
@@ -195,8 +191,7 @@ def recursive_indicators(df: DataFrame, keys=KEYS, spans=(12, 26), wilder_period
     names = ema_names + ([rsi_name] if wilder_period else [])
     schema = T.StructType(list(df.schema.fields)
                           + [T.StructField(n, T.DoubleType()) for n in names])
-    out = df.groupBy(*keys).applyInPandas(_recursive_kernel(tuple(spans), wilder_period, names),
-                                          schema)
+    out = df.groupBy(*keys).applyInArrow(_recursive_kernel(tuple(spans), wilder_period, names), schema)
     # NaN marks a missing value inside the kernel; outside it is null.
     for n in names:
         out = out.withColumn(n, F.nanvl(F.col(n), F.lit(None).cast("double")))
