@@ -1,22 +1,21 @@
 """Grid search over moving-average window pairs, best-pair selection and score reshaping.
 
-The grid is small and fixed by its parameters (60 pairs by default), so it is inlined into the
-plan as a literal array and exploded next to each row; each row carries the exact window sums of
-all 14 distinct lengths, lagged by one row, from which every pair's position follows. The
-explosion, the per-pair aggregation and the top-1 all reuse the partitioning by symbol that the
-windows created: there is no shuffle of the 60-fold rows.
+The grid is small and fixed by its parameters (60 pairs by default), and a daily series is bounded by
+its trading history. So each series is shuffled once and tried with all pairs in one NumPy pass; what
+leaves the pass is one row per series and pair, never one per day and pair.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barworks.functions import times
-from barworks.operators.indicators import series_window
-from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, look_back_series, with_window_sums
+from barworks.operators.crossovers import above, day_before
+from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, look_back_series
 
 # The studied grid: short windows 5 to 40 by 5, long windows 30 to 100 by 10, short < long.
 GRID_SHORTS = list(range(5, 41, 5))
@@ -36,34 +35,38 @@ def window_lengths(pairs, extra=(DEFAULT_SHORT, DEFAULT_LONG)) -> list[int]:
     return sorted({n for p in pairs for n in p} | set(extra))
 
 
-def _pair_rows(pairs, lengths) -> Column:
-    """The grid as a literal array of (short_w, long_w, index of short, index of long)."""
-    return F.array(*[F.struct(F.lit(s).alias("short_w"), F.lit(l_).alias("long_w"),
-                              F.lit(lengths.index(s) + 1).alias("si"),
-                              F.lit(lengths.index(l_) + 1).alias("li")) for s, l_ in pairs])
+def pair_figures(series: DataFrame, pairs, keys=("symbol",), rsi: str | None = None, fees=(0,)) -> DataFrame:
+    """What each pair's rule did on each whole series, in one pass per series.
 
-
-def explode_positions(frame: DataFrame, pairs, lengths, keys, rsi: str | None, trades: bool = False) -> DataFrame:
-    """One row per input row and pair with ``r``: the pair's strategy return on that row.
-
-    The position on row t is the signal of row t - 1, so sums, row number and RSI are lagged
-    before the explosion; no window ever runs over the exploded rows. With ``trades``, ``traded`` says
-    whether the position differs from that of the row before.
+    One row per series, pair and fee (in hundredths of a percent of the traded value): ``earned`` (whether any day had a
+    return), ``trades`` (days whose position differs from the day before), ``days``, and the ``growth`` of one unit, ``mean`` and
+    sample ``sd`` of the daily returns after the fee. With ``rsi`` a signal only counts while that column is below RSI_LIMIT.
     """
-    w = series_window(keys)
-    behind = (1, 2) if trades else (1,)
-    lagged = [F.lag(c, n).over(w).alias(f"{c}_{n}") for n in behind for c in ("sums", *([rsi] if rsi else []))]
-    f = frame.select(*keys, "date", "ret", "rn", *lagged)
-    f = f.select(*f.columns, F.inline(_pair_rows(pairs, lengths)))
-
-    def held(n: int) -> Column:
-        sums = F.col(f"sums_{n}")
-        above = ((F.col("rn") - n >= F.col("long_w"))
-                 & (times(F.element_at(sums, F.col("si")), F.col("long_w")) > times(F.element_at(sums, F.col("li")), F.col("short_w"))))
-        return F.coalesce(above & (F.col(f"{rsi}_{n}") < RSI_LIMIT) if rsi else above, F.lit(False))
-
-    return f.select(*keys, "short_w", "long_w", "date", F.when(held(1), F.col("ret")).otherwise(F.lit(0.0)).alias("r"),
-                    *([(held(1) != held(2)).alias("traded")] if trades else []))
+    shorts, longs = (np.array(side, dtype=np.int64) for side in zip(*pairs))
+
+    def kernel(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        signals = above(rows["close"].to_numpy(), shorts, longs)
+        if rsi:
+            signals &= rows[rsi].to_numpy() < RSI_LIMIT
+        held = day_before(signals)
+        traded = held != day_before(held)
+        plain, days, parts = np.where(held, rows["ret"].to_numpy(), 0.0), len(rows), []
+        for fee in fees:
+            r = np.where(traded, (1 + plain) * (1 - fee / 10_000) - 1, plain) if fee else plain
+            mean = r.mean(axis=1)
+            sd = pa.array(np.sqrt(np.square(r - mean[:, None]).sum(axis=1) / (days - 1))) if days > 1 else pa.nulls(len(r), pa.float64())
+            parts.append(pa.table({
+                **{name: pa.repeat(value, len(r)) for name, value in zip(keys, key)},
+                "short_w": shorts.astype(np.int32), "long_w": longs.astype(np.int32), "fee_bps": np.full(len(r), fee, dtype=np.int32),
+                "earned": (plain != 0).any(axis=1), "trades": traded.sum(axis=1), "days": np.full(len(r), days),
+                "growth": (1 + r).prod(axis=1), "mean": mean, "sd": sd}))
+        return pa.concat_tables(parts)
+
+    named = ", ".join(f"`{name}` {series.schema[name].dataType.simpleString()}" for name in keys)
+    needed = series.select(*keys, "date", "close", "ret", *([rsi] if rsi else []))
+    return needed.groupBy(*keys).applyInArrow(kernel, f"{named}, short_w int, long_w int, fee_bps int, earned boolean, trades bigint, "
+                                                      "days bigint, growth double, mean double, sd double")
 
 
 def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
@@ -71,10 +74,13 @@ def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Co
 
     The return is null where prices below zero leave no real root.
     """
-    n = F.count(r)
-    ann_return = F.nanvl(F.pow(F.product(F.lit(1.0) + r), F.lit(float(periods)) / n), F.lit(None).cast("double")) - F.lit(1.0)
-    ann_vol = F.stddev_samp(r) * F.lit(math.sqrt(periods))
-    return {"ann_return": ann_return, "ann_vol": ann_vol}
+    return annual_figures(F.product(F.lit(1.0) + r), F.count(r), F.stddev_samp(r), periods)
+
+
+def annual_figures(growth: Column, days: Column, sd: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
+    """Annualised return and volatility from the growth of one unit, the number of days and the daily deviation."""
+    ann_return = F.nanvl(F.pow(growth, F.lit(float(periods)) / days), F.lit(None).cast("double")) - F.lit(1.0)
+    return {"ann_return": ann_return, "ann_vol": sd * F.lit(math.sqrt(periods))}
 
 
 def grid_search_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
@@ -89,25 +95,21 @@ def score_series(series: DataFrame, pairs=None, digits: int = 4, keys=("symbol",
     Pairs that never trade, or whose Sharpe is undefined, get no row. Sharpe is rounded to
     ``digits`` places, as the ranking that follows compares rounded values.
     """
-    pairs = pairs or grid_pairs()
-    lengths = window_lengths(pairs)
-    frame = with_window_sums(series, lengths, keys)
-    rows = explode_positions(frame, pairs, lengths, keys, rsi="rsi")
-    g = geometric_sharpe(F.col("r"))
-    scored = rows.groupBy(*keys, "short_w", "long_w").agg(
-        F.bool_or(F.col("r") != 0).alias("traded"), g["ann_return"].alias("ann_return"),
-        g["ann_vol"].alias("ann_vol"))
-    sharpe = F.round(F.try_divide(F.col("ann_return"), F.col("ann_vol")), digits)
-    return (scored.where(F.col("traded")).withColumn("sharpe", sharpe)
-                  .where(F.col("sharpe").isNotNull()).select(*keys, *SCORES))
+    figures = pair_figures(series, pairs or grid_pairs(), keys, rsi="rsi").where("earned")
+    g = annual_figures(F.col("growth"), F.col("days"), F.col("sd"))
+    sharpe = F.round(F.try_divide(g["ann_return"], g["ann_vol"]), digits)
+    return figures.select(*keys, "short_w", "long_w", sharpe.alias("sharpe")).where(F.col("sharpe").isNotNull())
 
 
 def arithmetic_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> Column:
     """``mean / sample sd * sqrt(periods)``; exactly 0 when sd is 0; null under 2 values."""
-    sd = F.stddev_samp(r)
-    return (F.when(F.count(r) < 2, F.lit(None).cast("double"))
+    return mean_over_deviation(F.avg(r), F.count(r), F.stddev_samp(r), periods)
+
+
+def mean_over_deviation(mean: Column, days: Column, sd: Column, periods: int = PERIODS_PER_YEAR) -> Column:
+    return (F.when(days < 2, F.lit(None).cast("double"))
             .when(sd == 0, F.lit(0.0))
-            .otherwise(F.avg(r) / sd * F.lit(math.sqrt(periods))))
+            .otherwise(mean / sd * F.lit(math.sqrt(periods))))
 
 
 def grid_search_holdout(split_rows: DataFrame, pairs=None) -> DataFrame:
@@ -116,13 +118,9 @@ def grid_search_holdout(split_rows: DataFrame, pairs=None) -> DataFrame:
     Averages restart at the slice's first row and warm-up rows count as zero returns. Test rows
     are filtered out before any window, so they cannot affect a score.
     """
-    pairs = pairs or grid_pairs()
-    lengths = window_lengths(pairs)
-    train = split_rows.where(F.col("split") == "train").select("symbol", "date", "close", "ret")
-    frame = with_window_sums(train, lengths)
-    rows = explode_positions(frame, pairs, lengths, ["symbol"], rsi=None)
-    return rows.groupBy("symbol", "short_w", "long_w").agg(
-        arithmetic_sharpe(F.col("r")).alias("sharpe")).select(*SCORE_COLUMNS)
+    train = split_rows.where(F.col("split") == "train")
+    sharpe = mean_over_deviation(F.col("mean"), F.col("days"), F.col("sd"))
+    return pair_figures(train, pairs or grid_pairs()).select("symbol", "short_w", "long_w", sharpe.alias("sharpe"))
 
 
 def best_params_holdout(scores: DataFrame, digits: int = 9) -> DataFrame:

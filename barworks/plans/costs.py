@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.operators.indicators import series_window
-from barworks.operators.search import explode_positions, geometric_sharpe, grid_pairs, window_lengths
-from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, with_window_sums
+from barworks.operators.search import annual_figures, geometric_sharpe, grid_pairs, pair_figures
+from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT
 from barworks.plans.studies import FULL_SAMPLE_STRATEGIES, tuned_signals
 
 FEES = (0, 10, 25, 50)  # hundredths of a percent of the traded value
@@ -40,10 +40,11 @@ def retuned(series: DataFrame, scores: DataFrame, fees=FEES, digits: int = 4) ->
     Only pairs in ``scores`` (those that score without fees) compete. Sharpe is compared at ``digits`` places; ties go to the
     smallest long, then short window.
     """
-    lengths = window_lengths(grid_pairs())
-    rows = explode_positions(with_window_sums(series, lengths), grid_pairs(), lengths, ["symbol"], rsi="rsi", trades=True)
     pair = ["symbol", "short_w", "long_w"]
-    figures = _by_fee(rows, pair, fees).join(scores.select(*pair), pair, "left_semi")
+    found = pair_figures(series, grid_pairs(), rsi="rsi", fees=fees).join(scores.select(*pair), pair, "left_semi")
+    g = annual_figures(F.col("growth"), F.col("days"), F.col("sd"))
+    figures = found.select(*pair, "trades", "fee_bps", *[c.alias(name) for name, c in g.items()]).withColumn(
+        "sharpe", F.try_divide("ann_return", "ann_vol"))
     order = Window.partitionBy("symbol", "fee_bps").orderBy(F.desc_nulls_last(F.round("sharpe", digits)), F.asc("long_w"), F.asc("short_w"))
     return figures.withColumn("_k", F.row_number().over(order)).where("_k = 1").drop("_k")
 

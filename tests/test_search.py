@@ -109,3 +109,10 @@ def test_score_matrix_has_every_short_window_and_melts_back(spark):
     assert set(cells) == {(s, w) for s in "AB" for w in range(5, 41, 5)}
     assert cells["A", 10].l40 == 1.5 and cells["A", 5].l100 == -0.25 and cells["A", 10].l50 is None
     assert sorted(tuple(r) for r in search.melt_scores(matrix).collect()) == sorted(rows)
+
+
+def test_searches_make_no_row_per_day_and_pair(bars, capsys):
+    search.score_series(bars.withColumn("rsi", F.lit(50.0))).explain()
+    search.grid_search_holdout(bars.withColumn("split", F.lit("train"))).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FlatMapGroupsInArrow") == 2 and "Generate" not in plans
