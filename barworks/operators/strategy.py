@@ -8,10 +8,14 @@ yesterday's signal, so no row ever trades on its own close.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barworks.functions import times
+from barworks.operators import crossovers
 from barworks.operators.indicators import (
     KEYS, RSI_LIMIT, recursive_indicators, returns, series_window, window_sums, with_row_number,
 )
@@ -92,6 +96,23 @@ def with_window_sums(series: DataFrame, lengths, keys=KEYS) -> DataFrame:
     return with_row_number(window_sums(series, lengths, keys), keys)
 
 
+def pair_signals(series: DataFrame, keys=KEYS) -> DataFrame:
+    """Add the crossover states ``default`` (20/60) and ``tuned``, the pair in the columns ``short_w`` and ``long_w``.
+
+    All rows of a series have the same pair. One NumPy pass per series, so any pair costs two window sums.
+    """
+    def kernel(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        pairs = [(DEFAULT_SHORT, DEFAULT_LONG), (rows["short_w"][0].as_py(), rows["long_w"][0].as_py())]
+        signals = crossovers.above(rows["close"].to_numpy(), *(np.array(side, dtype=np.int64) for side in zip(*pairs)))
+        for name, signal in zip(["default", "tuned"], signals):
+            rows = rows.append_column(name, pa.array(signal.astype(np.int32)))
+        return rows
+
+    schema = T.StructType([*series.schema.fields, *(T.StructField(name, T.IntegerType()) for name in ("default", "tuned"))])
+    return series.groupBy(*keys).applyInArrow(kernel, schema)
+
+
 def ma_backtest_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
                             short_w: int = DEFAULT_SHORT, long_w: int = DEFAULT_LONG,
                             years: int = 5, keys=KEYS) -> DataFrame:

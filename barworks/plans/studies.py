@@ -18,12 +18,9 @@ from barworks.operators.dataset import evaluation_window, time_split
 from barworks.operators.indicators import features, series_window
 from barworks.operators.metrics import performance_table, total_return
 from barworks.operators.search import (
-    best_params_full_sample, best_params_holdout, grid_pairs, grid_search_holdout, score_series,
-    window_lengths,
-)
-from barworks.operators.strategy import (
-    DEFAULT_LONG, DEFAULT_SHORT, above, rsi_gate, with_window_sums,
+    best_params_full_sample, best_params_holdout, grid_search_holdout, score_series,
 )
+from barworks.operators.strategy import pair_signals, rsi_gate
 
 FULL_SAMPLE_STRATEGIES = ["Default(20/60)", "Optimized_MA", "Optimized+RSI", "Benchmark"]
 HOLDOUT_STRATEGIES = ["Ret_BH", "Ret_Default", "Ret_Optimized", "Ret_Opt_RSI"]
@@ -50,11 +47,8 @@ def tuned_signals(series: DataFrame, best: DataFrame, keys=("symbol",)) -> DataF
     Adds ``default`` (20/60), ``tuned`` (the series' own pair in ``best``) and ``gated``, the
     tuned signal while RSI is below 75. A signal says what to hold over the next trading day.
     """
-    lengths = window_lengths(grid_pairs())
-    f = with_window_sums(series, lengths, keys).join(best, list(keys))
-    f = (f.withColumn("default", above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG))
-          .withColumn("tuned", above("sums", lengths, F.col("short_w"), F.col("long_w"))))
-    return f.withColumn("gated", rsi_gate(F.col("tuned"), F.col("rsi"))).drop("sums", "rn")
+    f = pair_signals(series.join(best, list(keys)), keys)
+    return f.withColumn("gated", rsi_gate(F.col("tuned"), F.col("rsi")))
 
 
 def full_sample_panel(series: DataFrame, best: DataFrame) -> DataFrame:
@@ -85,19 +79,14 @@ def holdout_panel(split_rows: DataFrame, best: DataFrame) -> DataFrame:
     The series run over the whole test slice, averages restarting there; only then are the
     evaluation dates kept, so early test rows still warm the averages up.
     """
-    lengths = window_lengths(grid_pairs())
-    test = split_rows.where(F.col("split") == "test")
-    test = test.join(best.select("symbol", F.col("short_w").alias("bs"),
-                                 F.col("long_w").alias("bl")), "symbol", "inner")
-    f = with_window_sums(test, lengths)
-    sig_def = above("sums", lengths, DEFAULT_SHORT, DEFAULT_LONG)
-    sig_opt = above("sums", lengths, F.col("bs"), F.col("bl"))
+    test = split_rows.where(F.col("split") == "test").select("symbol", "date", "split", "rn_in_split", "close", "ret", "rsi")
+    f = pair_signals(test.join(best.select("symbol", "short_w", "long_w"), "symbol"))
     wide = f.select(
         "symbol", "date", "split", "rn_in_split",
         F.col("ret").alias("b"),
-        (_lagged(sig_def) * F.col("ret") + F.lit(0.0)).alias("d"),
-        (_lagged(sig_opt) * F.col("ret") + F.lit(0.0)).alias("o"),
-        (_lagged(rsi_gate(sig_opt, F.col("rsi"))) * F.col("ret") + F.lit(0.0)).alias("r"))
+        (_lagged(F.col("default")) * F.col("ret") + F.lit(0.0)).alias("d"),
+        (_lagged(F.col("tuned")) * F.col("ret") + F.lit(0.0)).alias("o"),
+        (_lagged(rsi_gate(F.col("tuned"), F.col("rsi"))) * F.col("ret") + F.lit(0.0)).alias("r"))
     wide = evaluation_window(wide).select("symbol", "date", "b", "d", "o", "r")
     return to_panel(wide, dict(zip(["b", "d", "o", "r"], HOLDOUT_STRATEGIES)))
 
