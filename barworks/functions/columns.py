@@ -41,9 +41,8 @@ def normalize_symbol(c: Column) -> Column:
 
 def parse_day(c: Column) -> Column:
     """The calendar day at the start of a date text, or null unless it is a real yyyy-MM-dd day."""
-    day = F.regexp_extract(strip_ws(c), DAY_WITH_OPTIONAL_TIME, 1)
-    # The pattern fixes the layout; the cast rejects days that do not exist, such as 02-30.
-    return F.when(day != "", day.try_cast("date"))
+    # The pattern fixes the layout; the cast rejects other text, and days that do not exist, such as 02-30.
+    return F.regexp_extract(strip_ws(c), DAY_WITH_OPTIONAL_TIME, 1).try_cast("date")
 
 
 def utc_day(ts: Column) -> Column:

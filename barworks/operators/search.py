@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators.crossovers import above, day_before
-from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, look_back_series
+from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, five_year_start, look_back_series, rule_series
 
 # The studied grid: short windows 5 to 40 by 5, long windows 30 to 100 by 10, short < long.
 GRID_SHORTS = list(range(5, 41, 5))
@@ -42,31 +42,39 @@ def pair_figures(series: DataFrame, pairs, keys=("symbol",), rsi: str | None = N
     return), ``trades`` (days whose position differs from the day before), ``days``, and the ``growth`` of one unit, ``mean`` and
     sample ``sd`` of the daily returns after the fee. With ``rsi`` a signal only counts while that column is below RSI_LIMIT.
     """
-    shorts, longs = (np.array(side, dtype=np.int64) for side in zip(*pairs))
-
     def kernel(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
-        signals = above(rows["close"].to_numpy(), shorts, longs)
-        if rsi:
-            signals &= rows[rsi].to_numpy() < RSI_LIMIT
-        held = day_before(signals)
-        traded = held != day_before(held)
-        plain, days, parts = np.where(held, rows["ret"].to_numpy(), 0.0), len(rows), []
-        for fee in fees:
-            r = np.where(traded, (1 + plain) * (1 - fee / 10_000) - 1, plain) if fee else plain
-            mean = r.mean(axis=1)
-            sd = pa.array(np.sqrt(np.square(r - mean[:, None]).sum(axis=1) / (days - 1))) if days > 1 else pa.nulls(len(r), pa.float64())
-            parts.append(pa.table({
-                **{name: pa.repeat(value, len(r)) for name, value in zip(keys, key)},
-                "short_w": shorts.astype(np.int32), "long_w": longs.astype(np.int32), "fee_bps": np.full(len(r), fee, dtype=np.int32),
-                "earned": (plain != 0).any(axis=1), "trades": traded.sum(axis=1), "days": np.full(len(r), days),
-                "growth": (1 + r).prod(axis=1), "mean": mean, "sd": sd}))
-        return pa.concat_tables(parts)
+        strength = rows[rsi].to_numpy() if rsi else None
+        return series_figures(dict(zip(keys, key)), rows["close"].to_numpy(), rows["ret"].to_numpy(), strength, pairs, fees)
 
     named = ", ".join(f"`{name}` {series.schema[name].dataType.simpleString()}" for name in keys)
     needed = series.select(*keys, "date", "close", "ret", *([rsi] if rsi else []))
-    return needed.groupBy(*keys).applyInArrow(kernel, f"{named}, short_w int, long_w int, fee_bps int, earned boolean, trades bigint, "
-                                                      "days bigint, growth double, mean double, sd double")
+    return needed.groupBy(*keys).applyInArrow(kernel, f"{named}, {FIGURES}")
+
+
+FIGURES = ("short_w int, long_w int, fee_bps int, earned boolean, trades bigint, "
+           "days bigint, growth double, mean double, sd double")
+
+
+def series_figures(key: dict, close: np.ndarray, ret: np.ndarray, rsi: np.ndarray | None, pairs, fees=(0,)) -> pa.Table:
+    """The rows of ``pair_figures`` for one series in date order, named by ``key``."""
+    shorts, longs = (np.array(side, dtype=np.int64) for side in zip(*pairs))
+    signals = above(close, shorts, longs)
+    if rsi is not None:
+        signals &= rsi < RSI_LIMIT
+    held = day_before(signals)
+    traded = held != day_before(held)
+    plain, days, parts = np.where(held, ret, 0.0), len(close), []
+    for fee in fees:
+        r = np.where(traded, (1 + plain) * (1 - fee / 10_000) - 1, plain) if fee else plain
+        mean = r.mean(axis=1)
+        sd = pa.array(np.sqrt(np.square(r - mean[:, None]).sum(axis=1) / (days - 1))) if days > 1 else pa.nulls(len(r), pa.float64())
+        parts.append(pa.table({
+            **{name: pa.repeat(value, len(r)) for name, value in key.items()},
+            "short_w": shorts.astype(np.int32), "long_w": longs.astype(np.int32), "fee_bps": np.full(len(r), fee, dtype=np.int32),
+            "earned": (plain != 0).any(axis=1), "trades": traded.sum(axis=1), "days": np.full(len(r), days),
+            "growth": (1 + r).prod(axis=1), "mean": mean, "sd": sd}))
+    return pa.concat_tables(parts)
 
 
 def geometric_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
@@ -89,16 +97,34 @@ def grid_search_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
     return score_series(look_back_series(bars, as_of, years), pairs, digits)
 
 
+def searches_by_end(bars: DataFrame, ends: dict[str, Column], pairs=None, years: int = 5, digits: int = 4) -> DataFrame:
+    """``grid_search_full_sample`` for several last days at once, each under its name in the column ``search``.
+
+    An end in the past sees no later bars; the last of the ``ends`` sees all of them.
+    """
+    latest = F.greatest(*ends.values()) if len(ends) > 1 else next(iter(ends.values()))
+    seen = [F.when((F.col("date") >= five_year_start(end, years)) & ((F.col("date") <= end) | (end == latest)), F.lit(name))
+            for name, end in ends.items()]
+    first = F.least(*[five_year_start(end, years) for end in ends.values()]) if len(ends) > 1 else five_year_start(latest, years)
+    copies = bars.where(F.col("date") >= first).select("symbol", "date", "close", F.explode(F.array_compact(F.array(*seen))).alias("search"))
+    keys = ("symbol", "search")
+    return score_series(rule_series(copies, keys), pairs, digits, keys)
+
+
 def score_series(series: DataFrame, pairs=None, digits: int = 4, keys=("symbol",)) -> DataFrame:
     """Geometric Sharpe of every pair over each whole series of ``rule_series``, RSI filter on.
 
     Pairs that never trade, or whose Sharpe is undefined, get no row. Sharpe is rounded to
     ``digits`` places, as the ranking that follows compares rounded values.
     """
-    figures = pair_figures(series, pairs or grid_pairs(), keys, rsi="rsi").where("earned")
+    return score_figures(pair_figures(series, pairs or grid_pairs(), keys, rsi="rsi"), digits, keys)
+
+
+def score_figures(figures: DataFrame, digits: int = 4, keys=("symbol",)) -> DataFrame:
+    """The scores of ``score_series`` from the figures of its pairs."""
     g = annual_figures(F.col("growth"), F.col("days"), F.col("sd"))
     sharpe = F.round(F.try_divide(g["ann_return"], g["ann_vol"]), digits)
-    return figures.select(*keys, "short_w", "long_w", sharpe.alias("sharpe")).where(F.col("sharpe").isNotNull())
+    return figures.where("earned").select(*keys, "short_w", "long_w", sharpe.alias("sharpe")).where(F.col("sharpe").isNotNull())
 
 
 def arithmetic_sharpe(r: Column, periods: int = PERIODS_PER_YEAR) -> Column:

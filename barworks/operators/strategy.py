@@ -21,6 +21,7 @@ from barworks.operators.indicators import (
 )
 
 DEFAULT_SHORT, DEFAULT_LONG = 20, 60
+POSITIONS = ["default", "tuned", "gated"]
 
 
 def _as_col(v) -> Column:
@@ -113,6 +114,32 @@ def pair_signals(series: DataFrame, keys=KEYS) -> DataFrame:
     return series.groupBy(*keys).applyInArrow(kernel, schema)
 
 
+def series_positions(close: np.ndarray, rsi: np.ndarray, short_w: int, long_w: int) -> np.ndarray:
+    """What each rule of POSITIONS holds on each day of one series in date order."""
+    shorts, longs = np.array([DEFAULT_SHORT, short_w]), np.array([DEFAULT_LONG, long_w])
+    default, tuned = crossovers.above(close, shorts, longs)
+    return crossovers.day_before(np.stack([default, tuned, tuned & (rsi < RSI_LIMIT)]))
+
+
+def pair_positions(series: DataFrame, keys=KEYS) -> DataFrame:
+    """Add what three rules hold on each day: ``default`` (20/60), ``tuned`` (the pair of the columns ``short_w`` and ``long_w``)
+    and ``gated``, the tuned rule while the column ``rsi`` is below RSI_LIMIT.
+
+    A position is the signal of the series' row before. The pass that finds the signals sees whole series in order, so no window
+    has to shuffle and sort the rows again.
+    """
+    def kernel(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        held = series_positions(rows["close"].to_numpy(), rows["rsi"].to_numpy(), rows["short_w"][0].as_py(), rows["long_w"][0].as_py())
+        for name, position in zip(POSITIONS, held):
+            rows = rows.append_column(name, pa.array(position.astype(np.int32)))
+        return rows.drop_columns(["close", "rsi"])
+
+    kept = [field for field in series.schema.fields if field.name not in ("close", "rsi")]
+    schema = T.StructType([*kept, *(T.StructField(name, T.IntegerType()) for name in POSITIONS)])
+    return series.groupBy(*keys).applyInArrow(kernel, schema)
+
+
 def ma_backtest_full_sample(bars: DataFrame, as_of: str | Column = "2025-12-31",
                             short_w: int = DEFAULT_SHORT, long_w: int = DEFAULT_LONG,
                             years: int = 5, keys=KEYS) -> DataFrame:

@@ -9,7 +9,7 @@ is empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions import DECIMAL_TEXT, WHOLE_TEXT, normalize_symbol, parse_day
@@ -18,31 +18,21 @@ from barworks.sources.landing import PARSED_COLUMNS, distinct_lines, incomplete
 REQUIRED_FIELDS = ["Date", "Open", "High", "Low", "Close", "Volume"]
 PRICE_FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close",
                 "adj_close": "Adj Close"}
-
-
-def _field(name: str) -> Column:
-    """The text of header column ``name`` on this line, or null when the header lacks it."""
-    pos = F.array_position(F.col("names"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-
-
-def _not_decimal(text: Column) -> Column:
-    return (text != "") & ~text.rlike(DECIMAL_TEXT)
-
-
-def _number(text: Column) -> Column:
-    return F.when(text != "", text.try_cast("double"))
+READ_FIELDS = [*REQUIRED_FIELDS, "Adj Close"]
 
 
 def csv_files(csv_drops: DataFrame, download_requests: DataFrame) -> DataFrame:
     """One row per file: its header names and the symbol of its download request.
 
+    ``places`` says where on a line each of READ_FIELDS stands, from 0; a field that the header lacks is at -1.
     Files with a header but no request, and requests without a header line, are both kept so that
     a data line can tell the two failures apart.
     """
     headers = (csv_drops.where(F.col("line_no") == 0)
                .groupBy("load_id").agg(F.first("line").alias("header"))
                .select("load_id", F.split("header", ",", -1).alias("names")))
+    headers = headers.withColumn("places", F.array(*[(F.array_position("names", F.lit(name)) - 1).cast("int") for name in READ_FIELDS]))
+    headers = headers.withColumn("has_all", F.forall(F.slice("places", 1, len(REQUIRED_FIELDS)), lambda place: place >= 0))
     requests = download_requests.select(
         F.col("request_id").alias("load_id"),
         normalize_symbol(F.col("ticker")).alias("symbol"),
@@ -53,32 +43,31 @@ def csv_files(csv_drops: DataFrame, download_requests: DataFrame) -> DataFrame:
 def csv_records(csv_drops: DataFrame, download_requests: DataFrame) -> DataFrame:
     """Parse every non-empty data line and attach ``reason`` (null for a valid bar).
 
-    Copies of a line are kept; callers that need each line once remove them.
+    Copies of a line are kept; callers that need each line once remove them. The texts of a line are taken out once and
+    checked as an array: one long expression per field would be too much code for the JVM to compile.
     """
     data = csv_drops.where((F.col("line_no") > 0) & (F.col("line") != ""))
     lines = (data.join(csv_files(csv_drops, download_requests), "load_id", "left")
-             .withColumn("fields", F.split("line", ",", -1)))
-    has_all = F.lit(True)
-    for name in REQUIRED_FIELDS:
-        has_all = has_all & (F.array_position(F.col("names"), F.lit(name)) > 0)
-    prices = {col: _field(name) for col, name in PRICE_FIELDS.items()}
-    volume_text = _field("Volume")
-    bad_number = _not_decimal(volume_text) | (volume_text.isNotNull() & (volume_text != "")
-                                              & ~volume_text.rlike(WHOLE_TEXT))
-    for text in prices.values():
-        bad_number = bad_number | F.coalesce(_not_decimal(text), F.lit(False))
-    parsed = lines.select(
+             .withColumn("fields", F.split("line", ",", -1))
+             .withColumn("texts", F.transform("places", lambda place: F.get("fields", place))))
+    text = {name: F.get("texts", F.lit(i)) for i, name in enumerate(READ_FIELDS)}
+    volume_text, price_texts = text["Volume"], F.array(*[text[name] for name in PRICE_FIELDS.values()])
+    bad_price = F.exists(price_texts, lambda t: (t != "") & ~t.rlike(DECIMAL_TEXT))
+    bad_volume = (volume_text != "") & ~volume_text.rlike(WHOLE_TEXT)
+    checked = lines.select(
         "load_id", "line_no", "symbol",
-        parse_day(_field("Date")).alias("date"),
-        *[_number(text).alias(col) for col, text in prices.items()],
-        F.when(volume_text != "",
-               F.regexp_extract(volume_text, r"^([+-]?\d+)", 1).try_cast("bigint")).alias("volume"),
+        parse_day(text["Date"]).alias("date"),
+        F.transform(price_texts, lambda t: t.try_cast("double")).alias("prices"),
+        F.regexp_extract(volume_text, r"^([+-]?\d+)", 1).try_cast("bigint").alias("volume"),
         "loaded_at",
         F.coalesce(F.col("requested"), F.lit(False)).alias("requested"),
-        F.coalesce(has_all, F.lit(False)).alias("has_all"),
+        F.coalesce(F.col("has_all"), F.lit(False)).alias("has_all"),
         (F.size("fields") != F.size("names")).alias("field_count_differs"),
-        F.coalesce(bad_number, F.lit(False)).alias("bad_number"),
+        (F.coalesce(bad_price, F.lit(False)) | F.coalesce(bad_volume, F.lit(False))).alias("bad_number"),
     )
+    parsed = checked.select(
+        "load_id", "line_no", "symbol", "date", *[F.get("prices", F.lit(i)).alias(col) for i, col in enumerate(PRICE_FIELDS)],
+        "volume", "loaded_at", "requested", "has_all", "field_count_differs", "bad_number")
     reason = (
         F.when(~F.col("requested"), F.lit("no_request"))
         .when(~F.col("has_all"), F.lit("missing_column"))

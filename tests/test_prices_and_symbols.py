@@ -2,10 +2,12 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barworks.operators import indicators, strategy
 from barworks.operators.indicators import _exact_wilder_rsi, wilder_rsi_values
 from barworks.sources.bar_files import read_bars_csv, write_bars_csv
+from barworks.sources.csv_files import csv_records
 
 DAY = dt.date(2024, 1, 1)
 
@@ -72,3 +74,18 @@ def test_prices_far_below_zero_are_no_error(spark):
     df = spark.createDataFrame([("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), -3e6 - i % 4) for i in range(20)], "symbol string, date date, close double")
     found = [r.rsi for r in indicators.rsi_simple(df).orderBy("date").collect()]
     assert found[:13] == [None] * 13 and all(0 < rsi < 100 for rsi in found[13:])
+
+
+def test_columns_of_a_csv_file_are_found_once_per_file(spark):
+    lines = [(1, 0, "Volume,Date,Close,Open,High,Low"), (1, 1, "7.0,2024-02-29,4.5,1,9,.5"), (1, 2, "x,2024-02-29,4.5,1,9,.5"),
+             (1, 3, "7,2024-02-30,4.5,1,9,.5"), (1, 4, "7,2024-03-01,,1,9,.5"), (1, 5, "7,2024-03-01,1"), (2, 0, "Date,Open"), (2, 1, "2024-03-01,1")]
+    drops = spark.createDataFrame(lines, "load_id long, line_no int, line string").withColumn("loaded_at", F.current_timestamp())
+    requests = spark.createDataFrame([(1, " abc "), (2, "d")], "request_id long, ticker string")
+    records = csv_records(drops, requests)
+    found = {(r.load_id, r.line_no): r for r in records.collect()}
+    assert {k: r.reason for k, r in found.items()} == {
+        (1, 1): None, (1, 2): "bad_number", (1, 3): "bad_date", (1, 4): "incomplete", (1, 5): "field_count", (2, 1): "missing_column"}
+    bar = found[1, 1]
+    assert (bar.symbol, str(bar.date), bar.open, bar.high, bar.low, bar.close, bar.adj_close, bar.volume) == (
+        "ABC", "2024-02-29", 1.0, 9.0, 0.5, 4.5, None, 7)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("array_position") <= 7

@@ -73,6 +73,20 @@ def test_each_year_trades_the_pair_of_the_years_before(spark):
         assert row.benchmark_return == pytest.approx(closes[-1] / closes[-days - 1] - 1)
 
 
+def test_yearly_rules_store_each_bar_once(spark):
+    bars = spark.createDataFrame(made_up_bars(900, dt.date(2022, 6, 1), 9), "symbol string, date date, close double")
+    assert walk_forward.yearly_series(bars).count() == 900
+
+
+def test_searches_up_to_several_days_equal_one_search_each(spark):
+    bars = spark.createDataFrame(made_up_bars(700, dt.date(2023, 3, 1), 4), "symbol string, date date, close double")
+    ends = {"last": F.lit("2024-12-31").cast("date"), "earlier": F.lit("2023-12-31").cast("date")}
+    found = search.searches_by_end(bars, ends)
+    for name, seen in {"last": bars, "earlier": bars.where("date <= '2023-12-31'")}.items():
+        alone = search.grid_search_full_sample(seen, ends[name])
+        assert sorted(found.where(F.col("search") == name).drop("search").collect()) == sorted(alone.collect()) != []
+
+
 def test_plateau_and_comparison_of_searches(spark):
     schema = "symbol string, short_w int, long_w int, sharpe double"
     scores = spark.createDataFrame([("A", 5, 30, 3.0), ("A", 20, 60, 2.0), ("A", 25, 60, 2.5), ("A", 20, 70, 2.4), ("A", 10, 40, -1.0),
