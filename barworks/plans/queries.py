@@ -226,7 +226,7 @@ def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_saved(wh: Warehouse) -> DataFrame:
     if "split" not in wh._saved:
-        wh._saved["split"] = wh.saved("split", studies.holdout_split(wh.saved_bars, START))
+        wh._saved["split"] = wh.saved("split", studies.holdout_split(wh.bars, START))
     return wh._saved["split"]
 
 
@@ -319,9 +319,9 @@ def best_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- in-sample study
 
-def _full_sample_parts(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The written look-back series, grid scores and best pairs."""
-    series = wh.saved("series", strategy.look_back_series(wh.saved_bars, AS_OF))
+def _full_sample_parts(wh: Warehouse, bars: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written look-back series, grid scores and best pairs. Jobs that need ``bars`` again pass the written ones."""
+    series = wh.saved("series", strategy.look_back_series(wh.bars if bars is None else bars, AS_OF))
     scores = wh.saved("grid_scores", search.score_series(series))
     return series, scores, wh.saved("best_params", search.best_params_full_sample(scores))
 
@@ -412,10 +412,8 @@ def grid_search_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best pairs of the five years to 2025 beside those of the five years that end a year earlier."""
     wh = Warehouse(spark, data_dir, "grid_search_stability")
     earlier_end = F.add_months(F.lit(AS_OF).cast("date"), -12)
-    earlier = wh.saved_bars.where(F.col("date") <= earlier_end)
-    found = [wh.saved(name, search.grid_search_full_sample(bars, as_of))
-             for name, bars, as_of in [("scores", wh.saved_bars, AS_OF), ("earlier_scores", earlier, earlier_end)]]
-    return search.compare_searches(*found)
+    found = wh.saved("scores", search.searches_by_end(wh.bars, {"last": F.lit(AS_OF).cast("date"), "earlier": earlier_end}))
+    return search.compare_searches(*[found.where(F.col("search") == name).drop("search") for name in ("last", "earlier")])
 
 
 def parameter_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +446,7 @@ def stop_loss_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk_forward_days(wh: Warehouse) -> DataFrame:
-    series = wh.saved("series", walk_forward.yearly_series(wh.saved_bars))
+    series = wh.saved("series", walk_forward.yearly_series(wh.bars))
     return walk_forward.traded_days(series, wh.saved("pairs", walk_forward.yearly_pairs(series)))
 
 
@@ -471,7 +469,7 @@ def leaders_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tuned, filtered rules improve if they only hold while enough of the market trends upward."""
     wh = Warehouse(spark, data_dir, "market_sentiment_study")
-    series, _, best = _full_sample_parts(wh)
+    series, _, best = _full_sample_parts(wh, wh.saved_bars)
     mood = wh.saved("mood", market.market_mood(wh.saved_bars))
     return market.sentiment_study(studies.tuned_signals(series, best), mood)
 
@@ -484,7 +482,7 @@ def bad_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     The study runs again without them, for the symbols that have any in its window.
     """
     wh = Warehouse(spark, data_dir, "bad_price_study")
-    series, _, best = _full_sample_parts(wh)
+    series, _, best = _full_sample_parts(wh, wh.saved_bars)
     bad = wh.saved("bad_bars", wh.saved_bars.where(price_quality.BAD)).where(F.col("date") >= strategy.five_year_start(AS_OF))
     clean = wh.saved("clean_series", strategy.look_back_series(price_quality.without_bad_bars(wh.saved_bars, bad), AS_OF))
     clean_best = wh.saved("clean_best_params", search.best_params_full_sample(search.score_series(clean)))
@@ -494,7 +492,7 @@ def bad_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-sample strategies against buy-and-hold once dividends count."""
     wh = Warehouse(spark, data_dir, "dividend_study")
-    series, _, best = _full_sample_parts(wh)
+    series, _, best = _full_sample_parts(wh, wh.saved_bars)
     return price_quality.dividend_study(series, best, wh.saved_bars)
 
 

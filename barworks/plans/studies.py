@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.operators.dataset import evaluation_window, time_split
-from barworks.operators.indicators import features, series_window
+from barworks.operators.indicators import features
 from barworks.operators.metrics import performance_table, total_return
 from barworks.operators.search import (
     best_params_full_sample, best_params_holdout, grid_search_holdout, score_series,
 )
-from barworks.operators.strategy import pair_signals, rsi_gate
+from barworks.operators.strategy import POSITIONS, pair_positions, pair_signals, rsi_gate
 
 FULL_SAMPLE_STRATEGIES = ["Default(20/60)", "Optimized_MA", "Optimized+RSI", "Benchmark"]
 HOLDOUT_STRATEGIES = ["Ret_BH", "Ret_Default", "Ret_Optimized", "Ret_Opt_RSI"]
@@ -28,8 +28,9 @@ DEFAULT_AS_OF = "2025-12-31"
 DEFAULT_START = "2020-01-01"
 
 
-def _lagged(signal: Column) -> Column:
-    return F.lag(signal, 1, 0).over(series_window(["symbol"]))
+def earned(positions: list[str]) -> list[Column]:
+    """The day's return under each position; flat days earn exactly 0."""
+    return [(F.col(c) * F.col("ret") + F.lit(0.0)).alias(c) for c in positions]
 
 
 def to_panel(wide: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -53,9 +54,9 @@ def tuned_signals(series: DataFrame, best: DataFrame, keys=("symbol",)) -> DataF
 
 def full_sample_panel(series: DataFrame, best: DataFrame) -> DataFrame:
     """Daily returns of the four in-sample strategies for each symbol with a best pair."""
-    held = [(_lagged(F.col(c)) * F.col("ret") + F.lit(0.0)).alias(c) for c in ["default", "tuned", "gated"]]
-    wide = tuned_signals(series, best).select("symbol", "date", *held, "ret")
-    return to_panel(wide, dict(zip(["default", "tuned", "gated", "ret"], FULL_SAMPLE_STRATEGIES)))
+    held = pair_positions(series.join(best.select("symbol", "short_w", "long_w"), "symbol"))
+    wide = held.select("symbol", "date", *earned(POSITIONS), "ret")
+    return to_panel(wide, dict(zip([*POSITIONS, "ret"], FULL_SAMPLE_STRATEGIES)))
 
 
 def full_sample_study(series: DataFrame, best: DataFrame | None = None) -> DataFrame:
@@ -80,15 +81,9 @@ def holdout_panel(split_rows: DataFrame, best: DataFrame) -> DataFrame:
     evaluation dates kept, so early test rows still warm the averages up.
     """
     test = split_rows.where(F.col("split") == "test").select("symbol", "date", "split", "rn_in_split", "close", "ret", "rsi")
-    f = pair_signals(test.join(best.select("symbol", "short_w", "long_w"), "symbol"))
-    wide = f.select(
-        "symbol", "date", "split", "rn_in_split",
-        F.col("ret").alias("b"),
-        (_lagged(F.col("default")) * F.col("ret") + F.lit(0.0)).alias("d"),
-        (_lagged(F.col("tuned")) * F.col("ret") + F.lit(0.0)).alias("o"),
-        (_lagged(rsi_gate(F.col("tuned"), F.col("rsi"))) * F.col("ret") + F.lit(0.0)).alias("r"))
-    wide = evaluation_window(wide).select("symbol", "date", "b", "d", "o", "r")
-    return to_panel(wide, dict(zip(["b", "d", "o", "r"], HOLDOUT_STRATEGIES)))
+    held = pair_positions(test.join(best.select("symbol", "short_w", "long_w"), "symbol"))
+    wide = evaluation_window(held).select("symbol", "date", "ret", *earned(POSITIONS))
+    return to_panel(wide, dict(zip(["ret", *POSITIONS], HOLDOUT_STRATEGIES)))
 
 
 def holdout_rule_study(split_rows: DataFrame, scores: DataFrame | None = None,
