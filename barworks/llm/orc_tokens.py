@@ -25,7 +25,7 @@ from barworks.llm.pieces import PieceTable, Runs
 
 ROW_INDEX_STRIDE = 2000
 STRIPE_BYTES = 32 << 20
-KNOWN_BYTES = 112 << 20   # words that a worker remembers with their ids, and as much again for the pieces of words
+KNOWN_BYTES = 80 << 20   # words that a worker remembers with their ids, and as much again for the pieces of words
 PORTION_BYTES = 4 << 20  # text encoded and handed on at a time; a longer document is a portion of its own
 
 # A word that the tokenizer takes apart into its letters and the punctuation after them.

@@ -112,6 +112,11 @@ def test_a_table_of_pieces_stays_within_its_bytes():
     assert table.held < most and len(learned) > len(set(words))
 
 
+def test_a_workers_word_tables_leave_room_for_the_rest_of_an_executor():
+    encoder = orc_tokens.WordEncoder(WORDS)
+    assert encoder.words.max_bytes + encoder.pieces.max_bytes <= 160 << 20
+
+
 def test_ids_keep_their_type(spark, tmp_path):
     df = spark.createDataFrame([("b", "one two"), ("a", "three"), (None, "")], "name string, text string")
     orc_tokens.write_tokens(df, WORDS, f"{tmp_path}/orc", id_col="name")
