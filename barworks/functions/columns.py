@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space characters stripped from delivered text (Spark's trim strips spaces only).
+WHITE_SPACE = " \t\n\r\f\u000b"
 # A calendar day written yyyy-MM-dd, alone or followed by a space and a time of day; the time
-# (with an optional UTC offset such as -05:00) is ignored.
+# (with an optional UTC offset such as -05:00) is ignored, and so is white space around the text.
 DAY_WITH_OPTIONAL_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})"
-    r"(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?: ?(?:[+-]\d{2}(?::?\d{2})?|Z|UTC))?)?$"
+    r"^[ \t\n\r\f\x0B]*(\d{4}-\d{2}-\d{2})"
+    r"(?: \d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?: ?(?:[+-]\d{2}(?::?\d{2})?|Z|UTC))?)?"
+    r"[\x{85}\x{2028}\x{2029}]?[ \t\n\r\f\x0B]*\z"
 )
 # Decimal text as a CSV file prints a number, with an optional exponent.
 DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+# Any number of such texts joined by commas, some of them empty. A line end may follow a number, as ``$`` allows above.
+_DECIMAL = "(?:" + DECIMAL_TEXT[1:-1] + r"(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?)?"
+DECIMAL_TEXTS = f"^{_DECIMAL}(?:,{_DECIMAL})*\\z"
 # A whole number, optionally printed with a fraction of zeros such as 123.0.
 WHOLE_TEXT = r"^[+-]?\d+(?:\.0*)?$"
 
@@ -25,10 +31,6 @@ EXACT_PRICE = "decimal(26,20)"
 EXACT_SUM = "decimal(32,20)"
 
 
-# The white space characters stripped from delivered text (Spark's trim strips spaces only).
-WHITE_SPACE = " \t\n\r\f\u000b"
-
-
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space: spaces, tabs, line breaks, form and vertical feeds."""
     return F.btrim(c, F.lit(WHITE_SPACE))
@@ -41,8 +43,9 @@ def normalize_symbol(c: Column) -> Column:
 
 def parse_day(c: Column) -> Column:
     """The calendar day at the start of a date text, or null unless it is a real yyyy-MM-dd day."""
-    # The pattern fixes the layout; the cast rejects other text, and days that do not exist, such as 02-30.
-    return F.regexp_extract(strip_ws(c), DAY_WITH_OPTIONAL_TIME, 1).try_cast("date")
+    # The pattern fixes the layout; the cast rejects other text, and days that do not exist, such as 02-30. A filter on the day
+    # repeats this expression for every mention of ``c``, so it has only one.
+    return F.regexp_extract(c, DAY_WITH_OPTIONAL_TIME, 1).try_cast("date")
 
 
 def utc_day(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions import DECIMAL_TEXT, WHOLE_TEXT, normalize_symbol, parse_day
+from barworks.functions import DECIMAL_TEXTS, WHOLE_TEXT, normalize_symbol, parse_day
 from barworks.sources.landing import PARSED_COLUMNS, distinct_lines, incomplete
 
 REQUIRED_FIELDS = ["Date", "Open", "High", "Low", "Close", "Volume"]
@@ -44,26 +44,27 @@ def csv_records(csv_drops: DataFrame, download_requests: DataFrame) -> DataFrame
     """Parse every non-empty data line and attach ``reason`` (null for a valid bar).
 
     Copies of a line are kept; callers that need each line once remove them. The texts of a line are taken out once and
-    checked as an array: one long expression per field would be too much code for the JVM to compile.
+    checked together: one long expression per field would be too much code for the JVM to compile, and functions over the
+    elements of an array are not compiled at all.
     """
     data = csv_drops.where((F.col("line_no") > 0) & (F.col("line") != ""))
     lines = (data.join(csv_files(csv_drops, download_requests), "load_id", "left")
              .withColumn("fields", F.split("line", ",", -1))
-             .withColumn("texts", F.transform("places", lambda place: F.get("fields", place))))
+             .withColumn("texts", F.array(*[F.get("fields", F.get("places", F.lit(i))) for i in range(len(READ_FIELDS))])))
     text = {name: F.get("texts", F.lit(i)) for i, name in enumerate(READ_FIELDS)}
     volume_text, price_texts = text["Volume"], F.array(*[text[name] for name in PRICE_FIELDS.values()])
-    bad_price = F.exists(price_texts, lambda t: (t != "") & ~t.rlike(DECIMAL_TEXT))
+    bad_price = ~F.array_join(price_texts, ",", "").rlike(DECIMAL_TEXTS)
     bad_volume = (volume_text != "") & ~volume_text.rlike(WHOLE_TEXT)
     checked = lines.select(
         "load_id", "line_no", "symbol",
         parse_day(text["Date"]).alias("date"),
-        F.transform(price_texts, lambda t: t.try_cast("double")).alias("prices"),
+        price_texts.try_cast("array<double>").alias("prices"),
         F.regexp_extract(volume_text, r"^([+-]?\d+)", 1).try_cast("bigint").alias("volume"),
         "loaded_at",
         F.coalesce(F.col("requested"), F.lit(False)).alias("requested"),
         F.coalesce(F.col("has_all"), F.lit(False)).alias("has_all"),
         (F.size("fields") != F.size("names")).alias("field_count_differs"),
-        (F.coalesce(bad_price, F.lit(False)) | F.coalesce(bad_volume, F.lit(False))).alias("bad_number"),
+        (bad_price | F.coalesce(bad_volume, F.lit(False))).alias("bad_number"),
     )
     parsed = checked.select(
         "load_id", "line_no", "symbol", "date", *[F.get("prices", F.lit(i)).alias(col) for i, col in enumerate(PRICE_FIELDS)],
