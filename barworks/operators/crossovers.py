@@ -5,6 +5,7 @@ A daily series is bounded by its trading history, so one series at a time fits a
 
 from __future__ import annotations
 
+import math
 from decimal import Context, Decimal
 
 import numpy as np
@@ -35,14 +36,21 @@ def whole_prices(prices: np.ndarray, factor: int) -> np.ndarray:
 
 
 def above(close: np.ndarray, shorts: np.ndarray, longs: np.ndarray) -> np.ndarray:
-    """Per pair and row: whether the short average is strictly above the long one, both over full windows."""
-    total = np.concatenate([[0], np.cumsum(whole_prices(close, int((shorts * longs).max())))])
-    lengths, places = np.unique(np.concatenate([shorts, longs]), return_inverse=True)
-    row = np.arange(1, len(close) + 1)
-    sums = total[row] - total[np.maximum(row - lengths[:, None], 0)]
-    short_sums, long_sums = sums[places[:len(shorts)]], sums[places[len(shorts):]]
-    higher = (short_sums * longs[:, None] > long_sums * shorts[:, None]).astype(bool)
-    return higher & (row >= np.maximum(shorts, longs)[:, None])
+    """Per pair and row: whether the short average is strictly above the long one, both over full windows.
+
+    Averages are whole numbers in units that all window lengths divide, so each length is averaged once and a pair only compares.
+    """
+    pairs = list(zip(shorts.tolist(), longs.tolist()))
+    lengths = {n for pair in pairs for n in pair}
+    unit = math.lcm(*lengths)
+    total = np.concatenate([[0], np.cumsum(whole_prices(close, unit))])
+    means = {n: (total[n:] - total[:-n]) * (unit // n) for n in lengths}
+    higher = np.zeros((len(pairs), len(close)), dtype=bool)
+    for found, (short, long) in zip(higher, pairs):
+        first = max(short, long)
+        if first <= len(close):
+            np.greater(means[short][first - short:], means[long][first - long:], out=found[first - 1:])
+    return higher
 
 
 def day_before(signals: np.ndarray) -> np.ndarray:

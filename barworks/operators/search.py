@@ -72,7 +72,7 @@ def series_figures(key: dict, close: np.ndarray, ret: np.ndarray, rsi: np.ndarra
         parts.append(pa.table({
             **{name: pa.repeat(value, len(r)) for name, value in key.items()},
             "short_w": shorts.astype(np.int32), "long_w": longs.astype(np.int32), "fee_bps": np.full(len(r), fee, dtype=np.int32),
-            "earned": (plain != 0).any(axis=1), "trades": traded.sum(axis=1), "days": np.full(len(r), days),
+            "earned": plain.any(axis=1), "trades": np.count_nonzero(traded, axis=1), "days": np.full(len(r), days),
             "growth": (1 + r).prod(axis=1), "mean": mean, "sd": sd}))
     return pa.concat_tables(parts)
 
