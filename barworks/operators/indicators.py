@@ -10,6 +10,8 @@ and a daily series is bounded by the length of its trading history.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -103,14 +105,19 @@ RSI_LIMIT = 75  # the level that strategies compare with
 BLOCK = 64  # rows smoothed at once
 
 
+@cache
+def _block_weights(alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """How much each row of a block adds to each later one, and what remains of the value carried into the block."""
+    lag = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
+    return np.where(lag >= 0, alpha * (1 - alpha) ** np.maximum(lag, 0), 0.0), (1 - alpha) ** np.arange(1, BLOCK + 1)
+
+
 def smoothed(x: np.ndarray, alpha: float, start: float) -> np.ndarray:
     """``e = e_prev + alpha * (x - e_prev)`` from ``start`` on, block by block.
 
     A block is smoothed from zero by one matrix product, and the faded value carried into it is added.
     """
-    lag = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
-    weights = np.where(lag >= 0, alpha * (1 - alpha) ** np.maximum(lag, 0), 0.0)
-    fading = (1 - alpha) ** np.arange(1, BLOCK + 1)
+    weights, fading = _block_weights(alpha)
     out = np.empty(len(x))
     for at in range(0, len(x), BLOCK):
         part = x[at:at + BLOCK]

@@ -126,3 +126,7 @@ def test_sharpe_needs_two_rows(spark, n):
     df = spark.createDataFrame([("a", 0.01 * i) for i in range(n)], "k string, r double")
     got = df.groupBy("k").agg(arithmetic_sharpe(F.col("r")).alias("s")).first()["s"]
     assert (got is None) == (n < 2)
+
+
+def test_smoothing_weights_are_computed_once_per_rate():
+    assert indicators._block_weights(0.125) is indicators._block_weights(0.125)
