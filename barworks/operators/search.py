@@ -8,6 +8,7 @@ leaves the pass is one row per series and pair, never one per day and pair.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.operators.crossovers import above, day_before
+from barworks.operators.packed import each_series, is_packed
 from barworks.operators.strategy import DEFAULT_LONG, DEFAULT_SHORT, RSI_LIMIT, five_year_start, look_back_series, rule_series
 
 # The studied grid: short windows 5 to 40 by 5, long windows 30 to 100 by 10, short < long.
@@ -41,13 +43,25 @@ def pair_figures(series: DataFrame, pairs, keys=("symbol",), rsi: str | None = N
     One row per series, pair and fee (in hundredths of a percent of the traded value): ``earned`` (whether any day had a
     return), ``trades`` (days whose position differs from the day before), ``days``, and the ``growth`` of one unit, ``mean`` and
     sample ``sd`` of the daily returns after the fee. With ``rsi`` a signal only counts while that column is below RSI_LIMIT.
+    ``series`` may be packed.
     """
+    named = ", ".join(f"`{name}` {series.schema[name].dataType.simpleString()}" for name in keys)
+    if is_packed(series):
+        columns = ["close", "ret", *([rsi] if rsi else [])]
+
+        def packed_kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, (close, ret, *strength) in enumerate(each_series(batch, columns)):
+                    key = {name: batch[name][row] for name in keys}
+                    yield from series_figures(key, close, ret, strength[0] if rsi else None, pairs, fees).combine_chunks().to_batches()
+
+        return series.select(*keys, *columns).mapInArrow(packed_kernel, f"{named}, {FIGURES}")
+
     def kernel(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
         strength = rows[rsi].to_numpy() if rsi else None
         return series_figures(dict(zip(keys, key)), rows["close"].to_numpy(), rows["ret"].to_numpy(), strength, pairs, fees)
 
-    named = ", ".join(f"`{name}` {series.schema[name].dataType.simpleString()}" for name in keys)
     needed = series.select(*keys, "date", "close", "ret", *([rsi] if rsi else []))
     return needed.groupBy(*keys).applyInArrow(kernel, f"{named}, {FIGURES}")
 

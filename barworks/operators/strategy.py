@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 from barworks.functions import times
 from barworks.operators import crossovers
-from barworks.operators.indicators import (
-    KEYS, RSI_LIMIT, recursive_indicators, returns, series_window, window_sums, with_row_number,
-)
+from barworks.operators.indicators import KEYS, RSI_LIMIT, series_window, wilder_rsi_values, window_sums, with_row_number
+from barworks.operators.packed import day_rows, each_series, is_packed, pack
 
 DEFAULT_SHORT, DEFAULT_LONG = 20, 60
 POSITIONS = ["default", "tuned", "gated"]
@@ -76,20 +75,52 @@ def five_year_start(as_of: str | Column, years: int = 5) -> Column:
     return F.date_sub(_as_col(as_of).cast("date"), 365 * years)
 
 
+def daily_returns(close: np.ndarray) -> np.ndarray:
+    """``close / previous close - 1`` of one series; 0 on the first row, after a zero close and where a close is missing."""
+    ret, before = np.zeros(len(close)), close[:-1]
+    known = (before != 0) & ~np.isnan(before) & ~np.isnan(close[1:])
+    np.divide(close[1:], before, out=ret[1:], where=known)
+    ret[1:][known] -= 1
+    return ret
+
+
+def _rule_series(bars: DataFrame, keys, packed: bool) -> DataFrame:
+    def kernel(key: tuple, rows: pa.Table) -> pa.Table:
+        date, close = (column.combine_chunks() for column in rows.select(["date", "close"]).sort_by("date").columns)
+        prices = close.to_numpy(zero_copy_only=False).astype("float64")
+        days = {"date": date, "close": close, "ret": pa.array(daily_returns(prices)), "rsi": pa.array(wilder_rsi_values(prices), from_pandas=True)}
+        names = {name: pa.repeat(value, 1 if packed else len(rows)) for name, value in zip(keys, key)}
+        return pa.table(names | (pack(days) if packed else days))
+
+    daily = [*(bars.schema[name] for name in ("date", "close")), *(T.StructField(name, T.DoubleType()) for name in ("ret", "rsi"))]
+    if packed:
+        daily = [T.StructField(field.name, T.ArrayType(field.dataType)) for field in daily]
+    schema = T.StructType([*(bars.schema[name] for name in keys), *daily])
+    return bars.select(*keys, "date", "close").groupBy(*keys).applyInArrow(kernel, schema)
+
+
 def rule_series(bars: DataFrame, keys=KEYS) -> DataFrame:
     """(keys, date, close, ret, rsi): what crossover rules trade on, each series starting afresh.
 
     ``ret`` is 0 where there is none and ``rsi`` is Wilder's. Fixed-pair backtests, grid searches and
-    tuned rules all start from this table, so a job that needs several of them writes it once.
+    tuned rules all start from this table, so a job that needs several of them writes it once, best packed.
     """
-    series = returns(bars.select(*keys, "date", "close"), keys)
-    series = series.withColumn("ret", F.coalesce(F.col("ret"), F.lit(0.0)))
-    return recursive_indicators(series, keys, spans=(), wilder_period=14, rsi_name="rsi")
+    return _rule_series(bars, keys, packed=False)
+
+
+def packed_rule_series(bars: DataFrame, keys=KEYS) -> DataFrame:
+    """``rule_series`` with one row per series, whose daily columns are arrays in date order."""
+    return _rule_series(bars, keys, packed=True)
+
+
+def look_back_bars(bars: DataFrame, as_of: str | Column, years: int = 5) -> DataFrame:
+    """The bars from ``years`` before ``as_of`` on."""
+    return bars.where(F.col("date") >= five_year_start(as_of, years))
 
 
 def look_back_series(bars: DataFrame, as_of: str | Column, years: int = 5, keys=KEYS) -> DataFrame:
     """``rule_series`` of the bars from ``years`` before ``as_of`` on."""
-    return rule_series(bars.where(F.col("date") >= five_year_start(as_of, years)), keys)
+    return rule_series(look_back_bars(bars, as_of, years), keys)
 
 
 def with_window_sums(series: DataFrame, lengths, keys=KEYS) -> DataFrame:
@@ -100,12 +131,15 @@ def with_window_sums(series: DataFrame, lengths, keys=KEYS) -> DataFrame:
 def pair_signals(series: DataFrame, keys=KEYS) -> DataFrame:
     """Add the crossover states ``default`` (20/60) and ``tuned``, the pair in the columns ``short_w`` and ``long_w``.
 
-    All rows of a series have the same pair. One NumPy pass per series, so any pair costs two window sums.
+    All rows of a series have the same pair. One NumPy pass per series, so any pair costs two window sums. ``series`` may be packed.
     """
+    if is_packed(series):
+        return day_rows(series, lambda batch: (
+            series_signals(close, *pair) for (close,), *pair in zip(each_series(batch, ["close"]), *_pairs(batch))), POSITIONS[:2])
+
     def kernel(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
-        pairs = [(DEFAULT_SHORT, DEFAULT_LONG), (rows["short_w"][0].as_py(), rows["long_w"][0].as_py())]
-        signals = crossovers.above(rows["close"].to_numpy(), *(np.array(side, dtype=np.int64) for side in zip(*pairs)))
+        signals = series_signals(rows["close"].to_numpy(), rows["short_w"][0].as_py(), rows["long_w"][0].as_py())
         for name, signal in zip(["default", "tuned"], signals):
             rows = rows.append_column(name, pa.array(signal.astype(np.int32)))
         return rows
@@ -114,10 +148,19 @@ def pair_signals(series: DataFrame, keys=KEYS) -> DataFrame:
     return series.groupBy(*keys).applyInArrow(kernel, schema)
 
 
+def _pairs(batch: pa.RecordBatch) -> list[list[int]]:
+    """The short and the long windows of a batch of packed series."""
+    return [batch[name].to_pylist() for name in ("short_w", "long_w")]
+
+
+def series_signals(close: np.ndarray, short_w: int, long_w: int) -> np.ndarray:
+    """The crossover states of 20/60 and of the given pair on each day of one series in date order."""
+    return crossovers.above(close, np.array([DEFAULT_SHORT, short_w]), np.array([DEFAULT_LONG, long_w]))
+
+
 def series_positions(close: np.ndarray, rsi: np.ndarray, short_w: int, long_w: int) -> np.ndarray:
     """What each rule of POSITIONS holds on each day of one series in date order."""
-    shorts, longs = np.array([DEFAULT_SHORT, short_w]), np.array([DEFAULT_LONG, long_w])
-    default, tuned = crossovers.above(close, shorts, longs)
+    default, tuned = series_signals(close, short_w, long_w)
     return crossovers.day_before(np.stack([default, tuned, tuned & (rsi < RSI_LIMIT)]))
 
 
@@ -126,8 +169,12 @@ def pair_positions(series: DataFrame, keys=KEYS) -> DataFrame:
     and ``gated``, the tuned rule while the column ``rsi`` is below RSI_LIMIT.
 
     A position is the signal of the series' row before. The pass that finds the signals sees whole series in order, so no window
-    has to shuffle and sort the rows again.
+    has to shuffle and sort the rows again. ``series`` may be packed.
     """
+    if is_packed(series):
+        return day_rows(series, lambda batch: (
+            series_positions(*days, *pair) for days, *pair in zip(each_series(batch, ["close", "rsi"]), *_pairs(batch))), POSITIONS, ("close", "rsi"))
+
     def kernel(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("date")
         held = series_positions(rows["close"].to_numpy(), rows["rsi"].to_numpy(), rows["short_w"][0].as_py(), rows["long_w"][0].as_py())

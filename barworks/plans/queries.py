@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barworks.operators import dataset, gaps, indicators, merge, metrics, requests, search, strategy, trades
+from barworks.operators import dataset, gaps, indicators, merge, metrics, packed, requests, search, strategy, trades
 from barworks.plans import costs, market, price_quality, studies, walk_forward
 from barworks.plans.warehouse import Warehouse
 from barworks.sources import csv_files, landing, vendor
@@ -319,9 +319,13 @@ def best_pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- in-sample study
 
+def _saved_series(wh: Warehouse, name: str, bars: DataFrame) -> DataFrame:
+    return wh.saved(name, strategy.packed_rule_series(strategy.look_back_bars(bars, AS_OF)), **packed.WRITE_OPTIONS)
+
+
 def _full_sample_parts(wh: Warehouse, bars: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The written look-back series, grid scores and best pairs. Jobs that need ``bars`` again pass the written ones."""
-    series = wh.saved("series", strategy.look_back_series(wh.bars if bars is None else bars, AS_OF))
+    """The written look-back series (packed), grid scores and best pairs. Jobs that need ``bars`` again pass the written ones."""
+    series = _saved_series(wh, "series", wh.bars if bars is None else bars)
     scores = wh.saved("grid_scores", search.score_series(series))
     return series, scores, wh.saved("best_params", search.best_params_full_sample(scores))
 
@@ -484,7 +488,7 @@ def bad_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir, "bad_price_study")
     series, _, best = _full_sample_parts(wh, wh.saved_bars)
     bad = wh.saved("bad_bars", wh.saved_bars.where(price_quality.BAD)).where(F.col("date") >= strategy.five_year_start(AS_OF))
-    clean = wh.saved("clean_series", strategy.look_back_series(price_quality.without_bad_bars(wh.saved_bars, bad), AS_OF))
+    clean = _saved_series(wh, "clean_series", price_quality.without_bad_bars(wh.saved_bars, bad))
     clean_best = wh.saved("clean_best_params", search.best_params_full_sample(search.score_series(clean)))
     return price_quality.price_distortion(studies.full_sample_panel(series, best), studies.full_sample_panel(clean, clean_best), bad)
 
@@ -493,7 +497,7 @@ def dividend_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-sample strategies against buy-and-hold once dividends count."""
     wh = Warehouse(spark, data_dir, "dividend_study")
     series, _, best = _full_sample_parts(wh, wh.saved_bars)
-    return price_quality.dividend_study(series, best, wh.saved_bars)
+    return price_quality.dividend_study(packed.day_rows(series), best, wh.saved_bars)
 
 
 # ----------------------------------------------------------------------------- holdout study
