@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from barworks.functions import times
 from barworks.operators import crossovers
-from barworks.operators.indicators import KEYS, RSI_LIMIT, series_window, wilder_rsi_values, window_sums, with_row_number
+from barworks.operators.indicators import KEYS, RSI_LIMIT, return_values, series_window, wilder_rsi_values, window_sums, with_row_number
 from barworks.operators.packed import day_rows, each_series, is_packed, pack
 
 DEFAULT_SHORT, DEFAULT_LONG = 20, 60
@@ -77,11 +77,8 @@ def five_year_start(as_of: str | Column, years: int = 5) -> Column:
 
 def daily_returns(close: np.ndarray) -> np.ndarray:
     """``close / previous close - 1`` of one series; 0 on the first row, after a zero close and where a close is missing."""
-    ret, before = np.zeros(len(close)), close[:-1]
-    known = (before != 0) & ~np.isnan(before) & ~np.isnan(close[1:])
-    np.divide(close[1:], before, out=ret[1:], where=known)
-    ret[1:][known] -= 1
-    return ret
+    ret = return_values(close)
+    return np.where(np.isnan(ret), 0.0, ret)
 
 
 def _rule_series(bars: DataFrame, keys, packed: bool) -> DataFrame:

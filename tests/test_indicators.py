@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,18 @@ def test_sharpe_needs_two_rows(spark, n):
 
 def test_smoothing_weights_are_computed_once_per_rate():
     assert indicators._block_weights(0.125) is indicators._block_weights(0.125)
+
+
+def test_features_equal_the_single_indicators_in_one_pass(spark, capsys):
+    closes = {"A": [50 + (i * 7919 % 101) / 4 for i in range(90)], "B": [0.0 if i == 40 else 3.1 for i in range(80)],
+              "C": [1e-9 * (1 + i % 7) for i in range(60)], "D": [4.0 + i % 2 * 0.1 for i in range(30)], "E": [5.0] * 10}
+    rows = [(name, dt.date(2024, 1, 1) + dt.timedelta(days=i), close) for name, prices in closes.items() for i, close in enumerate(prices)]
+    bars = spark.createDataFrame(rows[::-1], "symbol string, date date, close double")
+    single = indicators.macd(indicators.rsi_simple(indicators.volatility(indicators.returns(bars)))).dropna(subset=["ret", "rsi", "macd", "volatility"])
+    names = ["symbol", "date", "close", "ret", "rsi", "macd", "volatility"]
+    wanted, found = (df.select(*names).orderBy("symbol", "date").collect() for df in (single, indicators.features(bars)))
+    assert [row[:3] for row in found] == [row[:3] for row in wanted] and {row.symbol for row in found} == set("ABCD")
+    assert np.allclose([row[3:] for row in found], [row[3:] for row in wanted], rtol=1e-11, atol=1e-15)
+    capsys.readouterr()
+    indicators.features(bars).explain()
+    assert "Window" not in capsys.readouterr().out
