@@ -10,6 +10,7 @@ and a daily series is bounded by the length of its trading history.
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 import numpy as np
@@ -198,14 +199,20 @@ def simple_rsi_values(close: np.ndarray, n: int = 14) -> np.ndarray:
     out = np.full(len(close), np.nan)
     if len(close) < n:
         return out
-    ticks = whole_prices(np.where(np.isfinite(close), close, 0.0), 4 * len(close))
+    prices = np.where(np.isfinite(close), close, 0.0)
+    peak, ticks = np.abs(prices).max(), whole_prices(prices, 4 * len(close))
     change = np.diff(ticks, prepend=ticks[:1])
     totals = [np.concatenate([[0], np.cumsum(np.maximum(moves, 0))]) for moves in (change, -change)]
     gain, loss = (total[n:] - total[:-n] for total in totals)
     moved = np.flatnonzero(gain + loss)
+    if not len(moved):
+        return out
     gain, loss = gain[moved], loss[moved]
-    share = gain / (gain + loss)
-    out[n - 1 + moved] = np.where(gain == 3 * loss, 75.0, 100 * share.astype("float64"))
+    # The sums as doubles in the unit of ``exact``, so that ratios round as in ``rsi_from_sums``.
+    power = round(math.log10(int(np.abs(ticks).max())) - math.log10(peak)) + 6 * math.floor(math.log10(peak) / 6)
+    unit = 10 ** abs(power) if ticks.dtype == object else 10.0 ** abs(power)
+    g, lo = ((total / unit if power >= 0 else total * unit).astype("float64") for total in (gain, loss))
+    out[n - 1 + moved] = np.select([loss == 0, gain == 3 * loss], [100.0, 75.0], 100 * g / (g + lo))
     return out
 
 

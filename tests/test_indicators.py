@@ -142,6 +142,7 @@ def test_features_equal_the_single_indicators_in_one_pass(spark, capsys):
     names = ["symbol", "date", "close", "ret", "rsi", "macd", "volatility"]
     wanted, found = (df.select(*names).orderBy("symbol", "date").collect() for df in (single, indicators.features(bars)))
     assert [row[:3] for row in found] == [row[:3] for row in wanted] and {row.symbol for row in found} == set("ABCD")
+    assert [row.rsi for row in found] == [row.rsi for row in wanted]
     assert np.allclose([row[3:] for row in found], [row[3:] for row in wanted], rtol=1e-11, atol=1e-15)
     capsys.readouterr()
     indicators.features(bars).explain()
